@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import text
+from ..functions import dates, sql_text, text
 from ..operators import steps, structure
 from ..tables import read_table
 
@@ -168,3 +168,123 @@ def founding_eras(spark: SparkSession, base: str) -> DataFrame:
 def founding_era_column(spark: SparkSession, base: str) -> DataFrame:
     df = _orders(spark, base).select("row_id", "founded")
     return structure.era_extract(df, "founded", "era")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating
+# what each job above returns, for tests that compare both engines.
+_S = sql_text
+
+CANONICAL_SALES_DEPARTMENT_SQL = f"""
+SELECT row_id, CASE WHEN lower({_S.strip('department')}) = 'sales' THEN 'Sales' ELSE department END AS department
+FROM staff_roster"""
+
+RENAME_ACTIVE_SQL = """
+SELECT row_id, id, department, active AS is_active, full_name, email_address, phone, join_date, salary, column_9
+FROM staff_roster"""
+
+ADD_REVIEW_FLAG_SQL = "SELECT row_id, false AS reviewed FROM order_sheet"
+
+DROP_ROSTER_OVERFLOW_SQL = """
+SELECT row_id, id, department, active, full_name, email_address, phone, join_date, salary FROM staff_roster"""
+
+EMPLOYEE_NUMBER_BIGINT_SQL = f"""
+SELECT row_id, {_S.whole_bigint('id')} AS id FROM staff_roster
+WHERE (SELECT count(*) FROM staff_roster WHERE id IS NOT NULL AND {_S.whole_bigint('id')} IS NULL) = 0"""
+
+AMOUNT_DOUBLE_SQL = f"SELECT row_id, {_S.num('amount')} AS amount FROM order_sheet"
+
+BLANK_NON_NUMERIC_SALARY_SQL = f"""
+SELECT row_id, CASE WHEN {_S.num('salary')} IS NOT NULL THEN salary END AS salary FROM staff_roster"""
+
+FILL_MISSING_DEPARTMENT_SQL = "SELECT row_id, coalesce(department, 'Unassigned') AS department FROM staff_roster"
+
+NULL_DEPARTMENT_PLACEHOLDERS_SQL = f"""
+SELECT row_id, CASE WHEN NOT {_S.clean_placeholder('department')} THEN department END AS department FROM staff_roster"""
+
+NULL_EMPTY_NOTES_SQL = "SELECT row_id, nullif(notes, '') AS notes FROM order_sheet"
+
+TRIM_NAMES_SQL = f"""
+SELECT row_id, regexp_replace({_S.strip('full_name')}, ' {{2,}}', ' ', 'g') AS full_name FROM staff_roster"""
+
+REPLACE_EM_SPACES_SQL = "SELECT row_id, replace(notes, chr(8195), ' ') AS notes FROM order_sheet"
+
+PHONE_DIGITS_SQL = "SELECT row_id, regexp_replace(phone, '[^0-9+]', '', 'g') AS phone FROM staff_roster"
+
+ORDER_NUMBER_SQL = "SELECT row_id, regexp_extract(order_ref, 'ORD-([0-9]+)', 1) AS order_ref FROM order_sheet"
+
+LOWER_EMAILS_SQL = "SELECT row_id, lower(email_address) AS email_address FROM staff_roster"
+
+SHORT_CUSTOMER_SQL = "SELECT row_id, substring(customer, 1, 40) AS customer FROM order_sheet"
+
+TITLE_DEPARTMENTS_SQL = f"""
+SELECT row_id, CASE WHEN length({_S.strip('department')}) <= 3 THEN upper(department)
+  ELSE array_to_string(list_transform(string_split(department, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') END
+  AS department
+FROM staff_roster"""
+
+SALARY_IN_RANGE_SQL = f"""
+SELECT row_id, CASE WHEN {_S.num('salary')} < 10000 OR {_S.num('salary')} > 1000000 THEN NULL ELSE salary END AS salary
+FROM staff_roster"""
+
+ROUND_AMOUNTS_SQL = f"""
+SELECT row_id, CASE WHEN {_S.num('amount')} IS NOT NULL
+  THEN CAST(round(TRY_CAST({_S.strip('amount')} AS DECIMAL(38,18)), 2) AS DOUBLE) END AS amount
+FROM order_sheet"""
+
+ABSOLUTE_AMOUNTS_SQL = f"SELECT row_id, abs({_S.num('amount')}) AS amount FROM order_sheet"
+
+ISO_ORDER_DATES_SQL = f"""
+SELECT row_id, coalesce(strftime(coalesce({', '.join(_S.date_fmt('order_date', f) for f in dates.STANDARD_FORMATS)}),
+  '%Y-%m-%d'), order_date) AS order_date
+FROM order_sheet"""
+
+ISO_SHIP_DATES_SQL = f"""
+SELECT row_id, strftime({_S.date_fmt('ship_date', 'mdy')}, '%Y-%m-%d') AS ship_date FROM order_sheet"""
+
+DUPLICATE_ORDERS_SQL = """
+SELECT row_id, row_id <> min(row_id) OVER (PARTITION BY order_ref) AS is_duplicate FROM order_sheet"""
+
+AMOUNT_BANDS_SQL = f"""
+SELECT row_id, CASE WHEN {_S.num('amount')} IS NULL THEN 'unknown' WHEN {_S.num('amount')} < 100 THEN 'small'
+  WHEN {_S.num('amount')} < 1000 THEN 'medium' WHEN {_S.num('amount')} < 10000 THEN 'large' ELSE 'huge' END AS size
+FROM order_sheet"""
+
+BOOLEAN_ACTIVE_SQL = """
+SELECT row_id, CASE WHEN lower(active) IN ('true', '1', 'yes', 'y', 't') THEN 'true'
+  WHEN lower(active) IN ('false', '0', 'no', 'n', 'f') THEN 'false' END AS active
+FROM staff_roster"""
+
+SALARY_NUMBER_WORDS_SQL = f"SELECT row_id, coalesce({_S.number_word('salary')}, salary) AS salary FROM staff_roster"
+
+SALARY_WITHOUT_SYMBOLS_SQL = f"""
+SELECT row_id, CASE WHEN {_S.num("translate(salary, '$%,', '')")} IS NOT NULL THEN translate(salary, '$%,', '')
+  ELSE salary END AS salary
+FROM staff_roster"""
+
+ORDER_LABELS_SQL = "SELECT row_id, order_ref || ' / ' || customer AS label FROM order_sheet"
+
+ORDER_EPOCHS_SQL = f"""
+SELECT row_id, CASE
+  WHEN regexp_full_match({_S.strip('order_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN epoch(TRY_CAST({_S.strip('order_date')} AS DATE)::TIMESTAMP)
+  WHEN regexp_full_match({_S.strip('order_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    THEN epoch(TRY_CAST({_S.strip('order_date')} AS TIMESTAMP)) END AS order_epoch
+FROM order_sheet"""
+
+NON_EMPTY_ROSTER_SQL = """
+SELECT * FROM staff_roster
+WHERE NOT (id IS NULL AND department IS NULL AND active IS NULL AND full_name IS NULL AND email_address IS NULL
+  AND phone IS NULL AND join_date IS NULL AND salary IS NULL AND column_9 IS NULL)"""
+
+_ERA = r"(B\.C\.E\.?|B\.C\.?|A\.D\.?|C\.E\.?|BCE|BC|AD|CE)"
+_ERA_SUFFIX = r"(?i)^\s*(\d+)\s*" + _ERA + r"\s*$"
+_ERA_PREFIX = r"(?i)^\s*" + _ERA + r"\s*(\d+)\s*$"
+
+FOUNDING_ERA_COLUMN_SQL = f"""
+SELECT row_id,
+  CASE WHEN regexp_matches(founded, '{_ERA_SUFFIX}') THEN regexp_extract(founded, '{_ERA_SUFFIX}', 1)
+       WHEN regexp_matches(founded, '{_ERA_PREFIX}') THEN regexp_extract(founded, '{_ERA_PREFIX}', 2)
+       ELSE founded END AS founded,
+  CASE WHEN regexp_matches(founded, '{_ERA_SUFFIX}') THEN regexp_extract(founded, '{_ERA_SUFFIX}', 2)
+       WHEN regexp_matches(founded, '{_ERA_PREFIX}') THEN regexp_extract(founded, '{_ERA_PREFIX}', 1) END AS era
+FROM order_sheet"""
