@@ -43,11 +43,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     A local session without one (tests, notebooks) gets a fresh folder under the
     system temp directory.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    active = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not active:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if active:
+        return active
     folder = tempfile.mkdtemp(prefix="tidyspark-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
