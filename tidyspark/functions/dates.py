@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, strip
+from .text import by_name, col_of, strip
 
 # English month names, January first.
 MONTH_NAMES = [
@@ -68,6 +68,7 @@ def _short(s: Column, month_first: bool) -> Column:
     return F.when(s.rlike(_MDY_SHORT), make_date(_two_digit_year(yy), m, d))
 
 
+@by_name
 def parse_format(c: str | Column, fmt: str) -> Column:
     """The date that the stripped text writes in one named format, else NULL.
 
@@ -112,16 +113,19 @@ STANDARD_FORMATS = [
 AUDIT_FORMATS = ["mdy", "dmy", "ymd", "ymd_slash", "d_mon_y"]
 
 
+@by_name
 def standard_date(c: str | Column, formats: list[str] | None = None) -> Column:
     """The first date that any of the formats reads, else NULL."""
     return F.coalesce(*[parse_format(c, f) for f in (formats or STANDARD_FORMATS)])
 
 
+@by_name
 def standardize_text(c: str | Column, formats: list[str] | None = None) -> Column:
     """ISO yyyy-MM-dd text for a recognised date; other values keep their text."""
     return F.coalesce(F.date_format(standard_date(c, formats), "yyyy-MM-dd"), col_of(c))
 
 
+@by_name
 def day(c: str | Column, allow_time: bool = True) -> Column:
     """The date written as yyyy-m-d or yyyy/m/d (one separator kind), optionally followed by
     a space or T and a digit-led time; with ``allow_time=False`` the date must stand alone."""
@@ -133,6 +137,7 @@ def day(c: str | Column, allow_time: bool = True) -> Column:
     return F.when(ok, make_date(y, m, d))
 
 
+@by_name
 def is_date_text(c: str | Column) -> Column:
     """True for text a type suggestion counts as a date: day(c) or m/d/yyyy."""
     return day(c).isNotNull() | parse_format(c, "mdy").isNotNull()
@@ -142,6 +147,7 @@ _ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 _ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
+@by_name
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 UTC for yyyy-MM-dd or yyyy-MM-dd HH:mm:ss text, else NULL.
 

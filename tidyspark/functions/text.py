@@ -7,6 +7,9 @@ depend on the session's ANSI setting.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +43,28 @@ INT_LOW = -2147483648.0
 INT_HIGH = 2147483647.0
 
 
+def by_name(fn):
+    """Reuse the expression built for the same column name and arguments.
+
+    Building a Column costs a round trip to the JVM per function call, and the
+    same guarded expressions are built again and again (for every plan, every
+    target); an expression is immutable, so the one built first serves them all.
+    Calls with a Column argument are not cached.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        if not all(isinstance(a, (str, int, float, bool, type(None), tuple)) for a in list(args) + list(kwargs.values())):
+            return fn(*args, **kwargs)
+        # expressions belong to one Spark context; a new context starts afresh
+        key = (id(SparkContext._active_spark_context), args, tuple(sorted(kwargs.items())))
+        if key not in cache:
+            cache[key] = fn(*args, **kwargs)
+        return cache[key]
+    return wrapper
+
+
 def col_of(c: str | Column) -> Column:
     """A Column for a column name (backtick-quoted, so dots and spaces are safe) or a Column."""
     if isinstance(c, Column):
@@ -47,22 +72,32 @@ def col_of(c: str | Column) -> Column:
     return F.col("`" + c.replace("`", "``") + "`")
 
 
+@by_name
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode space separators."""
     return F.regexp_replace(col_of(c), STRIP_PATTERN, "")
 
 
+# The same test in one pass: optional space separators around a plain number.
+_PADDED_NUMBER = r"^\p{Zs}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\p{Zs}*\z"
+
+
+@by_name
 def num(c: str | Column) -> Column:
-    """The finite double a text value writes, or NULL when it is not a plain number."""
-    s = strip(c)
-    d = s.try_cast("double")
-    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
+    """The finite double a text value writes, or NULL when it is not a plain number.
+
+    Equivalent to testing strip(c) against NUMBER_PATTERN, done with a single regex:
+    the extracted group is '' (which casts to NULL) when the text is not a number.
+    """
+    d = F.regexp_extract(col_of(c), _PADDED_NUMBER, 1).try_cast("double")
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def is_whole(d: Column) -> Column:
     return d == F.floor(d)
 
 
+@by_name
 def whole_bigint(c: str | Column) -> Column:
     """num(c) as a bigint when it is a whole number inside the bigint range, else NULL."""
     d = num(c)
@@ -70,6 +105,7 @@ def whole_bigint(c: str | Column) -> Column:
     return F.when(ok, d.try_cast("bigint"))
 
 
+@by_name
 def whole_int(c: str | Column) -> Column:
     """num(c) as an int when it is a whole number inside the int range, else NULL."""
     d = num(c)
@@ -77,10 +113,12 @@ def whole_int(c: str | Column) -> Column:
     return F.when(ok, d.try_cast("int"))
 
 
+@by_name
 def is_audit_placeholder(c: str | Column) -> Column:
     return F.lower(strip(c)).isin(AUDIT_PLACEHOLDERS)
 
 
+@by_name
 def number_word_value(c: str | Column) -> Column:
     """The digit text of a number word (zero to ten), or NULL."""
     mapping = F.create_map(*[F.lit(x) for kv in NUMBER_WORDS.items() for x in kv])
@@ -104,12 +142,14 @@ def boolean_text(c: str | Column) -> Column:
     return F.when(low.isin(TRUE_WORDS), F.lit("true")).when(low.isin(FALSE_WORDS), F.lit("false"))
 
 
+@by_name
 def boolean_value(c: str | Column) -> Column:
     """A boolean for yes/no style text after stripping, else NULL."""
     low = F.lower(strip(c))
     return F.when(low.isin(TRUE_WORDS), F.lit(True)).when(low.isin(FALSE_WORDS), F.lit(False))
 
 
+@by_name
 def has_whitespace_issue(c: str | Column) -> Column:
     v = col_of(c)
     return (v != strip(v)) | v.contains("  ")

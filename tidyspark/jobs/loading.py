@@ -6,11 +6,17 @@ returns per-upload facts, per-record identities or parsed fields.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources import records, uploads
-from ..tables import read_table
+from ..plans import report
+from ..session import ensure_checkpoint_dir
+from ..sources import csv_files, loader, records, uploads
+from ..streaming import ingest
+from ..tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -63,3 +69,43 @@ def health(spark: SparkSession, base: str) -> DataFrame:
 
 def record_ids(spark: SparkSession, base: str) -> DataFrame:
     return uploads.record_keys(_lines(spark, base))
+
+
+def load_report(spark: SparkSession, base: str) -> DataFrame:
+    """The loader's schema report for every upload."""
+    return loader.load_uploads(_lines(spark, base), read_table(spark, base, "upload_files")).report
+
+
+def typed_cells(spark: SparkSession, base: str) -> DataFrame:
+    return loader.scan_typed(_lines(spark, base))
+
+
+def staff_folder(spark: SparkSession, base: str) -> DataFrame:
+    return loader.folder_load_staff(_lines(spark, base), read_table(spark, base, "upload_files"))
+
+
+def upload_findings(spark: SparkSession, base: str) -> DataFrame:
+    return report.upload_quality_report(_lines(spark, base), read_table(spark, base, "upload_files"))
+
+
+def reparse(spark: SparkSession, base: str) -> DataFrame:
+    return loader.overflow_reparse(_lines(spark, base))
+
+
+ORDER_SHEET_COLUMNS = ["row_id", "order_ref", "priority", "is_open", "customer", "amount", "order_date", "ship_date",
+                       "founded", "notes", "column_10", "column_11"]
+
+
+def orders_csv_round_trip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the orders table as a cleaned CSV folder and read it back with the same dialect."""
+    table = read_table(spark, base, "order_sheet")
+    out_dir = out_dir or os.path.join(ensure_checkpoint_dir(spark), "csv")
+    path = csv_files.write_csv(table, out_dir, "order_sheet")
+    return csv_files.read_csv_text(spark, path, table.columns, id_column="row_id")
+
+
+def ingest_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the stored lines as a stream into the deduplicated lines table and return it."""
+    work_dir = work_dir or os.path.join(ensure_checkpoint_dir(spark), f"line-ingest-{uuid.uuid4().hex}")
+    return ingest.ingest_once(spark, table_path(base, "file_lines"), os.path.join(work_dir, "lines"),
+                              os.path.join(work_dir, "checkpoint"))

@@ -215,8 +215,10 @@ BOOLEAN_WORDS = ["true", "false", "t", "f", "yes", "no", "y", "n", "1", "0"]
 NUMERIC_TYPES = {"double", "float", "bigint", "long", "int", "integer", "smallint", "decimal"}
 
 
-def validation_value(c: Column, target_type: str) -> tuple[Column, Column]:
-    """(converts, number) for a non-NULL text value under a target type."""
+@text.by_name
+def validation_value(column: str, target_type: str) -> tuple[Column, Column]:
+    """(converts, number) for a non-NULL value of a column, as text, under a target type."""
+    c = col_of(column).cast("string")
     t = target_type.lower()
     if t in ("double", "float", "decimal"):
         n = text.num(c)
@@ -246,56 +248,69 @@ VALIDATE_SCHEMA = T.StructType([
 def validate_table(name: str, df: DataFrame, targets: list[tuple]) -> DataFrame:
     """One row per (column, target type, min, max) target: NULLs, failed conversions, range, pass.
 
-    All targets of a table are checked in one aggregate. A missing column fails.
+    Each conversion is computed once per row in a projection, then all targets of a
+    table are counted in one aggregate over those simple columns. A missing column fails.
     """
-    structs = []
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, (column, target_type, low, high) in enumerate(targets):
-        if column not in df.columns:
+    present = tuple(t[0] in df.columns for t in targets)
+    if not targets:
+        return df.sparkSession.createDataFrame([], VALIDATE_SCHEMA)
+    projected, aggs, structs = _validation_exprs(name, tuple(tuple(t) for t in targets), present)
+    proj = df.select(*projected) if projected else df.select(F.lit(1).alias("__none"))
+    return proj.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+@text.by_name
+def _validation_exprs(name: str, targets: tuple, present: tuple) -> tuple[list, list, list]:
+    """The projection, aggregates and result structs of a validation (built once per table shape)."""
+    projected, aggs, structs = [], [F.count(F.lit(1)).alias("__rows")], []
+    for i, ((column, target_type, low, high), here) in enumerate(zip(targets, present)):
+        head = [F.lit(name).alias("dataset"), F.lit(column).alias("column_name"), F.lit(target_type).alias("target_type")]
+        if not here:
             structs.append(F.struct(
-                F.lit(name).alias("dataset"), F.lit(column).alias("column_name"), F.lit(target_type).alias("target_type"),
-                *[F.lit(None).cast("bigint").alias(x) for x in ("nulls", "failures", "out_of_range")],
-                *[F.lit(None).cast("double").alias(x) for x in ("lowest", "highest")],
-                F.lit(False).alias("passed")))
+                *head, *[F.lit(None).cast("bigint").alias(x) for x in ("nulls", "failures", "out_of_range")],
+                *[F.lit(None).cast("double").alias(x) for x in ("lowest", "highest")], F.lit(False).alias("passed")))
             continue
         c = col_of(column)
-        s = c.cast("string")
-        converts, number = validation_value(s, target_type)
-        ok = c.isNotNull() & converts
-        n = F.when(ok, number)
+        converts, number = validation_value(column, target_type)
+        projected += [c.isNull().alias(f"__null{i}"), (c.isNotNull() & ~converts).alias(f"__fail{i}"),
+                      F.when(c.isNotNull() & converts, number).alias(f"__n{i}")]
+        n = F.col(f"__n{i}")
         outside = F.lit(False)
         if low is not None:
             outside = outside | (n < F.lit(float(low)))
         if high is not None:
             outside = outside | (n > F.lit(float(high)))
-        aggs += [F.count_if(c.isNull()).alias(f"__null{i}"), F.count_if(c.isNotNull() & ~converts).alias(f"__fail{i}"),
+        aggs += [F.count_if(F.col(f"__null{i}")).alias(f"__null{i}"), F.count_if(F.col(f"__fail{i}")).alias(f"__fail{i}"),
                  F.count_if(F.coalesce(outside, F.lit(False))).alias(f"__oor{i}"),
                  F.min(n).alias(f"__lo{i}"), F.max(n).alias(f"__hi{i}")]
         numeric = target_type.lower() in NUMERIC_TYPES
         passed = (F.col(f"__null{i}") == 0) & (F.col(f"__fail{i}") == 0) & (F.col(f"__oor{i}") == 0)
         structs.append(F.struct(
-            F.lit(name).alias("dataset"), F.lit(column).alias("column_name"), F.lit(target_type).alias("target_type"),
-            F.col(f"__null{i}").alias("nulls"), F.col(f"__fail{i}").alias("failures"),
+            *head, F.col(f"__null{i}").alias("nulls"), F.col(f"__fail{i}").alias("failures"),
             F.col(f"__oor{i}").alias("out_of_range"),
             (F.col(f"__lo{i}") if numeric else F.lit(None).cast("double")).alias("lowest"),
             (F.col(f"__hi{i}") if numeric else F.lit(None).cast("double")).alias("highest"),
             passed.alias("passed")))
-    if not structs:
-        return df.sparkSession.createDataFrame([], VALIDATE_SCHEMA)
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return projected, aggs, structs
+
+
+def target_rows(targets: DataFrame) -> list:
+    """The distinct rows of a targets table (it describes columns, so it is small)."""
+    return targets.select("dataset", "column_name", "target_type", "min_value", "max_value").distinct().collect()
 
 
-def validate_tables(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
+def validate_tables(tables: dict[str, DataFrame], targets: DataFrame | list) -> DataFrame:
     """Validate each table against its rows of a targets table (dataset, column_name, target_type,
     min_value, max_value); ``ready`` is true when every target of the dataset passed.
 
     The targets table describes columns, so it is small by construction; it is read
     to the driver to build one aggregate per table.
     """
-    wanted = targets.select("dataset", "column_name", "target_type", "min_value", "max_value").distinct().collect()
+    wanted = target_rows(targets) if isinstance(targets, DataFrame) else targets
     parts = []
     for name, df in tables.items():
-        rows = [(r["column_name"], r["target_type"], r["min_value"], r["max_value"]) for r in wanted if r["dataset"] == name]
+        rows = sorted((r["column_name"], r["target_type"], r["min_value"], r["max_value"])
+                      for r in wanted if r["dataset"] == name)
         if rows:
             parts.append(validate_table(name, df, rows))
     if not parts:

@@ -103,9 +103,12 @@ def distinct_lines(file_lines: DataFrame, with_raw: bool = False) -> DataFrame:
     return file_lines.select(*cols).dropDuplicates(["file_id", "line_no"])
 
 
-def clean_line(line: Column, first: Column) -> Column:
-    """Drop one trailing carriage return, and a leading byte-order mark on the file's first line."""
-    no_cr = F.regexp_replace(line, "\r\\z", "")
+def clean_line(line: Column, first: Column, drop_cr: bool = True) -> Column:
+    """Drop one trailing carriage return, and a leading byte-order mark on the file's first line.
+
+    ``drop_cr=False`` keeps carriage returns, for files known to end lines with ``\\n`` only.
+    """
+    no_cr = F.regexp_replace(line, "\r\\z", "") if drop_cr else line
     return F.when(first, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -119,14 +122,14 @@ def separator_of(first_line: Column) -> Column:
     return expr
 
 
-def file_heads(file_lines: DataFrame) -> DataFrame:
+def file_heads(file_lines: DataFrame, drop_cr: bool = True) -> DataFrame:
     """(file_id, first_line_no, separator) per file, from its lowest-numbered line.
 
     A grouped min that combines map-side: one row per file leaves each task.
     """
     heads = file_lines.groupBy("file_id").agg(
         F.min("line_no").alias("first_line_no"), F.min_by("line", "line_no").alias("__first"))
-    first = clean_line(F.col("__first"), F.lit(True))
+    first = clean_line(F.col("__first"), F.lit(True), drop_cr)
     return heads.select("file_id", "first_line_no", separator_of(first).alias("separator"))
 
 
@@ -169,14 +172,15 @@ def _scan(df: DataFrame, part: list[str], order: str, e0: str, e1: str, prefix:
 
 
 def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
-                chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES) -> DataFrame:
+                chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
+                drop_cr: bool = True) -> DataFrame:
     """Per distinct line and dialect: cleaned text, separator, start state and record number.
 
     Columns: file_id, dialect, line_no, text, separator, quoted_line (text holds the
     quote character), start (1 when the line begins inside a quoted value),
     record_no (0 for the header record), first_line_no.
     """
-    heads = file_heads(file_lines)
+    heads = file_heads(file_lines, drop_cr)
     lines = file_lines.select("file_id", "line_no", "line")
     lines = attach_per_file(lines, heads, max_broadcast=max_broadcast)
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
@@ -184,7 +188,7 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     # the one shuffle of the lines: every later step keys on (file, dialect, chunk)
     lines = lines.repartition("file_id", "dialect", "chunk")
     lines = lines.dropDuplicates(["file_id", "dialect", "chunk", "line_no"])
-    lines = lines.withColumn("text", clean_line(F.col("line"), F.col("line_no") == F.col("first_line_no")))
+    lines = lines.withColumn("text", clean_line(F.col("line"), F.col("line_no") == F.col("first_line_no"), drop_cr))
 
     quote = F.when(F.col("dialect") == "sq", F.lit("'")).when(F.col("dialect") == "none", F.lit(None)).otherwise(F.lit('"'))
     quoted_line = F.coalesce(F.col("text").contains(quote), F.lit(False))
@@ -270,28 +274,27 @@ def _value(quoted: Column, content: Column, after: Column, dialect: Column) -> C
             .otherwise(F.when(content != "", content)))
 
 
-def scan_fields(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
-                chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES) -> DataFrame:
-    """Every field of every record: (file_id, dialect, record_no, field_no, value, quoted).
+def scan_records(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
+                 chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
+                 drop_cr: bool = True) -> DataFrame:
+    """Every record as an array of field values: (file_id, dialect, record_no, values).
 
     A value is NULL for an empty unquoted field and '' for an empty quoted one.
-    Records on a single line (the usual case) need no further shuffle; only the
-    lines of records that span lines are grouped by record to join their values.
+    Records on a single line (the usual case) are built in place with no further
+    shuffle; only the lines of records that span lines are grouped by record.
     """
-    states = line_states(file_lines, dialects, chunk_lines, max_broadcast)
+    states = line_states(file_lines, dialects, chunk_lines, max_broadcast, drop_cr)
     lines = states.withColumn("tokens", _tokens(states, dialects))
     last = F.element_at(F.col("tokens"), -1)
     ends_open = (last["open"] != "") & (last["close"] == "")
     lines = lines.withColumn("multi", (F.col("start") == 1) | ends_open)
 
+    def token_value(t: Column) -> Column:
+        quoted = t["open"] != ""
+        return _value(quoted, F.when(quoted, t["content"]).otherwise(t["plain"]), t["after"], F.col("dialect"))
+
     single = lines.filter(~F.col("multi")).select(
-        "file_id", "dialect", "record_no", F.posexplode("tokens").alias("pos0", "tok"))
-    tok = F.col("tok")
-    quoted = tok["open"] != ""
-    single = single.select(
-        "file_id", "dialect", "record_no", (F.col("pos0") + 1).alias("field_no"),
-        _value(quoted, F.when(quoted, tok["content"]).otherwise(tok["plain"]), tok["after"], F.col("dialect"))
-        .alias("value"), quoted.alias("quoted"))
+        "file_id", "dialect", "record_no", F.transform("tokens", token_value).alias("values"))
 
     multi = lines.filter(F.col("multi")).select(
         "file_id", "dialect", "record_no", "line_no", "start", "tokens",
@@ -302,6 +305,7 @@ def scan_fields(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     multi = multi.withColumn("base", F.coalesce(F.sum("new_fields").over(wr), F.lit(0)))
     frags = multi.select("file_id", "dialect", "record_no", "line_no", "start", "base",
                          F.posexplode("tokens").alias("pos0", "tok"))
+    tok = F.col("tok")
     quoted = tok["open"] != ""
     frags = frags.select(
         "file_id", "dialect", "record_no", "line_no",
@@ -313,10 +317,21 @@ def scan_fields(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     joined = F.array_join(F.transform("parts", lambda p: p["content"]), "\n")
     last_after = F.element_at(F.col("parts"), -1)["after"]
     first_quoted = F.element_at(F.col("parts"), 1)["quoted"]
-    multi_out = parts.select("file_id", "dialect", "record_no", "field_no",
-                             _value(first_quoted, joined, last_after, F.col("dialect")).alias("value"),
-                             first_quoted.alias("quoted"))
-    return single.unionByName(multi_out).withColumn("field_no", F.col("field_no").cast("int"))
+    fields = parts.select("file_id", "dialect", "record_no", "field_no",
+                          _value(first_quoted, joined, last_after, F.col("dialect")).alias("value"))
+    multi_out = fields.groupBy("file_id", "dialect", "record_no").agg(
+        F.sort_array(F.collect_list(F.struct("field_no", "value"))).alias("f")).select(
+        "file_id", "dialect", "record_no", F.transform("f", lambda x: x["value"]).alias("values"))
+    return single.unionByName(multi_out)
+
+
+def scan_fields(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
+                chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
+                drop_cr: bool = True) -> DataFrame:
+    """Every field of every record: (file_id, dialect, record_no, field_no, value)."""
+    recs = scan_records(file_lines, dialects, chunk_lines, max_broadcast, drop_cr)
+    return recs.select("file_id", "dialect", "record_no", F.posexplode("values").alias("pos0", "value")).select(
+        "file_id", "dialect", "record_no", (F.col("pos0") + 1).cast("int").alias("field_no"), "value")
 
 
 def csv_scan_text(file_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
