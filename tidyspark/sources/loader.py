@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def repaired_lines(file_lines: DataFrame) -> DataFrame:
 
 def chosen_records(lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> tuple[DataFrame, DataFrame]:
     """(records of each file under its winning dialect, the per-file choice)."""
-    recs = records.scan_records(lines, records.DIALECT_ORDER)
+    # every dialect's parse is read twice (to score, then to keep the winner's records)
+    recs = records.scan_records(lines, records.DIALECT_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     fields = recs.select("file_id", "dialect", "record_no", F.posexplode("values").alias("p", "value")).select(
         "file_id", "dialect", "record_no", (F.col("p") + 1).alias("field_no"), "value")
     choice = uploads.dialect_select(lines, fields)
@@ -49,7 +51,8 @@ def chosen_records(lines: DataFrame, max_broadcast: int = records.BROADCAST_FILE
 def load_uploads(file_lines: DataFrame, uploads_table: DataFrame | None = None) -> LoadedUploads:
     """Load every upload: charset repair, dialect search, snake-case headers, empty-row removal,
     sparse-column check and line reconciliation, with a per-file schema report."""
-    lines = repaired_lines(file_lines)
+    # the repaired lines feed the parse, the separator and the charset report
+    lines = repaired_lines(file_lines).persist(StorageLevel.MEMORY_AND_DISK)
     charsets = lines.select("file_id", "charset").distinct()
     recs, choice = chosen_records(lines.select("file_id", "line_no", "line"))
     header_fields = recs.filter(F.col("record_no") == 0).select(
@@ -238,6 +241,8 @@ def overflow_reparse(file_lines: DataFrame) -> DataFrame:
     recs = records.scan_records(file_lines, records.DIALECT_ORDER)
     fields = recs.select("file_id", "dialect", "record_no", F.posexplode("values").alias("p", "value")).select(
         "file_id", "dialect", "record_no", (F.col("p") + 1).alias("field_no"), "value")
+    # scored and then read again for the adopted header
+    fields = fields.persist(StorageLevel.MEMORY_AND_DISK)
     scores = uploads.dialect_scores(fields)
     current = scores.filter(F.col("dialect") == "dq").select("file_id", F.col("score").alias("current_score"))
     ranked = scores.join(F.broadcast(fields.sparkSession.createDataFrame(

@@ -83,8 +83,13 @@ def open_pattern(d: Dialect, sep: str) -> str:
     return f"^(?:{complete}{s})*+{q}{c}\\z"
 
 
-def _by_combo(builder, dialect: Column, sep: Column, names: list[str], null_type: str = "boolean") -> Column:
-    """A CASE over (dialect, separator) so each branch holds a literal, precompiled regex."""
+def _pattern_for(builder, dialect: Column, sep: Column, names: list[str]) -> Column:
+    """The regex text for each row's (dialect, separator), as a CASE of literals.
+
+    Rows reach a task grouped by file and dialect, so a regex function given this
+    column recompiles only when the pattern changes, while the plan holds a single
+    regex call instead of one per combination.
+    """
     expr = None
     for name in names:
         d = DIALECTS[name]
@@ -92,9 +97,9 @@ def _by_combo(builder, dialect: Column, sep: Column, names: list[str], null_type
             continue
         for s in SEPARATORS:
             cond = (dialect == F.lit(name)) & (sep == F.lit(s))
-            val = builder(d, s)
+            val = F.lit(builder(d, s))
             expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr if expr is not None else F.lit(None).cast(null_type)
+    return expr if expr is not None else F.lit(None).cast("string")
 
 
 def distinct_lines(file_lines: DataFrame, with_raw: bool = False) -> DataFrame:
@@ -193,8 +198,11 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     quote = F.when(F.col("dialect") == "sq", F.lit("'")).when(F.col("dialect") == "none", F.lit(None)).otherwise(F.lit('"'))
     quoted_line = F.coalesce(F.col("text").contains(quote), F.lit(False))
     d, s, t = F.col("dialect"), F.col("separator"), F.col("text")
-    e0 = _by_combo(lambda dd, ss: t.rlike(open_pattern(dd, ss)), d, s, list(dialects))
-    e1 = _by_combo(lambda dd, ss: F.concat(F.lit(dd.quote), t).rlike(open_pattern(dd, ss)), d, s, list(dialects))
+    lines = lines.withColumns({
+        "quote": quote, "open_re": _pattern_for(open_pattern, d, s, list(dialects)),
+        "field_re": _pattern_for(field_pattern, d, s, list(dialects))})
+    e0 = F.regexp_like(t, F.col("open_re"))
+    e1 = F.regexp_like(F.concat(F.col("quote"), t), F.col("open_re"))
     lines = lines.withColumns({
         "quoted_line": quoted_line,
         "e0": F.when(quoted_line, e0.cast("int")).otherwise(F.lit(0)),
@@ -231,26 +239,23 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     start = F.when(F.col("entry") == 0, F.col("s0")).otherwise(F.col("s1"))
     starts = F.when(F.col("entry") == 0, F.col("c0")).otherwise(F.col("c1"))
     return out.select(
-        "file_id", "dialect", "line_no", "text", "separator", "quoted_line", "first_line_no",
+        "file_id", "dialect", "line_no", "text", "separator", "quoted_line", "first_line_no", "quote", "field_re",
         start.alias("start"), (F.col("offset") + starts - 1).cast("bigint").alias("record_no"))
 
 
-def _tokens(states: DataFrame, dialects) -> Column:
-    """The line's field fragments as an array of (open, content, close, after, plain) structs."""
-    d, s, t = F.col("dialect"), F.col("separator"), F.col("text")
-    quote = F.when(d == "sq", F.lit("'")).otherwise(F.lit('"'))
-    scanned = F.when(F.col("start") == 1, F.concat(quote, t)).otherwise(t)
-
-    def groups(i: int) -> Column:
-        return _by_combo(lambda dd, ss: F.regexp_extract_all(scanned, F.lit(field_pattern(dd, ss)), i),
-                         d, s, list(dialects), "array<string>")
-
-    g1, g2, g3, g4, g5, g6 = (groups(i) for i in range(1, 7))
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add ``tokens``: the line's field fragments as (open, content, close, after, plain) structs."""
+    s, t = F.col("separator"), F.col("text")
+    scanned = F.when(F.col("start") == 1, F.concat(F.col("quote"), t)).otherwise(t)
+    lines = lines.withColumn("scanned", F.when(F.col("quoted_line"), scanned))
+    groups = {f"g{i}": F.regexp_extract_all(F.col("scanned"), F.col("field_re"), i) for i in range(1, 7)}
+    lines = lines.withColumns(groups)
     # every line ends with one empty match at its end; keep tokens up to the first end-of-line match
-    n = F.array_position(g6, "")
+    lines = lines.withColumn("n_tok", F.array_position(F.col("g6"), ""))
+    n = F.col("n_tok")
     regex_tokens = F.arrays_zip(
-        F.slice(g1, 1, n).alias("open"), F.slice(g2, 1, n).alias("content"), F.slice(g3, 1, n).alias("close"),
-        F.slice(g4, 1, n).alias("after"), F.slice(g5, 1, n).alias("plain"))
+        F.slice("g1", 1, n).alias("open"), F.slice("g2", 1, n).alias("content"), F.slice("g3", 1, n).alias("close"),
+        F.slice("g4", 1, n).alias("after"), F.slice("g5", 1, n).alias("plain"))
     sep_re = F.when(s == "|", F.lit("\\|")).when(s == "\t", F.lit("\\t")).otherwise(s)
     plain_tokens = F.transform(F.split(t, sep_re, -1), lambda x: F.struct(
         F.lit("").alias("open"), F.lit("").alias("content"), F.lit("").alias("close"), F.lit("").alias("after"),
@@ -258,9 +263,10 @@ def _tokens(states: DataFrame, dialects) -> Column:
     # a line without quote characters that starts inside a quoted value continues it whole
     inside_tokens = F.array(F.struct(F.lit("\u0001").alias("open"), t.alias("content"), F.lit("").alias("close"),
                                      F.lit("").alias("after"), F.lit("").alias("plain")))
-    return (F.when(F.col("quoted_line"), regex_tokens)
-            .when(F.col("start") == 1, inside_tokens)
-            .otherwise(plain_tokens))
+    tokens = (F.when(F.col("quoted_line"), regex_tokens)
+              .when(F.col("start") == 1, inside_tokens)
+              .otherwise(plain_tokens))
+    return lines.withColumn("tokens", tokens).drop("scanned", "g1", "g2", "g3", "g4", "g5", "g6", "n_tok")
 
 
 def _unescape(content: Column, dialect: Column) -> Column:
@@ -284,7 +290,7 @@ def scan_records(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] =
     shuffle; only the lines of records that span lines are grouped by record.
     """
     states = line_states(file_lines, dialects, chunk_lines, max_broadcast, drop_cr)
-    lines = states.withColumn("tokens", _tokens(states, dialects))
+    lines = _with_tokens(states)
     last = F.element_at(F.col("tokens"), -1)
     ends_open = (last["open"] != "") & (last["close"] == "")
     lines = lines.withColumn("multi", (F.col("start") == 1) | ends_open)

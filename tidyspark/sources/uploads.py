@@ -10,7 +10,8 @@ per-file facts are attached back to lines through ``records.attach_per_file``.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
@@ -43,21 +44,23 @@ def dialect_scores(fields: DataFrame) -> DataFrame:
     """(file_id, dialect, score, width, records) from the fields of every dialect's parse.
 
     score: the longest run of last columns each NULL in at least 80% of the data
-    records, the table padded to its widest record.
+    records, the table padded to its widest record. One grouped pass over the
+    fields; the rest works on one row per (file, dialect, position).
     """
     data = fields.filter(F.col("record_no") >= 1)
-    per_record = data.groupBy("file_id", "dialect", "record_no").agg(F.max("field_no").alias("n"))
-    shape = per_record.groupBy("file_id", "dialect").agg(
-        F.count(F.lit(1)).alias("records"), F.max("n").alias("width"))
-    filled = data.groupBy("file_id", "dialect", "field_no").agg(F.count("value").alias("non_null"))
-    dense = filled.join(shape, ["file_id", "dialect"]).filter(
-        # NULL share below 80%, in integers: 5 * non_null > records
-        5 * F.col("non_null") > F.col("records")).groupBy("file_id", "dialect").agg(
-        F.max("field_no").alias("last_dense"))
-    scored = shape.join(dense, ["file_id", "dialect"], "left").select(
-        "file_id", "dialect", "records", "width",
-        (F.col("width") - F.coalesce("last_dense", F.lit(0))).cast("int").alias("score"))
-    return scored
+    per_pos = data.groupBy("file_id", "dialect", "field_no").agg(
+        F.count(F.lit(1)).alias("present"), F.count("value").alias("non_null"))
+    w = Window.partitionBy("file_id", "dialect")
+    # every record has a first field, so the records are the rows at position 1
+    per_pos = per_pos.withColumns({
+        "records": F.sum(F.when(F.col("field_no") == 1, F.col("present")).otherwise(F.lit(0))).over(w),
+        "width": F.max("field_no").over(w)})
+    # a position is dense when under 80% of records are NULL there, in integers: 5 * non_null > records
+    scored = per_pos.groupBy("file_id", "dialect").agg(
+        F.first("records").alias("records"), F.first("width").alias("width"),
+        F.max(F.when(5 * F.col("non_null") > F.col("records"), F.col("field_no"))).alias("last_dense"))
+    return scored.select("file_id", "dialect", "records", "width",
+                         (F.col("width") - F.coalesce("last_dense", F.lit(0))).cast("int").alias("score"))
 
 
 def dialect_select(file_lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
@@ -206,7 +209,8 @@ def record_keys(file_lines: DataFrame) -> DataFrame:
 
 def upload_health(uploads: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One triage row per upload: separator, dialect, charset, line and record counts, damage."""
-    fields = records.scan_fields(file_lines, records.DIALECT_ORDER)
+    # the parsed fields feed three reports: keep them rather than parse three times
+    fields = records.scan_fields(file_lines, records.DIALECT_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     heads = records.file_heads(file_lines).select("file_id", "separator")
     dialects = dialect_select(file_lines, fields).select("file_id", "dialect")
     charsets = encoding_repair(file_lines).select("file_id", "charset").distinct()
