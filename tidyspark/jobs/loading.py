@@ -16,7 +16,7 @@ from ..plans import report
 from ..session import ensure_checkpoint_dir
 from ..sources import csv_files, loader, records, uploads
 from ..streaming import ingest
-from ..tables import read_table, table_path
+from ..tables import read_table
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -107,5 +107,6 @@ def orders_csv_round_trip(spark: SparkSession, base: str, out_dir: str | None =
 def ingest_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the stored lines as a stream into the deduplicated lines table and return it."""
     work_dir = work_dir or os.path.join(ensure_checkpoint_dir(spark), f"line-ingest-{uuid.uuid4().hex}")
-    return ingest.ingest_once(spark, table_path(base, "file_lines"), os.path.join(work_dir, "lines"),
-                              os.path.join(work_dir, "checkpoint"))
+    # a glob, so the source works whether the table is one Parquet file or a folder of parts
+    source = os.path.join(base, "file_lines*.parquet")
+    return ingest.ingest_once(spark, source, os.path.join(work_dir, "lines"), os.path.join(work_dir, "checkpoint"))
