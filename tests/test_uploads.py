@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import re
 
@@ -114,3 +115,19 @@ def test_repeated_names_take_the_smallest_free_suffix(spark):
     df = spark.createDataFrame([(1, 0, i + 1, v) for i, v in enumerate(raw)],
                                "file_id long, record_no long, field_no int, value string")
     assert [r.name for r in uploads.header_names(df).orderBy("position").collect()] == ["a", "a_1", "a_1_1", "a_2"]
+
+
+def test_header_only_file_and_upload_without_lines(spark):
+    t = datetime.datetime(2024, 5, 1)
+    # made-up uploads for the test: file 1 is a header only, file 2 has no lines at all
+    lines = spark.createDataFrame([(1, 1, "a,b,c\r", b"a,b,c\r", t), (3, 1, "x;y", b"x;y", t), (3, 2, "1;2", b"1;2", t)],
+                                  "file_id long, line_no long, line string, raw binary, ingested_at timestamp_ntz")
+    files = spark.createDataFrame([(1, "h.csv", t), (2, "none.csv", t), (3, "s.csv", t)],
+                                  "file_id long, file_name string, uploaded_at timestamp_ntz")
+    recon = {r.file_id: r for r in uploads.load_reconcile(lines).collect()}
+    assert (recon[1].source_lines, recon[1].records, recon[1].extra_lines, recon[1].warn) == (1, 0, 0, False)
+    health = {r.file_id: r for r in uploads.upload_health(files, lines).collect()}
+    assert (health[2].separator, health[2].dialect, health[2].charset, health[2].source_lines) == (None, None, None, 0)
+    assert (health[3].separator, health[3].records) == (";", 1)
+    choice = {r.file_id: (r.dialect, r.score, r.width) for r in uploads.dialect_select(lines).collect()}
+    assert choice[1] == ("dq", 0, 0)
