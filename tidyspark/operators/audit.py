@@ -6,6 +6,7 @@ grouped questions on the long form. Results are small DataFrames of findings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,15 +75,25 @@ def _fences(q: DataFrame) -> DataFrame:
                     iqr.alias("iqr"))
 
 
-def outlier_fences(spark: SparkSession, values: DataFrame, keys: list[str], exact: bool = True) -> DataFrame:
-    """Tukey fences per group of ``v``: exact quartiles, or sketch quartiles for very large tables."""
+def outlier_fences(spark: SparkSession, values: DataFrame, keys: list[str], exact: bool = True,
+                   weight: str | None = None) -> DataFrame:
+    """Tukey fences per group of ``v``: exact quartiles, or sketch quartiles for very large tables.
+
+    With ``weight``, each row stands for that many equal values (exact mode only).
+    """
     if exact:
-        q = quantiles.exact_quantiles(spark, values, keys, "v", [0.25, 0.75])
+        q = quantiles.exact_quantiles(spark, values, keys, "v", [0.25, 0.75], weight=weight)
     else:
         q = quantiles.approx_quantiles(values, keys, "v", [0.25, 0.75])
     return _fences(q)
 
 
+def numeric_value_counts(tables: dict[str, DataFrame], id_column: str = "row_id") -> DataFrame:
+    """(dataset, column_name, v, rows): each distinct number of each column with its row count."""
+    counts = longform.value_counts(tables, id_column).filter(F.col("value").isNotNull())
+    return counts.select(*longform.KEY, text.num("value").alias("v"), "rows").filter(F.col("v").isNotNull())
+
+
 def _outside(v: Column) -> Column:
     return (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
 
@@ -90,11 +101,19 @@ def _outside(v: Column) -> Column:
 def outlier_counts(spark: SparkSession, tables: dict[str, DataFrame], id_column: str = "row_id",
                    exact: bool = True) -> DataFrame:
     """Per numeric column with a non-zero IQR: fences to 2 decimals and the outlier count, when positive."""
-    values = numeric_values(tables, id_column)
-    fences = outlier_fences(spark, values, longform.KEY, exact).filter(F.col("iqr") != 0)
+    if exact:
+        # exact quartiles and counts work on distinct numbers weighted by their rows; the
+        # distinct table is read three times (extent, selection, counting), so it is kept
+        values = numeric_value_counts(tables, id_column).persist(StorageLevel.MEMORY_AND_DISK)
+        fences = outlier_fences(spark, values, longform.KEY, True, weight="rows").filter(F.col("iqr") != 0)
+        outside = F.sum(F.when(_outside(F.col("v")), F.col("rows")).otherwise(F.lit(0))).cast("bigint")
+    else:
+        values = numeric_values(tables, id_column)
+        fences = outlier_fences(spark, values, longform.KEY, False).filter(F.col("iqr") != 0)
+        outside = F.count_if(_outside(F.col("v")))
     # one row per column
     counted = values.join(F.broadcast(fences), longform.KEY).groupBy(*longform.KEY).agg(
-        F.count_if(_outside(F.col("v"))).alias("outliers"),
+        outside.alias("outliers"),
         F.first("lower_fence").alias("lower_fence"), F.first("upper_fence").alias("upper_fence"))
     return counted.filter(F.col("outliers") > 0).select(
         *longform.KEY, text.round_half_up_2(F.col("lower_fence")).alias("lower_fence"),
@@ -105,8 +124,9 @@ def outlier_rows(spark: SparkSession, df: DataFrame, column: str, id_column: str
                  samples: int = 5) -> DataFrame:
     """Fences from exact quartiles of one column and its first outlying rows (a zero IQR is kept)."""
     require(df, column, id_column)
-    values = df.select(F.lit(column).alias("column_name"), text.num(column).alias("v"))
-    fences = outlier_fences(spark, values, ["column_name"], exact=True)
+    values = df.select(F.lit(column).alias("column_name"), text.num(column).alias("v")).groupBy(
+        "column_name", "v").agg(F.count(F.lit(1)).alias("rows"))
+    fences = outlier_fences(spark, values, ["column_name"], exact=True, weight="rows")
     flagged = df.select(col_of(id_column).alias(id_column), col_of(column).alias(column),
                         text.num(column).alias("value"), F.lit(column).alias("column_name"))
     # one row
@@ -132,30 +152,23 @@ def date_formats(df: DataFrame, column: str) -> DataFrame:
     return agg.select(*dates.AUDIT_FORMATS, (used > 1).alias("mixed"), "ambiguous_rows")
 
 
-def _mixed_counts(name: str, df: DataFrame, id_column: str) -> DataFrame:
-    cols = [c for c in df.columns if c != id_column]
-    aggs = []
-    for i, c in enumerate(cols):
-        s = col_of(c).cast("string")
-        parsed = {f: dates.parse_format(s, f).isNotNull() for f in MIXED_FORMATS}
-        aggs += [F.count_if(parsed[f]).alias(f"__{f}{i}") for f in MIXED_FORMATS]
-        any_match = parsed[MIXED_FORMATS[0]]
-        for f in MIXED_FORMATS[1:]:
-            any_match = any_match | parsed[f]
-        aggs.append(F.count_if(any_match).alias(f"__any{i}"))
-    agg = df.agg(*aggs)
-    structs = [F.struct(F.lit(name).alias("dataset"), F.lit(c).alias("column_name"),
-                        *[F.col(f"__{f}{i}").alias(f) for f in MIXED_FORMATS],
-                        F.col(f"__any{i}").alias("any_format")) for i, c in enumerate(cols)]
-    return agg.select(F.inline(F.array(*structs)))
+def mixed_date_counts(tables: dict[str, DataFrame], id_column: str = "row_id") -> DataFrame:
+    """Per column: values matching each of the four formats and any of them.
 
+    The format tests run once per distinct value of a column (on the grouped long
+    form) and are weighted by how many rows hold the value.
+    """
+    counts = longform.value_counts(tables, id_column).filter(F.col("value").isNotNull())
+    parsed = {f: dates.parse_format("value", f).isNotNull() for f in MIXED_FORMATS}
+    any_match = parsed[MIXED_FORMATS[0]]
+    for f in MIXED_FORMATS[1:]:
+        any_match = any_match | parsed[f]
 
-def mixed_date_counts(tables: dict[str, DataFrame], id_column: str = "row_id") -> DataFrame:
-    """Per column: values matching each of the four formats and any of them (one scan per table)."""
-    parts = [_mixed_counts(name, df, id_column) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("rows")).otherwise(F.lit(0))).cast("bigint")
+
+    out = counts.groupBy(*longform.KEY).agg(*[weighted(c).alias(f) for f, c in parsed.items()],
+                                            weighted(any_match).alias("any_format"))
     used = sum((F.when(F.col(f) > 0, 1).otherwise(0) for f in MIXED_FORMATS), F.lit(0))
     return out.withColumn("formats_used", used)
 
