@@ -276,15 +276,15 @@ SELECT * FROM staff_roster
 WHERE NOT (id IS NULL AND department IS NULL AND active IS NULL AND full_name IS NULL AND email_address IS NULL
   AND phone IS NULL AND join_date IS NULL AND salary IS NULL AND column_9 IS NULL)"""
 
-_ERA = r"(B\.C\.E\.?|B\.C\.?|A\.D\.?|C\.E\.?|BCE|BC|AD|CE)"
-_ERA_SUFFIX = r"(?i)^\s*(\d+)\s*" + _ERA + r"\s*$"
-_ERA_PREFIX = r"(?i)^\s*" + _ERA + r"\s*(\d+)\s*$"
+ERA_RE = r"(B\.C\.E\.?|B\.C\.?|A\.D\.?|C\.E\.?|BCE|BC|AD|CE)"
+ERA_SUFFIX_RE = r"(?i)^\s*(\d+)\s*" + ERA_RE + r"\s*$"
+ERA_PREFIX_RE = r"(?i)^\s*" + ERA_RE + r"\s*(\d+)\s*$"
 
 FOUNDING_ERA_COLUMN_SQL = f"""
 SELECT row_id,
-  CASE WHEN regexp_matches(founded, '{_ERA_SUFFIX}') THEN regexp_extract(founded, '{_ERA_SUFFIX}', 1)
-       WHEN regexp_matches(founded, '{_ERA_PREFIX}') THEN regexp_extract(founded, '{_ERA_PREFIX}', 2)
+  CASE WHEN regexp_matches(founded, '{ERA_SUFFIX_RE}') THEN regexp_extract(founded, '{ERA_SUFFIX_RE}', 1)
+       WHEN regexp_matches(founded, '{ERA_PREFIX_RE}') THEN regexp_extract(founded, '{ERA_PREFIX_RE}', 2)
        ELSE founded END AS founded,
-  CASE WHEN regexp_matches(founded, '{_ERA_SUFFIX}') THEN regexp_extract(founded, '{_ERA_SUFFIX}', 2)
-       WHEN regexp_matches(founded, '{_ERA_PREFIX}') THEN regexp_extract(founded, '{_ERA_PREFIX}', 1) END AS era
+  CASE WHEN regexp_matches(founded, '{ERA_SUFFIX_RE}') THEN regexp_extract(founded, '{ERA_SUFFIX_RE}', 2)
+       WHEN regexp_matches(founded, '{ERA_PREFIX_RE}') THEN regexp_extract(founded, '{ERA_PREFIX_RE}', 1) END AS era
 FROM order_sheet"""

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,6 +224,10 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
         "c1": F.sum((F.col("s1") == 0).cast("int")).over(wcum),
     })
 
+    # the per-line result feeds both the chunk summary and the join back: keep it, so
+    # the lines are scanned and shuffled once (lost blocks are recomputed from lineage)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+
     # level 2: one row per chunk, scanned per file
     chunks = lines.groupBy(*part).agg(
         F.max_by("l_a0", "line_no").alias("ce0"), F.max_by("l_a1", "line_no").alias("ce1"),
