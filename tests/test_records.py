@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tidyspark.sources import records
-from csv_oracle import parse_file
+from csv_brute_force import parse_file
 
 
 def _expected(file_lines_rows, dialect):

@@ -10,7 +10,7 @@ import pytest
 
 from tidyspark.functions.names import snake_case_columns, strict_columns
 from tidyspark.sources import records, uploads
-from csv_oracle import parse_file
+from csv_brute_force import parse_file
 
 CODECS = [("UTF-8", "utf-8"), ("ISO-8859-1", "latin-1"), ("windows-1252", "cp1252"), ("ISO-8859-15", "iso8859_15"),
           ("IBM437", "cp437"), ("x-MacRoman", "mac_roman")]
