@@ -66,19 +66,37 @@ def number_rows(c: str | Column) -> Column:
     return text.num(text.without_number_symbols(c)).isNotNull()
 
 
-def type_counts(df: DataFrame, id_column: str = "row_id") -> DataFrame:
-    """Per data column: non-NULL, number-like and date-like value counts, from one aggregate."""
-    cols = [c for c in df.columns if c != id_column]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        s = col_of(c).cast("string")
-        aggs += [F.count(s).alias(f"__n{i}"), F.count_if(number_rows(s)).alias(f"__num{i}"),
-                 F.count_if(dates.is_date_text(s)).alias(f"__date{i}")]
-    agg = df.agg(*aggs)
-    return _rows_of(agg, [F.struct(
-        F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-        F.col(f"__n{i}").alias("non_null"), F.col(f"__num{i}").alias("number_rows"),
-        F.col(f"__date{i}").alias("date_rows")) for i, c in enumerate(cols)])
+def type_counts(df: DataFrame, id_column: str = "row_id", name: str = "t") -> DataFrame:
+    """Per data column: rows, non-NULL, number-like and date-like value counts.
+
+    The number and date tests run once per distinct value of a column (on the
+    grouped long form) and are weighted by the value's row count.
+    """
+    cols = [(name, c) for c in df.columns if c != id_column]
+    counts = longform.value_counts({name: df}, id_column)
+    return _type_counts_from(counts, cols)
+
+
+def _type_counts_from(counts: DataFrame, cols: list[tuple[str, str]]) -> DataFrame:
+    """Per (dataset, column) counters from grouped cells; every listed column gets a row,
+    with zeros when its table is empty."""
+    v = F.col("value")
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("rows")).otherwise(F.lit(0))).cast("bigint")
+
+    per_col = counts.groupBy(*longform.KEY).agg(
+        F.sum("rows").cast("bigint").alias("rows"), weighted(v.isNotNull()).alias("non_null"),
+        weighted(v.isNotNull() & number_rows(v)).alias("number_rows"),
+        weighted(v.isNotNull() & dates.is_date_text(v)).alias("date_rows"),
+        F.count("value").alias("distinct_values"))
+    # one row per column of the schema
+    listed = counts.sparkSession.createDataFrame(
+        [(d, c, i + 1) for i, (d, c) in enumerate(cols)], "dataset string, column_name string, position int")
+    zero = F.lit(0).cast("bigint")
+    return F.broadcast(listed).join(per_col, longform.KEY, "left").select(
+        "dataset", "column_name", "position",
+        *[F.coalesce(c, zero).alias(c) for c in ("rows", "non_null", "number_rows", "date_rows", "distinct_values")])
 
 
 def _suggest(share: float):
@@ -98,20 +116,18 @@ def type_suggest(df: DataFrame, id_column: str = "row_id", share: float = 0.9) -
 
 
 def profile_all(tables: dict[str, DataFrame], id_column: str = "row_id", share: float = 0.9) -> DataFrame:
-    """Every data column of every table: rows, NULLs, exact distinct values and the type suggestion."""
+    """Every data column of every table: rows, NULLs, exact distinct values and the type suggestion.
+
+    One grouped pass over the long form of all tables answers every counter.
+    """
     over = _suggest(share)
-    parts = []
-    for name, df in tables.items():
-        parts.append(type_counts(df, id_column).withColumn("dataset", F.lit(name)))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    distinct = longform.distinct_counts(longform.value_counts(tables, id_column))
+    counts = longform.value_counts(tables, id_column)
+    cols = [(name, c) for name, df in tables.items() for c in df.columns if c != id_column]
+    typed = _type_counts_from(counts, cols)
     suggestion = F.concat_ws(",", F.when(over("number_rows"), F.lit("number")), F.when(over("date_rows"), F.lit("date")))
-    # one row per column on both sides
-    return counts.join(F.broadcast(distinct), ["dataset", "column_name"], "left").select(
+    return typed.select(
         "dataset", "column_name", "rows", (F.col("rows") - F.col("non_null")).alias("nulls"),
-        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
         "number_rows", "date_rows", F.when(suggestion != "", suggestion).alias("suggestion"))
 
 
