@@ -13,7 +13,7 @@ SEPARATORS = [",", ";", "\t", "|"]
 def clean(line: str, first: bool) -> str:
     if line.endswith("\r"):
         line = line[:-1]
-    if first and line.startswith("﻿"):
+    if first and line.startswith("\ufeff"):
         line = line[1:]
     return line
 

@@ -151,7 +151,7 @@ def folder_load_staff(file_lines: DataFrame, uploads_table: DataFrame | None = N
     """One typed employee table from every staff export among the uploads.
 
     Columns: file_id, record_no, row_key, id bigint, full_name, email_address, phone,
-    join_date date, department, salary bigint, active boolean.
+    join_date date, department, salary double (cents kept), active boolean.
     """
     loaded = load_uploads(file_lines, uploads_table)
     layout = staff_layout(loaded.headers)
@@ -181,7 +181,7 @@ def folder_load_staff(file_lines: DataFrame, uploads_table: DataFrame | None = N
         text.strip(field("phone")).alias("phone"),
         F.when(joined.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), joined.try_cast("date")).alias("join_date"),
         dept.alias("department"),
-        text.whole_bigint(salary).alias("salary"),
+        text.num(salary).alias("salary"),
         text.boolean_text(text.strip(field("active"))).cast("boolean").alias("active"))
 
 
