@@ -7,6 +7,8 @@ step produced. Reading only the needed columns lets Parquet prune the rest.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from ..operators import steps, structure
 from ..tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _staff(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "staff_roster")
 
@@ -154,7 +159,11 @@ def order_epochs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def non_empty_roster(spark: SparkSession, base: str) -> DataFrame:
-    return structure.drop_empty_rows(_staff(spark, base))
+    """The roster without rows that are NULL in every data field; the number removed is logged."""
+    table = _staff(spark, base)
+    removed = table.agg(F.count_if(structure.all_null(structure.data_columns(table))).alias("n")).first()["n"]
+    log.info("staff_roster: %d empty rows removed", removed)
+    return structure.drop_empty_rows(table)
 
 
 def roster_overflow_flag(spark: SparkSession, base: str) -> DataFrame:
@@ -166,8 +175,12 @@ def founding_eras(spark: SparkSession, base: str) -> DataFrame:
 
 
 def founding_era_column(spark: SparkSession, base: str) -> DataFrame:
+    """Founding years with their era moved to its own column; rows per era value are logged."""
     df = _orders(spark, base).select("row_id", "founded")
-    return structure.era_extract(df, "founded", "era")
+    out = structure.era_extract(df, "founded", "era")
+    per_era = {r["era"]: r["rows"] for r in structure.era_counts(out).collect()}
+    log.info("order_sheet: rows per era value %s", per_era)
+    return out
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating

@@ -137,10 +137,6 @@ def outlier_rows(spark: SparkSession, df: DataFrame, column: str, id_column: str
     return first.join(total, "__one").select(id_column, column, "value", "lower_fence", "upper_fence", "outliers")
 
 
-def format_counts(df: DataFrame, column: str, formats: list[str]) -> dict[str, Column]:
-    return {f: F.count_if(dates.parse_format(column, f).isNotNull()) for f in formats}
-
-
 def date_formats(df: DataFrame, column: str) -> DataFrame:
     """How many values match each of five date formats; mixed when more than one matches."""
     require(df, column)
