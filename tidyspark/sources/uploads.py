@@ -144,10 +144,13 @@ def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAS
     raw = F.when(first & (F.substring("raw", 1, 3) == bom), F.expr("substring(raw, 4)")).otherwise(F.col("raw"))
     utf8 = F.when(first, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
     lines = lines.withColumns({"raw_nb": raw, "utf8": utf8})
+    # a line of ASCII bytes decodes the same under every candidate and holds no damage,
+    # so only lines with a byte above 0x7F (seen as a non-ASCII character) are decoded six ways
+    lines = lines.withColumn("high", F.col("utf8").rlike("[^\\x00-\\x7F]"))
     flags = []
     for i, cs in enumerate(CHARSETS):
         bad, c1 = _damage(_decoded(F.col("raw_nb"), F.col("utf8"), cs))
-        flags += [F.count_if(bad).alias(f"b{i}"), F.count_if(c1).alias(f"c{i}")]
+        flags += [F.count_if(F.col("high") & bad).alias(f"b{i}"), F.count_if(F.col("high") & c1).alias(f"c{i}")]
     scores = lines.groupBy("file_id").agg(*flags)
     best = F.least(*[F.struct(F.col(f"b{i}").alias("b"), F.col(f"c{i}").alias("c"), F.lit(i).alias("i"))
                      for i in range(len(CHARSETS))])
@@ -160,6 +163,7 @@ def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAS
     for cs in CHARSETS:
         d = _decoded(F.col("raw_nb"), F.col("utf8"), cs)
         decoded = F.when(F.col("charset") == cs, d) if decoded is None else decoded.when(F.col("charset") == cs, d)
+    decoded = F.when(F.col("high"), decoded).otherwise(F.col("utf8"))
     return out.select("file_id", "line_no", "charset", F.regexp_replace(decoded, "\r\\z", "").alias("line"))
 
 
