@@ -39,8 +39,13 @@ def value_counts(tables: dict[str, DataFrame], id_column: str = "row_id") -> Dat
 
 
 def distinct_counts(counts: DataFrame) -> DataFrame:
-    """(dataset, column_name, distinct_values): distinct non-NULL values per column."""
-    return counts.groupBy(*KEY).agg(F.count("value").alias("distinct_values"))
+    """(dataset, column_name, distinct_values): distinct non-NULL values per column.
+
+    The count reads ``rows`` as well (always positive), so this branch asks the
+    grouped cells for the same columns as every other consumer and Spark reuses one
+    shuffle of the long form instead of computing it again.
+    """
+    return counts.groupBy(*KEY).agg(F.count(F.when(F.col("rows") > 0, F.col("value"))).alias("distinct_values"))
 
 
 def top_per_column(counts: DataFrame, k: int, extra_keys: list[str] | None = None) -> DataFrame:

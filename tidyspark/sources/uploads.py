@@ -129,16 +129,8 @@ def _damage(t: Column) -> tuple[Column, Column]:
     return t.contains("\ufffd"), t.rlike("[\\x{80}-\\x{9F}]")
 
 
-def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
-    """(file_id, line_no, charset, line): every distinct line re-decoded with its file's best charset.
-
-    A file's score under a charset is (lines with U+FFFD, lines with a C1 control
-    character); the first candidate with the lowest score wins only when it is
-    strictly better than UTF-8. All six decodings are scored in one aggregate.
-    """
-    lines = records.distinct_lines(file_lines, with_raw=True)
-    heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
-    lines = records.attach_per_file(lines, heads, max_broadcast=max_broadcast)
+def _without_bom(lines: DataFrame) -> DataFrame:
+    """Add raw_nb and utf8: the raw bytes and UTF-8 text with a leading BOM dropped on the file's first line."""
     first = F.col("line_no") == F.col("first_line_no")
     bom = F.unhex(F.lit("EFBBBF"))
     raw = F.when(first & (F.substring("raw", 1, 3) == bom), F.expr("substring(raw, 4)")).otherwise(F.col("raw"))
@@ -146,25 +138,56 @@ def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAS
     lines = lines.withColumns({"raw_nb": raw, "utf8": utf8})
     # a line of ASCII bytes decodes the same under every candidate and holds no damage,
     # so only lines with a byte above 0x7F (seen as a non-ASCII character) are decoded six ways
-    lines = lines.withColumn("high", F.col("utf8").rlike("[^\\x00-\\x7F]"))
-    flags = []
+    return lines.withColumn("high", F.col("utf8").rlike("[^\\x00-\\x7F]"))
+
+
+def charset_choice(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
+    """(file_id, charset): the candidate charset that removes the most decoding damage per file.
+
+    A file's score under a charset is (lines with U+FFFD, lines with a C1 control
+    character); the first candidate with the lowest score wins only when it is
+    strictly better than UTF-8. Each line's twelve damage flags are computed where
+    the line is read and packed into one integer, so the deduplicating shuffle
+    moves (file_id, line_no, flags) instead of the raw bytes.
+    """
+    heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
+    lines = records.attach_per_file(file_lines.select("file_id", "line_no", "line", "raw"), heads,
+                                    max_broadcast=max_broadcast)
+    lines = _without_bom(lines)
+    mask = F.lit(0)
     for i, cs in enumerate(CHARSETS):
         bad, c1 = _damage(_decoded(F.col("raw_nb"), F.col("utf8"), cs))
-        flags += [F.count_if(F.col("high") & bad).alias(f"b{i}"), F.count_if(F.col("high") & c1).alias(f"c{i}")]
-    scores = lines.groupBy("file_id").agg(*flags)
+        mask = mask + F.when(bad, F.lit(1 << (2 * i))).otherwise(F.lit(0)) \
+            + F.when(c1, F.lit(1 << (2 * i + 1))).otherwise(F.lit(0))
+    flags = lines.select("file_id", "line_no", F.when(F.col("high"), mask).otherwise(F.lit(0)).alias("mask"))
+    flags = flags.dropDuplicates(["file_id", "line_no"])
+
+    def bit(k: int) -> Column:
+        return F.count_if(F.shiftright(F.col("mask"), k) % 2 == 1)
+
+    scores = flags.groupBy("file_id").agg(*[x for i in range(len(CHARSETS))
+                                            for x in (bit(2 * i).alias(f"b{i}"), bit(2 * i + 1).alias(f"c{i}"))])
     best = F.least(*[F.struct(F.col(f"b{i}").alias("b"), F.col(f"c{i}").alias("c"), F.lit(i).alias("i"))
                      for i in range(len(CHARSETS))])
     utf = F.struct(F.col("b0").alias("b"), F.col("c0").alias("c"))
     chosen_index = F.when(F.struct(best["b"].alias("b"), best["c"].alias("c")) < utf, best["i"]).otherwise(F.lit(0))
     names = F.array(*[F.lit(c) for c in CHARSETS])
-    choice = scores.select("file_id", F.element_at(names, chosen_index + 1).alias("charset"))
-    out = records.attach_per_file(lines, choice, max_broadcast=max_broadcast)
+    return scores.select("file_id", F.element_at(names, chosen_index + 1).alias("charset"))
+
+
+def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
+    """(file_id, line_no, charset, line): every distinct line re-decoded with its file's best charset."""
+    choice = charset_choice(file_lines, max_broadcast)
+    heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
+    per_file = heads.join(choice, "file_id")
+    lines = records.distinct_lines(file_lines, with_raw=True)
+    lines = _without_bom(records.attach_per_file(lines, per_file, max_broadcast=max_broadcast))
     decoded = None
     for cs in CHARSETS:
         d = _decoded(F.col("raw_nb"), F.col("utf8"), cs)
         decoded = F.when(F.col("charset") == cs, d) if decoded is None else decoded.when(F.col("charset") == cs, d)
     decoded = F.when(F.col("high"), decoded).otherwise(F.col("utf8"))
-    return out.select("file_id", "line_no", "charset", F.regexp_replace(decoded, "\r\\z", "").alias("line"))
+    return lines.select("file_id", "line_no", "charset", F.regexp_replace(decoded, "\r\\z", "").alias("line"))
 
 
 def header_fields(fields: DataFrame) -> DataFrame:
@@ -217,7 +240,7 @@ def upload_health(uploads: DataFrame, file_lines: DataFrame) -> DataFrame:
     fields = records.scan_fields(file_lines, records.DIALECT_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     heads = records.file_heads(file_lines).select("file_id", "separator")
     dialects = dialect_select(file_lines, fields).select("file_id", "dialect")
-    charsets = encoding_repair(file_lines).select("file_id", "charset").distinct()
+    charsets = charset_choice(file_lines)
     recon = load_reconcile(file_lines, fields).select("file_id", "source_lines", "records", "empty_records",
                                                        "extra_lines")
     damage = encoding_damage(file_lines, fields).select("file_id", "damaged_lines")
