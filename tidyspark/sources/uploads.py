@@ -141,27 +141,19 @@ def _without_bom(lines: DataFrame) -> DataFrame:
     return lines.withColumn("high", F.col("utf8").rlike("[^\\x00-\\x7F]"))
 
 
-def charset_choice(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
-    """(file_id, charset): the candidate charset that removes the most decoding damage per file.
-
-    A file's score under a charset is (lines with U+FFFD, lines with a C1 control
-    character); the first candidate with the lowest score wins only when it is
-    strictly better than UTF-8. Each line's twelve damage flags are computed where
-    the line is read and packed into one integer, so the deduplicating shuffle
-    moves (file_id, line_no, flags) instead of the raw bytes.
-    """
-    heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
-    lines = records.attach_per_file(file_lines.select("file_id", "line_no", "line", "raw"), heads,
-                                    max_broadcast=max_broadcast)
-    lines = _without_bom(lines)
+def _damage_mask(lines: DataFrame) -> DataFrame:
+    """Add ``mask``: bit 2i set when the line decoded with candidate i holds U+FFFD, bit 2i+1
+    when it holds a C1 control character (0 for ASCII lines)."""
     mask = F.lit(0)
     for i, cs in enumerate(CHARSETS):
         bad, c1 = _damage(_decoded(F.col("raw_nb"), F.col("utf8"), cs))
         mask = mask + F.when(bad, F.lit(1 << (2 * i))).otherwise(F.lit(0)) \
             + F.when(c1, F.lit(1 << (2 * i + 1))).otherwise(F.lit(0))
-    flags = lines.select("file_id", "line_no", F.when(F.col("high"), mask).otherwise(F.lit(0)).alias("mask"))
-    flags = flags.dropDuplicates(["file_id", "line_no"])
+    return lines.withColumn("mask", F.when(F.col("high"), mask).otherwise(F.lit(0)))
 
+
+def _choice_from_masks(flags: DataFrame) -> DataFrame:
+    """(file_id, charset) from one row per distinct line with its damage mask."""
     def bit(k: int) -> Column:
         return F.count_if(F.shiftright(F.col("mask"), k) % 2 == 1)
 
@@ -175,13 +167,33 @@ def charset_choice(file_lines: DataFrame, max_broadcast: int = records.BROADCAST
     return scores.select("file_id", F.element_at(names, chosen_index + 1).alias("charset"))
 
 
+def charset_choice(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
+    """(file_id, charset): the candidate charset that removes the most decoding damage per file.
+
+    A file's score under a charset is (lines with U+FFFD, lines with a C1 control
+    character); the first candidate with the lowest score wins only when it is
+    strictly better than UTF-8. Each line's twelve damage flags are computed where
+    the line is read and packed into one integer, so the deduplicating shuffle
+    moves (file_id, line_no, flags) instead of the raw bytes.
+    """
+    heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
+    lines = records.attach_per_file(file_lines.select("file_id", "line_no", "line", "raw"), heads,
+                                    max_broadcast=max_broadcast)
+    flags = _damage_mask(_without_bom(lines)).select("file_id", "line_no", "mask")
+    return _choice_from_masks(flags.dropDuplicates(["file_id", "line_no"]))
+
+
 def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> DataFrame:
-    """(file_id, line_no, charset, line): every distinct line re-decoded with its file's best charset."""
-    choice = charset_choice(file_lines, max_broadcast)
+    """(file_id, line_no, charset, line): every distinct line re-decoded with its file's best charset.
+
+    The distinct lines (raw bytes included) are needed for the output anyway, so they
+    are deduplicated once and both scored and decoded from there.
+    """
     heads = file_lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
-    per_file = heads.join(choice, "file_id")
     lines = records.distinct_lines(file_lines, with_raw=True)
-    lines = _without_bom(records.attach_per_file(lines, per_file, max_broadcast=max_broadcast))
+    lines = _damage_mask(_without_bom(records.attach_per_file(lines, heads, max_broadcast=max_broadcast)))
+    choice = _choice_from_masks(lines.select("file_id", "line_no", "mask"))
+    lines = records.attach_per_file(lines, choice, max_broadcast=max_broadcast)
     decoded = None
     for cs in CHARSETS:
         d = _decoded(F.col("raw_nb"), F.col("utf8"), cs)
