@@ -1,0 +1 @@
+"""DataFrame operators: cleaning steps, profiles, audits, text patterns, structure and quartiles."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest of arriving upload lines."""
