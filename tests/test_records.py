@@ -47,3 +47,17 @@ def test_small_chunks_give_the_same_records(spark, base):
     whole = {tuple(r) for r in records.csv_scan_text(fl).collect()}
     chunked = {tuple(r) for r in records.csv_scan_text(fl, chunk_lines=7).collect()}
     assert whole == chunked
+
+
+def test_sparse_line_numbers_keep_chunks_small_and_records_right(spark):
+    import datetime
+    t = datetime.datetime(2024, 1, 1)
+    # made-up upload for the test: line numbers a billion apart, with a value spanning lines
+    texts = ["a,b", '1,"x', 'y"', "2,z", "", '3,"q""r"']
+    rows = [(9, (i + 1) * 1_000_000_000, line, line.encode(), t) for i, line in enumerate(texts)]
+    fl = spark.createDataFrame(rows, "file_id long, line_no long, line string, raw binary, ingested_at timestamp_ntz")
+    states = records.line_states(fl, ("dq",), chunk_lines=2)
+    assert states.select("record_no").distinct().count() == 5
+    got = {tuple(r) for r in records.csv_scan_text(fl, chunk_lines=2).collect()}
+    expected = _expected([(9, n, line) for _, n, line, _, _ in rows], "dq")
+    assert got == expected

@@ -129,14 +129,17 @@ def separator_of(first_line: Column) -> Column:
 
 
 def file_heads(file_lines: DataFrame, drop_cr: bool = True) -> DataFrame:
-    """(file_id, first_line_no, separator) per file, from its lowest-numbered line.
+    """(file_id, first_line_no, separator, span, lines) per file, from its lowest-numbered line.
 
-    A grouped min that combines map-side: one row per file leaves each task.
+    span is the distance from the lowest to the highest line number and lines the
+    number of delivered lines. A grouped aggregate that combines map-side: one row per
+    file leaves each task.
     """
     heads = file_lines.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line_no"), F.min_by("line", "line_no").alias("__first"))
+        F.min("line_no").alias("first_line_no"), F.min_by("line", "line_no").alias("__first"),
+        (F.max("line_no") - F.min("line_no") + 1).alias("span"), F.count(F.lit(1)).alias("lines"))
     first = clean_line(F.col("__first"), F.lit(True), drop_cr)
-    return heads.select("file_id", "first_line_no", separator_of(first).alias("separator"))
+    return heads.select("file_id", "first_line_no", separator_of(first).alias("separator"), "span", "lines")
 
 
 def attach_per_file(big: DataFrame, per_file: DataFrame, key: str = "file_id",
@@ -189,7 +192,12 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     heads = file_heads(file_lines, drop_cr)
     lines = file_lines.select("file_id", "line_no", "line")
     lines = attach_per_file(lines, heads, max_broadcast=max_broadcast)
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
+    # chunks are ranges of line numbers about chunk_lines lines long: for numbering with
+    # gaps the range widens with the file's span per line, so the chunk count stays near
+    # lines / chunk_lines
+    width = F.greatest(F.lit(float(chunk_lines)),
+                       F.lit(float(chunk_lines)) * F.col("span").cast("double") / F.col("lines").cast("double"))
+    chunk = F.floor((F.col("line_no") - F.col("first_line_no")).cast("double") / width).cast("bigint")
     lines = lines.withColumns({"chunk": chunk, "dialect": F.explode(F.array(*[F.lit(d) for d in dialects]))})
     # the one shuffle of the lines: every later step keys on (file, dialect, chunk)
     lines = lines.repartition("file_id", "dialect", "chunk")
