@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import bpe, decontamination, sharding, simhash, token_lengths
+from tidyspark.llm import bpe, decontamination, domain_scoring, language_id, neighbours, sharding, simhash, token_lengths, warc
 from tidyspark.llm.storage import stored
 from tidyspark.tables import read_table
 
@@ -63,3 +63,45 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_hit").cast("long"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its loss under a model of good documents less that under a model of all others.
+
+    Good documents are those labelled with quality 1.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
+    models = domain_scoring.train(documents.join(good, "doc_id", "left"))
+    return documents.select("doc_id", domain_scoring.score(F.col("text"), models).alias("scores")).select("doc_id", "scores.*")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A third of the documents, from which language identification never learns."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def with_language(documents: DataFrame) -> DataFrame:
+    """``documents`` with the struct ``found`` (``language``, ``score``), learned from their labelled texts."""
+    known = language_id.known_texts(documents.where(~held_out()))
+    return documents.withColumn("found", language_id.predict(F.col("text"), known))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a held-out third shows how well it works."""
+    found = with_language(read_table(spark, folder, "documents"))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest_neighbours(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives with a gzip member for each record, and read them back."""
+    records = warc.read_records(warc.archive_pages(read_table(spark, folder, "pages")), with_payload=False)
+    number = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
