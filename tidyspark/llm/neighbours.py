@@ -1,16 +1,19 @@
 """Approximate nearest neighbours by largest inner product, over a graph built with NN-descent.
 
-Every vector starts with neighbours from its surroundings. Then each round looks at the neighbours of
-its neighbours, found by joining the graph with itself, and keeps the nearest. A query walks the
-finished graph greedily: it looks at the neighbours of the nearest vectors found so far, until all
-vectors of its beam have been looked at.
+Every vector starts with neighbours from its surroundings. Then each round joins the graph with the
+vectors, so that all neighbours of a node meet and may become neighbours of each other. A query walks
+the finished graph greedily: it looks at the neighbours of the nearest vectors found so far, until
+all vectors of its beam have been looked at.
+
+The graph is searched in regions of bounded size. Up to one region's worth of vectors, a query can
+reach all of them; beyond that, it enters the regions around the centres nearest to it.
 
 Equal vectors are one node, so a large group of copies cannot cut itself off from the rest.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,16 +22,21 @@ from pyspark.sql import functions as F
 
 from tidyspark.llm.storage import stored
 
-#: Neighbours kept for each node, and how many of them (and of its reverse neighbours) a round follows.
+#: Neighbours kept for each node, how many of them (and of its reverse neighbours) meet in a round, and how many each takes along.
 DEGREE = 32
-FOLLOWED = 10
+MEETING = 10
+TAKEN = 8
 ROUNDS = 2
-#: Vectors known to all tasks. They give first neighbours and the points where queries enter.
+#: Vectors known to all tasks, around which the first neighbours are sought.
 PIVOTS = 4096
 HOMES = 8
 CELL = 512
-#: Seekers whose candidates are compared in one task step.
-BLOCK = 1024
+#: Nodes whose neighbours are merged in one task step.
+BLOCK = 4096
+#: Nodes of a region, regions that a query enters, and queries that walk a region together.
+REGION = 1 << 16
+VISITS = 8
+PARTY = 1024
 BEAM = 256
 STEP = 128
 
@@ -74,34 +82,46 @@ def _nearest_pivots(packed: Column, pivots: pd.DataFrame, count: int) -> Column:
     return nearest(packed)
 
 
-def _ranked(seekers: DataFrame, candidates: DataFrame, nodes: DataFrame, keep: int, itself: bool) -> DataFrame:
-    """The ``keep`` nearest ``candidates`` (``id``, ``found``: array) of each seeker, best first, as ``id``, ``near``.
+def _sparse_top(ids: np.ndarray, nodes: np.ndarray, scores: np.ndarray, keep: int) -> pd.DataFrame:
+    """The best ``keep`` distinct nodes of each id, best first."""
+    order = np.lexsort((-scores, nodes, ids))
+    ids, nodes, scores = ids[order], nodes[order], scores[order]
+    fresh = np.append(True, (ids[1:] != ids[:-1]) | (nodes[1:] != nodes[:-1]))
+    ids, nodes, scores = ids[fresh], nodes[fresh], scores[fresh]
+    order = np.lexsort((nodes, -scores, ids))
+    ids, nodes, scores = ids[order], nodes[order], scores[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    ends = np.minimum(np.append(starts[1:], len(ids)), starts + keep)
+    return pd.DataFrame({"id": ids[starts], "near": [nodes[a:b] for a, b in zip(starts, ends)], "scores": [scores[a:b] for a, b in zip(starts, ends)]})
+
+
+LISTS = "id long, near array<long>, scores array<float>"
+
+
+def _merged(lists: DataFrame, n_nodes: int) -> DataFrame:
+    """One list of the nearest ``DEGREE`` neighbours for each id, from several."""
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        sizes = part["near"].map(len).to_numpy()
+        return _sparse_top(np.repeat(part["id"].to_numpy(), sizes), np.concatenate(part["near"].to_list()), np.concatenate(part["scores"].to_list()), DEGREE)
+
+    blocks = F.pmod(F.xxhash64("id"), F.lit(n_nodes // BLOCK + 1))
+    return stored(lists.withColumn("block", blocks).groupBy("block").applyInPandas(merge, LISTS), "graph")
 
-    Seekers are compared in blocks, and each block gets every vector it needs once.
-    """
-    lists = candidates.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-    work = stored(seekers.join(lists, "id"), "candidates")
-    needed = work.select(F.col("block").alias("needed_by"), F.explode("found").alias("node")).distinct().join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("node_vector")), "node")
-
-    def rank(block: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        if block.empty or vectors.empty:
-            return pd.DataFrame({"id": [], "near": []})
-        vectors = vectors.sort_values("node")
-        names, matrix, near = vectors["node"].to_numpy(), _matrix(vectors["node_vector"]), []
-        for seeker, own, found in zip(block["id"], _matrix(block["vector"]), block["found"]):
-            found = found if itself else found[found != seeker]
-            scores = matrix[np.searchsorted(names, found)] @ own
-            if len(found) > keep:
-                best = np.argpartition(-scores, keep)[:keep]
-                found, scores = found[best], scores[best]
-            near.append(found[np.lexsort((found, -scores))])
-        return pd.DataFrame({"id": block["id"], "near": near})
-
-    return stored(work.groupBy("block").cogroup(needed.groupBy("needed_by")).applyInPandas(rank, "id long, near array<long>"), "neighbours")
-
-
-def _first_candidates(nodes: DataFrame, pivots: pd.DataFrame) -> DataFrame:
-    """For each node its nearest fellows in the cells around its nearest pivots, as ``id``, ``found``.
+
+def _fellows(names: np.ndarray, matrix: np.ndarray, take: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of the vectors its nearest others among them."""
+    if len(names) < 2:
+        return
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    take = min(take, len(names) - 1)
+    best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+    yield from zip(names, names[best], np.take_along_axis(scores, best, axis=1))
+
+
+def _surroundings(nodes: DataFrame, pivots: pd.DataFrame) -> DataFrame:
+    """First neighbours: the nearest fellows in the cells around a node's nearest pivots.
 
     A cell with far more than ``CELL`` nodes is dealt into parts at random, so that no task compares all of it.
     """
@@ -109,47 +129,86 @@ def _first_candidates(nodes: DataFrame, pivots: pd.DataFrame) -> DataFrame:
     parts = stored(homes.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts")), "cell-sizes")
     dealt = homes.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
-    def fellows(cell: pd.DataFrame) -> pd.DataFrame:
-        names, matrix = cell["id"].to_numpy(), _matrix(cell["vector"])
-        scores = matrix @ matrix.T
-        np.fill_diagonal(scores, -np.inf)
-        near = min(DEGREE, len(names))
-        return pd.DataFrame({"id": names, "found": list(names[np.argpartition(-scores, near - 1, axis=1)[:, :near]])})
+    def meet(cell: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_fellows(cell["id"].to_numpy(), _matrix(cell["vector"]), DEGREE), columns=["id", "near", "scores"])
 
-    return dealt.groupBy("cell", "part").applyInPandas(fellows, "id long, found array<long>")
+    return dealt.groupBy("cell", "part").applyInPandas(meet, LISTS)
 
 
-def _two_way(graph: DataFrame) -> DataFrame:
-    """``id`` and ``links``: the nearest neighbours of each node and some nodes that have it as a near neighbour."""
-    ahead = graph.select("id", F.posexplode(F.slice("near", 1, FOLLOWED)).alias("place", "other"))
+def _introductions(graph: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """Neighbours of neighbours: each node brings some of its neighbours and of those that name it together."""
+    ahead = graph.select("id", F.posexplode(F.slice("near", 1, MEETING)).alias("place", "other"))
     first = F.row_number().over(Window.partitionBy("other").orderBy("place", "id"))
-    back = ahead.withColumn("n", first).where(F.col("n") <= FOLLOWED).select(F.col("other").alias("id"), F.col("id").alias("other"))
-    return stored(ahead.select("id", "other").union(back).groupBy("id").agg(F.collect_set("other").alias("links")), "links")
+    back = ahead.withColumn("n", first).where(F.col("n") <= MEETING).select(F.col("other").alias("host"), F.col("id").alias("guest"))
+    guests = ahead.select(F.col("id").alias("host"), F.col("other").alias("guest")).union(back).distinct()
+    invited = guests.join(nodes.select(F.col("id").alias("guest"), "vector"), "guest")
+
+    def meet(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("host")
+        hosts, names, matrix = block["host"].to_numpy(), block["guest"].to_numpy(), _matrix(block["vector"])
+        bounds = [*np.flatnonzero(np.append(True, hosts[1:] != hosts[:-1])), len(hosts)]
+        return pd.DataFrame((row for a, b in zip(bounds, bounds[1:]) for row in _fellows(names[a:b], matrix[a:b], TAKEN)), columns=["id", "near", "scores"])
 
+    return invited.withColumn("block", F.pmod(F.xxhash64("host"), F.lit(n_nodes // BLOCK + 1))).groupBy("block").applyInPandas(meet, LISTS)
 
-def neighbour_graph(nodes: DataFrame, pivots: pd.DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``id`` and ``near``, its up to ``DEGREE`` nearest neighbours, for ``nodes`` (``id``, ``block``, ``vector``)."""
-    graph = _ranked(nodes, _first_candidates(nodes, pivots), nodes, DEGREE, False)
+
+def neighbour_graph(nodes: DataFrame, pivots: pd.DataFrame, n_nodes: int, rounds: int = ROUNDS) -> DataFrame:
+    """``id``, ``near`` and ``scores``: up to ``DEGREE`` near neighbours of each of the ``nodes`` (``id``, ``vector``)."""
+    graph = _merged(_surroundings(nodes, pivots), n_nodes)
     for _ in range(rounds):
-        links = _two_way(graph)
-        further = links.select("id", F.explode("links").alias("other")).join(links.select(F.col("id").alias("other"), F.col("links").alias("found")), "other")
-        graph = _ranked(nodes, further.select("id", "found").union(graph.select("id", "near")), nodes, DEGREE, False)
+        graph = _merged(_introductions(graph, nodes, n_nodes).union(graph), n_nodes)
     return graph
 
 
-def _walk(seekers: DataFrame, graph: DataFrame, nodes: DataFrame, pivots: pd.DataFrame) -> DataFrame:
-    """Greedy search for all ``seekers`` at once: ``id`` and ``near``, the nodes of the final beam."""
-    edges = graph.select(F.col("id").alias("node"), F.col("near").alias("found"))
-    ahead = F.slice(F.array_except("near", "seen"), 1, STEP)
-    state = seekers.select("id", _nearest_pivots(F.col("vector"), pivots, STEP).alias("near"), F.array().cast("array<long>").alias("seen"))
-    state, finished = stored(state.withColumn("ahead", ahead), "beam"), []
-    while state.head(1):
-        reached = state.select("id", F.explode("ahead").alias("node")).join(edges, "node").select("id", "found")
-        near = _ranked(seekers, reached.union(state.select("id", "near")), nodes, BEAM, True)
-        after = stored(near.join(state.select("id", F.concat("seen", "ahead").alias("seen")), "id").withColumn("ahead", ahead), "beam")
-        finished.append(after.where(F.size("ahead") == 0).select("id", "near"))
-        state = after.where(F.size("ahead") > 0)
-    return reduce(DataFrame.union, finished, seekers.select("id", F.array().cast("array<long>").alias("near")).limit(0))
+def walk(query: np.ndarray, matrix: np.ndarray, links: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy search from the best of ``entries``: row numbers and scores of the final beam, best first.
+
+    ``links`` has the neighbours' row numbers of each row of ``matrix``, or -1.
+    """
+    scores = matrix[entries] @ query
+    best = np.argsort(-scores, kind="stable")[:STEP]
+    beam, scores = entries[best], scores[best]
+    seen, done = np.zeros(len(matrix) + 1, bool), np.zeros(len(matrix), bool)
+    seen[beam] = seen[-1] = True
+    while len(ahead := beam[~done[beam]][:STEP]):
+        done[ahead] = True
+        reached = links[ahead].ravel()
+        reached = np.unique(reached[~seen[reached]])
+        seen[reached] = True
+        beam, scores = np.append(beam, reached), np.append(scores, matrix[reached] @ query)
+        best = np.argsort(-scores, kind="stable")[:BEAM]
+        beam, scores = beam[best], scores[best]
+    return beam, scores
+
+
+def _search(seekers: DataFrame, graph: DataFrame, nodes: DataFrame, centres: pd.DataFrame, keep: int) -> DataFrame:
+    """``query_id`` and ``node``: the best ``keep`` nodes that each seeker finds in each region it enters."""
+    homes = nodes.join(graph.select("id", "near"), "id", "left").withColumn("centre", _nearest_pivots(F.col("vector"), centres, 1)[0])
+    homes = stored(homes, "regions")
+    parts = stored(homes.groupBy("centre").agg(F.ceil(F.count("*") / (2 * REGION)).alias("parts")), "region-sizes")
+    visits = stored(seekers.select("id", "vector", F.explode(_nearest_pivots(F.col("vector"), centres, VISITS)).alias("centre")), "visits")
+    parties = stored(visits.groupBy("centre").agg(F.ceil(F.count("*") / PARTY).alias("parties")), "visitors")
+    plan = stored(parts.join(parties, "centre"), "search-plan")
+    each = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+    regions = homes.join(plan, "centre").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn("party", each("parties"))
+    walkers = visits.join(plan, "centre").withColumn("party", F.pmod(F.xxhash64("id"), F.col("parties"))).withColumn("part", each("parts"))
+
+    def search(party: pd.DataFrame, region: pd.DataFrame) -> pd.DataFrame:
+        if party.empty or region.empty:
+            return pd.DataFrame({"query_id": [], "node": []})
+        region = region.sort_values("id")
+        names, matrix = region["id"].to_numpy(), _matrix(region["vector"])
+        links = np.full((len(names), DEGREE), -1)
+        for row, near in enumerate(region["near"]):
+            if near is not None:
+                at = np.minimum(np.searchsorted(names, near), len(names) - 1)
+                links[row, : len(near)] = np.where(names[at] == near, at, -1)
+        entries = np.unique(np.linspace(0, len(names) - 1, 8 * STEP).astype(int))
+        found = [names[walk(query, matrix, links, entries)[0][:keep]] for query in _matrix(party["vector"])]
+        return pd.DataFrame({"query_id": np.repeat(party["id"].to_numpy(), [len(f) for f in found]), "node": np.concatenate(found)})
+
+    keys = ["centre", "part", "party"]
+    return walkers.select(*keys, "id", "vector").groupBy(*keys).cogroup(regions.select(*[F.col(k).alias(f"region_{k}") for k in keys], F.col("id").alias("id"), "vector", "near").groupBy(*[f"region_{k}" for k in keys])).applyInPandas(search, "query_id long, node long")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -168,12 +227,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     size = members.agg(F.count("*").alias("n"), F.max(squares).alias("longest")).first()
     if not size["n"]:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
-    in_blocks = lambda n: F.pmod(F.xxhash64("id"), F.lit(n // BLOCK + 1)).alias("block")
-    nodes = stored(members.select(F.col("node").alias("id"), "vector").select("id", in_blocks(size["n"]), _packed(F.col("vector"), size["longest"] ** 0.5).alias("vector")), "nodes")
-    seekers = stored(queries.select("id", in_blocks(queries.count()), _packed(F.col("vector")).alias("vector")), "queries")
-    pivots = nodes.orderBy(F.xxhash64("id", F.lit(1))).select("id", "vector").limit(min(PIVOTS, size["n"] * HOMES // CELL + HOMES)).toPandas()
-    beams = _walk(seekers, neighbour_graph(nodes, pivots), nodes, pivots)
-    found = beams.select(F.col("id").alias("query_id"), F.explode(F.slice("near", 1, 2 * count + 1)).alias("node")).join(members, "node")
+    nodes = stored(members.select(F.col("node").alias("id"), _packed(F.col("vector"), size["longest"] ** 0.5).alias("vector")), "nodes")
+    seekers = queries.select("id", _packed(F.col("vector")).alias("vector"))
+    pivots = nodes.orderBy(F.xxhash64("id", F.lit(1))).limit(min(PIVOTS, size["n"] * HOMES // CELL + HOMES)).toPandas()
+    graph = neighbour_graph(nodes, pivots, size["n"])
+    found = stored(_search(seekers, graph, nodes, pivots.head(size["n"] // REGION + 1), 2 * count + 1), "found").join(members, "node")
     product = F.aggregate(F.zip_with("vector", "query", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
     scored = found.join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id").select("query_id", product.alias("score"), F.explode("ids").alias("id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
