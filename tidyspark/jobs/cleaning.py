@@ -49,11 +49,12 @@ def drop_roster_overflow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def employee_number_bigint(spark: SparkSession, base: str) -> DataFrame:
-    """The employee number as bigint; an empty result when any value cannot convert."""
+    """The employee number as bigint; if any value cannot convert, their count is logged and no rows return."""
     df = _staff(spark, base).select("row_id", "id")
     try:
         return steps.cast_strict(df, "id", "bigint")
-    except steps.StepFailed:
+    except steps.StepFailed as failure:
+        log.warning("%s", failure)
         return df.select("row_id", F.col("id").cast("bigint")).limit(0)
 
 

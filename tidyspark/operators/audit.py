@@ -115,9 +115,15 @@ def outlier_counts(spark: SparkSession, tables: dict[str, DataFrame], id_column:
     counted = values.join(F.broadcast(fences), longform.KEY).groupBy(*longform.KEY).agg(
         outside.alias("outliers"),
         F.first("lower_fence").alias("lower_fence"), F.first("upper_fence").alias("upper_fence"))
-    return counted.filter(F.col("outliers") > 0).select(
+    result = counted.filter(F.col("outliers") > 0).select(
         *longform.KEY, text.round_half_up_2(F.col("lower_fence")).alias("lower_fence"),
         text.round_half_up_2(F.col("upper_fence")).alias("upper_fence"), "outliers")
+    if not exact:
+        return result
+    # computed now, so that no cached values outlive the call and answer for changed tables later
+    rows = result.collect()
+    values.unpersist()
+    return spark.createDataFrame(rows, result.schema)
 
 
 def outlier_rows(spark: SparkSession, df: DataFrame, column: str, id_column: str = "row_id",

@@ -167,9 +167,18 @@ def replace_text(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
     return replace_column(df, column, F.replace(col_of(column), F.lit(old), F.lit(new)))
 
 
+def check_pattern(df: DataFrame, pattern: str, group: int = 0) -> None:
+    """Refuse a pattern that Spark cannot compile, or a group it lacks, before any data is read."""
+    try:
+        df.sparkSession.range(1).select(F.regexp_extract(F.lit("x"), pattern + "|", group)).collect()
+    except Exception as e:
+        raise StepError(f"invalid pattern {pattern!r} or group {group}") from e
+
+
 def regex_replace(df: DataFrame, column: str, pattern: str, replacement: str = "", every: bool = True) -> DataFrame:
     """Replace every match (or only the first, with ``every=False``, using literal replacement text)."""
     require(df, column)
+    check_pattern(df, pattern)
     c = col_of(column)
     if every:
         return replace_column(df, column, F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
@@ -182,6 +191,7 @@ def regex_replace(df: DataFrame, column: str, pattern: str, replacement: str = "
 def regex_extract(df: DataFrame, column: str, pattern: str, group: int = 1) -> DataFrame:
     """The capture group of the first match; '' when nothing matches."""
     require(df, column)
+    check_pattern(df, pattern, group)
     return replace_column(df, column, F.regexp_extract(col_of(column), pattern, group))
 
 

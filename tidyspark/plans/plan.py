@@ -39,9 +39,9 @@ def _num_arg(value: str | None, default: float | None = None) -> float | None:
 
 
 def _update_where(df: DataFrame, s: Step) -> DataFrame:
-    # value arg1 where the stripped, lower-cased target equals arg2 lower-cased
-    cond = F.lower(text.strip(s.target)) == F.lit((s.arg2 or "").lower())
-    return steps.update_where(df, s.target, s.arg1, cond)
+    # old value, new value: the old one is met whatever its case and outer spaces
+    cond = F.lower(text.strip(s.target)) == F.lit((s.arg1 or "").lower())
+    return steps.update_where(df, s.target, s.arg2, cond)
 
 
 def _bucket(df: DataFrame, s: Step) -> DataFrame:

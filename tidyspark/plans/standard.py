@@ -120,9 +120,14 @@ def auto_plan(name: str, df: DataFrame, id_column: str = "row_id", share: float
     counts = longform.value_counts(tables, id_column)
     holders = {r["column_name"] for r in patterns.placeholder_counts(counts).select("column_name").distinct().collect()}
     casing = {r["column_name"] for r in patterns.casing_groups(counts).select("column_name").distinct().collect()}
-    polluted = audit.type_pollution_all(tables, id_column, top=3, recoverable_top=5).collect()
-    words = {r["column_name"] for r in polluted if r["recoverable"] and text_is_word(r["value"])}
-    symbols = {r["column_name"] for r in polluted if r["recoverable"] and not text_is_word(r["value"])}
+    polluted = {r["column_name"] for r in audit.type_pollution_all(tables, id_column, top=1, recoverable_top=1).collect()}
+    is_word = text.number_word_value(F.col("value")).isNotNull()
+    has_symbols = text.num(F.col("value")).isNull() & text.num(text.without_number_symbols(F.col("value"))).isNotNull()
+    found = counts.filter(F.col("column_name").isin(list(polluted))).groupBy("column_name").agg(
+        F.coalesce(F.bool_or(is_word), F.lit(False)).alias("words"),
+        F.coalesce(F.bool_or(has_symbols), F.lit(False)).alias("symbols")).collect()
+    words = {r["column_name"] for r in found if r["words"]}
+    symbols = {r["column_name"] for r in found if r["symbols"]}
     mixed = {r["column_name"] for r in audit.mixed_dates_all(tables, id_column).collect()}
     plan: list[Step] = []
     reasons: list[str] = []
@@ -162,7 +167,3 @@ def auto_plan(name: str, df: DataFrame, id_column: str = "row_id", share: float
         if dup["n"] and dup["d"] < dup["n"] and dup["d"] > share * dup["n"]:
             add("flag_duplicates", first, None, None, "repeated identifiers")
     return AutoPlan(plan, reasons)
-
-
-def text_is_word(value: str | None) -> bool:
-    return value is not None and value.strip().lower() in text.NUMBER_WORDS

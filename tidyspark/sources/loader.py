@@ -128,22 +128,24 @@ STAFF_ALIASES = {
 def staff_layout(headers: DataFrame, min_matches: int = 5) -> DataFrame:
     """(file_id, position, field) for files whose header names at least ``min_matches`` employee fields.
 
-    A name maps to the field it stands for; a repeated or unknown name takes the
-    field of its position in the usual export order.
+    A name maps to the field it stands for. An empty or repeated header takes the field
+    of its position in the usual export order, unless another header names that field;
+    other unknown columns map to nothing.
     """
     alias = {a: f for f, names in STAFF_ALIASES.items() for a in names}
     lookup = F.create_map(*[x for a, f in alias.items() for x in (F.lit(a), F.lit(f))])
     base = F.regexp_replace(F.col("name"), "_[0-9]+\\z", "")
     named = headers.withColumn("by_name", F.when(F.col("name") == base, F.try_element_at(lookup, F.col("name"))))
     order = F.array(*[F.lit(f) for f in STAFF_FIELDS])
-    named = named.withColumn("by_position", F.try_element_at(order, F.col("position")))
+    # empty and repeated headers carry a number
+    named = named.withColumn("by_position", F.when(F.col("name") != base, F.try_element_at(order, F.col("position"))))
     per_file = named.groupBy("file_id").agg(
-        F.count_distinct("by_name").alias("matches"),
+        F.count_distinct("by_name").alias("matches"), F.collect_set("by_name").alias("taken"),
         F.sort_array(F.collect_list(F.struct("position", "by_name", "by_position"))).alias("h"))
     staff = per_file.filter(F.col("matches") >= min_matches)
-    out = staff.select("file_id", F.explode("h").alias("x")).select(
-        "file_id", F.col("x.position").alias("position"),
-        F.coalesce(F.col("x.by_name"), F.col("x.by_position")).alias("field"))
+    free = F.when(~F.array_contains("taken", F.col("x.by_position")), F.col("x.by_position"))
+    out = staff.select("file_id", "taken", F.explode("h").alias("x")).select(
+        "file_id", F.col("x.position").alias("position"), F.coalesce(F.col("x.by_name"), free).alias("field"))
     return out.filter(F.col("field").isNotNull())
 
 

@@ -60,7 +60,7 @@ def _sep_re(sep: str) -> str:
 def _content_re(d: Dialect) -> str:
     q = d.quote
     if d.backslash:
-        return f"(?:[^{q}\\\\]|\\\\.|\\\\\\z)*+"
+        return f"(?:[^{q}\\\\]|\\\\(?s:.)|\\\\\\z)*+"
     return f"(?:[^{q}]|{q}{q})*+"
 
 
