@@ -212,7 +212,7 @@ _CONVERTS = f"""CASE t.target_type
     WHEN 'double' THEN {_S.num('c.value')} IS NOT NULL
     WHEN 'bigint' THEN {_S.whole_bigint('c.value')} IS NOT NULL
     WHEN 'int' THEN {_S.whole_int('c.value')} IS NOT NULL
-    WHEN 'date' THEN {_S.day('c.value', allow_time=False)} IS NOT NULL
+    WHEN 'date' THEN {_S.day('c.value')} IS NOT NULL
     WHEN 'boolean' THEN lower({_S.strip('c.value')}) IN {_S.in_list(audit.BOOLEAN_WORDS)}
     ELSE true END"""
 _NUMBER = f"""CASE t.target_type WHEN 'double' THEN {_S.num('c.value')}

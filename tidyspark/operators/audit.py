@@ -245,7 +245,7 @@ def validation_value(column: str, target_type: str) -> tuple[Column, Column]:
         n = text.whole_int(c)
         return n.isNotNull(), n.cast("double")
     if t == "date":
-        return dates.day(c, allow_time=False).isNotNull(), F.lit(None).cast("double")
+        return dates.day(c).isNotNull(), F.lit(None).cast("double")
     if t == "boolean":
         return F.lower(text.strip(c)).isin(BOOLEAN_WORDS), F.lit(None).cast("double")
     return F.lit(True), F.lit(None).cast("double")

@@ -52,7 +52,7 @@ def _boolean(c: Column) -> Column:
 
 
 def staff_clean(df: DataFrame) -> DataFrame:
-    """The roster with trimmed names, canonical departments, ISO join dates, whole-number
+    """The roster with trimmed names, canonical departments, ISO join dates, numeric
     salaries, boolean activity and duplicate-id flags; every row kept."""
     steps.require(df, "row_id", "id", "full_name", "department", "join_date", "salary", "active")
     typed = df.select(
@@ -60,7 +60,7 @@ def staff_clean(df: DataFrame) -> DataFrame:
         _trim_collapse(F.col("full_name")).alias("full_name"),
         _title(_placeholders_to_null(F.col("department"))).alias("department"),
         iso_date(dates.standardize_text("join_date")).alias("join_date"),
-        text.whole_bigint(_number_text(F.col("salary"))).alias("salary"),
+        text.num(_number_text(F.col("salary"))).alias("salary"),
         _boolean(F.col("active")).alias("active"),
     )
     flagged = steps.flag_duplicates(typed, ["id"])
