@@ -70,12 +70,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("line_no", "line")))), lambda x: x["line"]), "\n")
     words = lines.groupBy("message_id").agg(F.regexp_replace(own, r"^\s+|\s+$", "").alias("text"))
     replies = stored(words.select("message_id").join(parents, "message_id", "left"), "replies")
-    ancestors = stored(replies.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.col("reply_to").isNotNull().cast("int").alias("turn")), "ancestors")
-    while True:
-        # Each pass doubles the distance that a message sees upwards.
+    is_reply = F.col("reply_to").isNotNull()
+    ancestors = stored(replies.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), is_reply.cast("int").alias("turn"), (~is_reply).alias("arrived")), "ancestors")
+    while ancestors.where("not arrived").head(1):
+        # Each pass doubles the distance that a message sees upwards; those that see the first message rest.
         above = ancestors.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"))
-        further = stored(ancestors.join(above, "top").select("message_id", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), (F.col("more") > 0).alias("moved")), "ancestors")
-        ancestors = further.drop("moved")
-        if not further.where("moved").head(1):
-            break
+        climbing = ancestors.where("not arrived").join(above, "top").select("message_id", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), (F.col("more") == 0).alias("arrived"))
+        ancestors = stored(ancestors.where("arrived").union(climbing), "ancestors")
     return ancestors.join(replies, "message_id").join(words, "message_id").select(F.col("top").alias("conversation_id"), "turn", "message_id", "reply_to", "text")
