@@ -15,8 +15,10 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -29,7 +31,7 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 40
 CHUNK_CHARS = 2_000_000
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 KEPT_PAIRS = 1_000_000
 
 
@@ -77,8 +79,10 @@ class ByteBpe:
                 self.tokens_in.add_word(self.bytes_of[i].decode("latin-1"), i)
         self.tokens_in.make_automaton()
         self.pre_tokenizer = Tokenizer.from_str(description).pre_tokenizer
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.split = common_split_pattern().findall
+        self.split_any = regex.compile(SPLIT_PATTERN).findall
+        #: The tokens of known words, each as the bytes of 32-bit numbers.
+        self.words: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Pieces that lie at one end of a token while it is put together, each with the rank at which it is merged away."""
@@ -143,9 +147,11 @@ class ByteBpe:
 
     def _pieces(self, text: str) -> list[str]:
         """Words of a text that holds no added token."""
-        if _beyond_common_scripts(text) and newly_assigned().search(text):  # the library's tables do not know these letters
+        if not _beyond_common_scripts(text):
+            return self.split(text)
+        if newly_assigned().search(text):  # the library's tables do not know these letters
             return [text[a:b] for _, (a, b) in self.pre_tokenizer.pre_tokenize_str(text)]
-        return self.split(text)
+        return self.split_any(text)
 
     def _words(self, text: str) -> list[str]:
         if self.added_pattern is None or not any(content in text for content in self.added):
@@ -161,23 +167,29 @@ class ByteBpe:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         if not self.words:
-            self.words = {content: (i,) for content, i in self.added.items()}
+            self.words = {content: array("i", [i]).tobytes() for content, i in self.added.items()}
         fresh = {word.encode().decode("latin-1"): word for word in set().union(*texts) - self.words.keys()}
-        self.words.update((fresh[word], tokens) for word, tokens in self.encode_words(fresh))
-        words, found = self.words, []
-        for text in texts:
-            ids: list[int] = []
-            for word in text:
-                ids += words[word]
-            found.append(np.array(ids, np.int32))
-        return found
+        self.words.update((fresh[word], array("i", tokens).tobytes()) for word, tokens in self.encode_words(fresh))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, text)), np.int32) for text in texts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD, ids outside the vocabulary nothing."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.get, ids, repeat(b""))).decode("utf-8", "replace")
+
+
+COMMON_SCRIPTS_END = 0x530
+_beyond_common_scripts = re.compile(f"[{chr(COMMON_SCRIPTS_END)}-\U0010ffff]").search
 
 
-_beyond_common_scripts = re.compile("[԰-\U0010ffff]").search
+@lru_cache(maxsize=1)
+def common_split_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN`` for texts in Latin, Greek and Cyrillic script, with its classes written out.
+
+    Python's own engine has no such classes but is twice as fast.
+    """
+    members = lambda kind: "".join(re.escape(c) for c in map(chr, range(COMMON_SCRIPTS_END)) if regex.match(kind, c))
+    letters, digits, spaces = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
 
 
 @lru_cache(maxsize=1)
