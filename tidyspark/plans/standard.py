@@ -51,39 +51,41 @@ def _boolean(c: Column) -> Column:
     return text.boolean_text(c).cast("boolean")
 
 
+STAFF_COLUMNS = ["row_id", "full_name", "department", "join_date", "salary", "active", "is_duplicate"]
+ORDER_COLUMNS = ["row_id", "priority", "amount", "order_date", "ship_date", "is_open", "is_duplicate", "founded", "era"]
+
+
 def staff_clean(df: DataFrame) -> DataFrame:
     """The roster with trimmed names, canonical departments, ISO join dates, numeric
-    salaries, boolean activity and duplicate-id flags; every row kept."""
+    salaries, boolean activity and duplicate-id flags; every row and every other column kept.
+
+    ``STAFF_COLUMNS`` are the ones that it cleans or adds."""
     steps.require(df, "row_id", "id", "full_name", "department", "join_date", "salary", "active")
-    typed = df.select(
-        "row_id", "id",
-        _trim_collapse(F.col("full_name")).alias("full_name"),
-        _title(_placeholders_to_null(F.col("department"))).alias("department"),
-        iso_date(dates.standardize_text("join_date")).alias("join_date"),
-        text.num(_number_text(F.col("salary"))).alias("salary"),
-        _boolean(F.col("active")).alias("active"),
-    )
-    flagged = steps.flag_duplicates(typed, ["id"])
-    return flagged.select("row_id", "full_name", "department", "join_date", "salary", "active", "is_duplicate")
+    typed = df.withColumns({
+        "full_name": _trim_collapse(F.col("full_name")),
+        "department": _title(_placeholders_to_null(F.col("department"))),
+        "join_date": iso_date(dates.standardize_text("join_date")),
+        "salary": text.num(_number_text(F.col("salary"))),
+        "active": _boolean(F.col("active")),
+    })
+    return steps.flag_duplicates(typed, ["id"])
 
 
 def order_clean(df: DataFrame) -> DataFrame:
     """The orders with canonical priorities, numeric amounts, ISO dates, boolean open flags,
-    duplicate-reference flags and eras split from founding years; every row kept."""
+    duplicate-reference flags and eras split from founding years; every row and every other
+    column kept. ``ORDER_COLUMNS`` are the ones that it cleans or adds."""
     steps.require(df, "row_id", "order_ref", "priority", "amount", "order_date", "ship_date", "is_open", "founded")
     digits, marker = structure.era_parts("founded")
-    typed = df.select(
-        "row_id", "order_ref",
-        _placeholders_to_null(F.upper(_trim_collapse(F.col("priority")))).alias("priority"),
-        text.num(_number_text(F.col("amount"))).alias("amount"),
-        iso_date(dates.standardize_text("order_date")).alias("order_date"),
-        iso_date(dates.standardize_text("ship_date")).alias("ship_date"),
-        _boolean(F.col("is_open")).alias("is_open"),
-        F.coalesce(digits, F.col("founded")).alias("founded"), marker.alias("era"),
-    )
-    flagged = steps.flag_duplicates(typed, ["order_ref"])
-    return flagged.select("row_id", "priority", "amount", "order_date", "ship_date", "is_open", "is_duplicate",
-                          "founded", "era")
+    typed = df.withColumns({
+        "priority": _placeholders_to_null(F.upper(_trim_collapse(F.col("priority")))),
+        "amount": text.num(_number_text(F.col("amount"))),
+        "order_date": iso_date(dates.standardize_text("order_date")),
+        "ship_date": iso_date(dates.standardize_text("ship_date")),
+        "is_open": _boolean(F.col("is_open")),
+        "founded": F.coalesce(digits, F.col("founded")), "era": marker,
+    })
+    return steps.flag_duplicates(typed, ["order_ref"])
 
 
 @dataclass
