@@ -48,3 +48,15 @@ def test_load_report_describes_each_upload(spark):
     assert (rep.rows_loaded, rep.empty_rows_removed, rep.source_lines, rep.extra_lines, rep.warn) == (2, 1, 5, 1, True)
     values = sorted(tuple(r["values"]) for r in loaded.records.collect())
     assert values == [("1", "two\nlines", "3"), ("4", "5", "6")]
+
+
+def test_staff_recognition_names_what_is_left_out(spark):
+    rows = [(1, i, n) for i, n in enumerate(["id", "name", "email", "phone", "dept", "shoe_size"], 1)]
+    rows += [(2, i, n) for i, n in enumerate(["emp_id", "id_2", "salary", "grade"], 1)]
+    headers = spark.createDataFrame(rows, "file_id long, position int, name string")
+    found = [tuple(r) for r in loader.staff_recognition(headers).orderBy("file_id").collect()]
+    assert found == [
+        (1, ["department", "email_address", "full_name", "id", "phone"], ["shoe_size"], True),
+        (2, ["id", "salary"], ["grade", "id_2"], False),
+    ]
+    assert {r.file_id for r in loader.staff_layout(headers).collect()} == {1}

@@ -84,6 +84,11 @@ def staff_folder(spark: SparkSession, base: str) -> DataFrame:
     return loader.folder_load_staff(_lines(spark, base), read_table(spark, base, "upload_files"))
 
 
+def staff_recognition(spark: SparkSession, base: str) -> DataFrame:
+    """Which uploads the staff load takes in, with the header names that decided it."""
+    return loader.staff_recognition(loader.load_uploads(_lines(spark, base)).headers)
+
+
 def upload_findings(spark: SparkSession, base: str) -> DataFrame:
     return report.upload_quality_report(_lines(spark, base), read_table(spark, base, "upload_files"))
 

@@ -125,20 +125,41 @@ STAFF_ALIASES = {
 }
 
 
-def staff_layout(headers: DataFrame, min_matches: int = 5) -> DataFrame:
+#: A file whose header names this many employee fields is a staff export.
+STAFF_MATCHES = 5
+
+
+def _fields_by_name(headers: DataFrame) -> DataFrame:
+    """``headers`` with ``base``, the name without a repeat number, and ``by_name``, the employee field it stands for."""
+    lookup = F.create_map(*[F.lit(x) for f, names in STAFF_ALIASES.items() for a in names for x in (a, f)])
+    named = headers.withColumn("base", F.regexp_replace(F.col("name"), "_[0-9]+\\z", ""))
+    return named.withColumn("by_name", F.when(F.col("name") == F.col("base"), F.try_element_at(lookup, F.col("name"))))
+
+
+def staff_recognition(headers: DataFrame, min_matches: int = STAFF_MATCHES) -> DataFrame:
+    """Whether each upload counts as a staff export, and why.
+
+    Columns: file_id, fields_named (employee fields in its header, sorted), unknown_columns
+    (the other header names, sorted) and is_staff_export. A folder load leaves out the files for
+    which this is false, so a staff export with unusual headers shows up here.
+    """
+    return _fields_by_name(headers).groupBy("file_id").agg(
+        F.sort_array(F.collect_set("by_name")).alias("fields_named"),
+        F.sort_array(F.collect_list(F.when(F.col("by_name").isNull(), F.col("name")))).alias("unknown_columns"),
+    ).withColumn("is_staff_export", F.size("fields_named") >= min_matches)
+
+
+def staff_layout(headers: DataFrame, min_matches: int = STAFF_MATCHES) -> DataFrame:
     """(file_id, position, field) for files whose header names at least ``min_matches`` employee fields.
 
     A name maps to the field it stands for. An empty or repeated header takes the field
     of its position in the usual export order, unless another header names that field;
     other unknown columns map to nothing.
     """
-    alias = {a: f for f, names in STAFF_ALIASES.items() for a in names}
-    lookup = F.create_map(*[x for a, f in alias.items() for x in (F.lit(a), F.lit(f))])
-    base = F.regexp_replace(F.col("name"), "_[0-9]+\\z", "")
-    named = headers.withColumn("by_name", F.when(F.col("name") == base, F.try_element_at(lookup, F.col("name"))))
+    named = _fields_by_name(headers)
     order = F.array(*[F.lit(f) for f in STAFF_FIELDS])
     # empty and repeated headers carry a number
-    named = named.withColumn("by_position", F.when(F.col("name") != base, F.try_element_at(order, F.col("position"))))
+    named = named.withColumn("by_position", F.when(F.col("name") != F.col("base"), F.try_element_at(order, F.col("position"))))
     per_file = named.groupBy("file_id").agg(
         F.count_distinct("by_name").alias("matches"), F.collect_set("by_name").alias("taken"),
         F.sort_array(F.collect_list(F.struct("position", "by_name", "by_position"))).alias("h"))
