@@ -49,6 +49,14 @@ def test_equals_a_search_at_every_word(spark, with_one_word_item):
     assert rows == {i: plain_overlap(t, items) for i, t in enumerate(texts)}
 
 
+def test_repeated_and_missing_ids(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, "x " + passage), (1, "x " + passage), (2, passage), (2, "clean"), (None, passage), (None, "clean too")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = d.contamination(documents, spark.createDataFrame([(5, passage)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 2, 0), (0, 11, 11), (1, 12, 11), (1, 12, 11), (2, 1, 0), (2, 11, 11)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     passages = spark.createDataFrame([(1, "some words")], "item_id long, text string")

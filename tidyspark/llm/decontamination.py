@@ -47,17 +47,20 @@ def _small(df: DataFrame, bytes_a_row: int) -> DataFrame:
     return F.broadcast(df) if df.count() * bytes_a_row <= BROADCAST_BYTES else df
 
 
-def positional_index(documents: DataFrame, doc_id: str, text: str, terms: DataFrame) -> DataFrame:
-    """Postings ``doc_id``, ``position``, ``term_id`` of the stored ``terms`` in whole documents."""
+def positional_index(documents: DataFrame, doc_id: str, text: str, terms: DataFrame, *others: str) -> DataFrame:
+    """Postings ``doc_id``, ``position``, ``term_id`` of the stored ``terms`` in whole documents, with ``others`` of their columns.
+
+    ``doc_id`` must be unique and not NULL for matches to be found.
+    """
     longest = terms.agg(F.max(F.octet_length("term"))).first()[0] or 0
-    tokens = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(terms_of(F.col(text))).alias("position", "term"))
-    return tokens.join(_small(terms, 40 + longest), "term").select("doc_id", "position", "term_id")
+    tokens = documents.select(F.col(doc_id).alias("doc_id"), *others, F.posexplode(terms_of(F.col(text))).alias("position", "term"))
+    return tokens.join(_small(terms, 40 + longest), "term").select("doc_id", "position", "term_id", *others)
 
 
-def document_lengths(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_words`` of every document, read off the postings of EDGE."""
+def document_lengths(index: DataFrame, terms: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``others`` of every document, read off the postings of EDGE."""
     edge = terms.where(F.col("term") == EDGE).first()["term_id"]
-    return index.where((F.col("term_id") == edge) & (F.col("position") > 0)).select("doc_id", (F.col("position") - 1).cast("long").alias("n_words"))
+    return index.where((F.col("term_id") == edge) & (F.col("position") > 0)).select("doc_id", (F.col("position") - 1).cast("long").alias("n_words"), *others)
 
 
 def _starting_points(index: DataFrame, words: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
@@ -112,24 +115,26 @@ def near_matches(index: DataFrame, words: DataFrame, frequencies: DataFrame, spa
 
 
 def contamination(documents: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """For every document, how much of it repeats test passages.
+    """For every row of ``documents``, how much of it repeats test passages.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A document
     word is hit if it lies in an occurrence of ``window`` consecutive words of a passage, or of a
     whole shorter passage. Returns ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the sorted ids
     (as strings) of the passages that occur. NULL and empty texts have no words and no hits; a
-    passage with a NULL id still hits words but is not listed. ``doc_id`` must be unique.
+    passage with a NULL id still hits words but is not listed. Rows are searched one by one, so
+    ``doc_id`` may repeat or be NULL.
     """
     words = stored(passage_terms(passages, item_id, item_text), "passages")
     terms = stored(numbered_terms(words), "terms")
     words = stored(words.join(terms, "term").drop("term"), "passage-terms")
-    index = stored(positional_index(documents, doc_id, text, terms), "postings")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("given_id"), F.col(text).alias("text"))
+    index = stored(positional_index(rows, "row", "text", terms, "given_id"), "postings")
     frequencies = stored(index.groupBy("term_id").count(), "frequencies")
     matches = stored(phrase_matches(index, words, frequencies, window), "phrases")
     hits = matches.select("doc_id", F.explode(F.sequence("first", "last")).alias("position")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     ids = words.select("passage", F.col("item_id").cast("string").alias("item_id")).distinct()
     items = matches.select("doc_id", "passage").distinct().join(ids, "passage").groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     return (
-        document_lengths(index, terms).join(hits, "doc_id", "left").join(items, "doc_id", "left")
-        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        document_lengths(index, terms, "given_id").join(hits, "doc_id", "left").join(items, "doc_id", "left")
+        .select(F.col("given_id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
