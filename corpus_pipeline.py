@@ -13,22 +13,34 @@ from tidyspark.llm import decontamination, jobs, language_id, simhash
 from tidyspark.llm.storage import stored
 from tidyspark.tables import read_table
 
+ROW_KEY = "row_key"
+
 
 def with_known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be determined: NULL texts and texts without a letter."""
     return jobs.with_language(documents).where(F.col("found.language") != language_id.UNDETERMINED).drop("found")
 
 
+def with_row_key(documents: DataFrame) -> DataFrame:
+    """``documents`` with a number for each row, as ids may repeat or be NULL; stored, so that all readers see the same numbers."""
+    return stored(documents.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(documents)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(documents.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id; NULL comes last."""
+    rows = with_row_key(documents)
+    groups = simhash.near_duplicate_groups(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order)[ROW_KEY].alias(ROW_KEY))
+    return rows.join(stored(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").select(documents.columns)
 
 
 def without_benchmark_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = decontamination.contamination(documents, read_table(spark, folder, "benchmark"))
-    return documents.join(stored(found.where("n_hit > 0").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(documents.columns)
+    rows = with_row_key(documents)
+    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), doc_id=ROW_KEY)
+    contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY)), "contaminated")
+    return rows.join(contaminated, ROW_KEY, "left_anti").select(documents.columns)
 
 
 def as_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
