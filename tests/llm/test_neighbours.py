@@ -35,3 +35,16 @@ def test_few_vectors(spark):
     rows = [tuple(r) for r in neighbours.nearest_neighbours(df, df, 5).orderBy("query_id", "rank").collect()]
     assert rows == [(1, 1, 2, 1.0), (1, 2, 3, 0.5), (2, 1, 1, 1.0), (2, 2, 3, 0.5), (3, 1, 1, 0.5), (3, 2, 2, 0.5)]
     assert neighbours.nearest_neighbours(df.limit(0), df, 5).count() == 0
+
+
+def test_links_lead_into_further_regions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "REGION", 40)
+    monkeypatch.setattr(neighbours, "VISITS", 2)
+    rng = np.random.default_rng(6)
+    rows = {i: rng.normal(size=16).astype(np.float32).tolist() for i in range(3000)}
+    df = spark.createDataFrame([*rows.items()], "id long, vector array<float>")
+    got = {}
+    for r in neighbours.nearest_neighbours(df, df.where("id % 40 = 0"), 10).collect():
+        got.setdefault(r.query_id, []).append(r.id)
+    wanted = plain_nearest(rows, [i for i in rows if i % 40 == 0], 10)
+    assert np.mean([len(set(got[q]) & set(wanted[q])) / 10 for q in wanted]) >= 0.9

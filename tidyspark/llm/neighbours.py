@@ -5,8 +5,10 @@ vectors, so that all neighbours of a node meet and may become neighbours of each
 the finished graph greedily: it looks at the neighbours of the nearest vectors found so far, until
 all vectors of its beam have been looked at.
 
-The graph is searched in regions of bounded size. Up to one region's worth of vectors, a query can
-reach all of them; beyond that, it enters the regions around the centres nearest to it.
+The graph is searched in regions of bounded size, each in the memory of one task. A query first enters
+the regions around the centres nearest to it and the region of its own vector, if that is indexed.
+Then it follows the links of the nearest vectors found so far into further regions, until they lead
+to no new one.
 
 Equal vectors are one node, so a large group of copies cannot cut itself off from the rest.
 """
@@ -33,7 +35,7 @@ HOMES = 8
 CELL = 512
 #: Nodes whose neighbours are merged in one task step.
 BLOCK = 4096
-#: Nodes of a region, regions that a query enters, and queries that walk a region together.
+#: Nodes of a region, regions that a query enters first, and queries that walk a region together.
 REGION = 1 << 16
 VISITS = 8
 PARTY = 1024
@@ -181,12 +183,8 @@ def walk(query: np.ndarray, matrix: np.ndarray, links: np.ndarray, entries: np.n
     return beam, scores
 
 
-def _search(seekers: DataFrame, graph: DataFrame, nodes: DataFrame, centres: pd.DataFrame, keep: int) -> DataFrame:
-    """``query_id`` and ``node``: the best ``keep`` nodes that each seeker finds in each region it enters."""
-    homes = nodes.join(graph.select("id", "near"), "id", "left").withColumn("centre", _nearest_pivots(F.col("vector"), centres, 1)[0])
-    homes = stored(homes, "regions")
-    parts = stored(homes.groupBy("centre").agg(F.ceil(F.count("*") / (2 * REGION)).alias("parts")), "region-sizes")
-    visits = stored(seekers.select("id", "vector", F.explode(_nearest_pivots(F.col("vector"), centres, VISITS)).alias("centre")), "visits")
+def _search(visits: DataFrame, homes: DataFrame, parts: DataFrame, keep: int) -> DataFrame:
+    """``id``, ``node`` and ``score``: the best ``keep`` nodes that each seeker finds in each region (``centre``) of its ``visits``."""
     parties = stored(visits.groupBy("centre").agg(F.ceil(F.count("*") / PARTY).alias("parties")), "visitors")
     plan = stored(parts.join(parties, "centre"), "search-plan")
     each = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
@@ -195,7 +193,7 @@ def _search(seekers: DataFrame, graph: DataFrame, nodes: DataFrame, centres: pd.
 
     def search(party: pd.DataFrame, region: pd.DataFrame) -> pd.DataFrame:
         if party.empty or region.empty:
-            return pd.DataFrame({"query_id": [], "node": []})
+            return pd.DataFrame({"id": [], "node": [], "score": []})
         region = region.sort_values("id")
         names, matrix = region["id"].to_numpy(), _matrix(region["vector"])
         links = np.full((len(names), DEGREE), -1)
@@ -204,11 +202,39 @@ def _search(seekers: DataFrame, graph: DataFrame, nodes: DataFrame, centres: pd.
                 at = np.minimum(np.searchsorted(names, near), len(names) - 1)
                 links[row, : len(near)] = np.where(names[at] == near, at, -1)
         entries = np.unique(np.linspace(0, len(names) - 1, 8 * STEP).astype(int))
-        found = [names[walk(query, matrix, links, entries)[0][:keep]] for query in _matrix(party["vector"])]
-        return pd.DataFrame({"query_id": np.repeat(party["id"].to_numpy(), [len(f) for f in found]), "node": np.concatenate(found)})
+        found = [walk(query, matrix, links, entries) for query in _matrix(party["vector"])]
+        beams, scores = [names[beam[:keep]] for beam, _ in found], [scores[:keep] for _, scores in found]
+        return pd.DataFrame({"id": np.repeat(party["id"].to_numpy(), [len(b) for b in beams]), "node": np.concatenate(beams), "score": np.concatenate(scores)})
 
     keys = ["centre", "part", "party"]
-    return walkers.select(*keys, "id", "vector").groupBy(*keys).cogroup(regions.select(*[F.col(k).alias(f"region_{k}") for k in keys], F.col("id").alias("id"), "vector", "near").groupBy(*[f"region_{k}" for k in keys])).applyInPandas(search, "query_id long, node long")
+    return walkers.select(*keys, "id", "vector").groupBy(*keys).cogroup(regions.select(*[F.col(k).alias(f"region_{k}") for k in keys], F.col("id").alias("id"), "vector", "near").groupBy(*[f"region_{k}" for k in keys])).applyInPandas(search, "id long, node long, score float")
+
+
+def _search_all(seekers: DataFrame, own: DataFrame, graph: DataFrame, nodes: DataFrame, centres: pd.DataFrame, keep: int) -> DataFrame:
+    """``id`` and ``node``: the best ``keep`` nodes of each seeker in all regions that it reaches.
+
+    ``own`` has the ``node`` of each seeker (``id``) whose vector is indexed.
+    """
+    homes = nodes.join(graph.select("id", "near"), "id", "left").withColumn("centre", _nearest_pivots(F.col("vector"), centres, 1)[0])
+    homes = stored(homes, "regions")
+    parts = stored(homes.groupBy("centre").agg(F.ceil(F.count("*") / (2 * REGION)).alias("parts")), "region-sizes")
+    visits = seekers.select("id", F.explode(_nearest_pivots(F.col("vector"), centres, VISITS)).alias("centre"))
+    if len(centres) <= VISITS:
+        return _search(stored(visits.join(seekers, "id"), "visits"), homes, parts, keep).select("id", "node")
+    places = homes.select(F.col("id").alias("node"), "centre")
+    links = homes.select(F.col("id").alias("from"), F.explode("near").alias("node")).join(places, "node")
+    links = stored(links.groupBy("from").agg(F.collect_set("centre").alias("centres")).withColumnRenamed("from", "node"), "links-between-regions")
+    visits = stored(visits.union(own.join(places, "node").select("id", "centre")).distinct(), "visits")
+    entered, best = visits, None
+    order = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "node"))
+    while not visits.isEmpty():
+        found = _search(stored(visits.join(seekers, "id"), "visits"), homes, parts, keep)
+        found = found if best is None else found.union(best)
+        best = stored(found.withColumn("place", order).where(F.col("place") <= keep).drop("place"), "best")
+        linked = best.join(links, "node").select("id", F.explode("centres").alias("centre")).distinct()
+        visits = stored(linked.join(entered, ["id", "centre"], "left_anti"), "visits")
+        entered = entered.union(visits)
+    return best.select("id", "node")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -228,10 +254,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     if not size["n"]:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     nodes = stored(members.select(F.col("node").alias("id"), _packed(F.col("vector"), size["longest"] ** 0.5).alias("vector")), "nodes")
-    seekers = queries.select("id", _packed(F.col("vector")).alias("vector"))
+    seekers = stored(queries.select("id", _packed(F.col("vector")).alias("vector")), "seekers")
     pivots = nodes.orderBy(F.xxhash64("id", F.lit(1))).limit(min(PIVOTS, size["n"] * HOMES // CELL + HOMES)).toPandas()
     graph = neighbour_graph(nodes, pivots, size["n"])
-    found = stored(_search(seekers, graph, nodes, pivots.head(size["n"] // REGION + 1), 2 * count + 1), "found").join(members, "node")
+    own = queries.join(members, "vector").select("id", "node")
+    found = _search_all(seekers, own, graph, nodes, pivots.head(size["n"] // REGION + 1), 2 * count + 1)
+    found = stored(found.select(F.col("id").alias("query_id"), "node"), "found").join(members, "node")
     product = F.aggregate(F.zip_with("vector", "query", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
     scored = found.join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id").select("query_id", product.alias("score"), F.explode("ids").alias("id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
