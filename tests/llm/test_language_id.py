@@ -41,3 +41,17 @@ def test_languages_in_a_table(spark):
     unknown = spark.createDataFrame([("some text",)], "text string").select(li.predict(F.col("text"), {}).alias("found")).first()
     assert tuple(unknown.found) == ("und", 0.0)
     assert li.known_texts(spark.createDataFrame([], "text string, lang string")) == {}
+
+
+def test_scripts_with_many_letters():
+    random.seed(5)
+    scripts = {"ko": range(0xAC00, 0xAC00 + 400), "zh": range(0x4E00, 0x4E00 + 400), "zz": range(0x20000, 0x20000 + 400), "en": range(ord("a"), ord("z") + 1)}
+    words = {name: ["".join(chr(random.choice(letters)) for _ in range(3)) for _ in range(200)] for name, letters in scripts.items()}
+    text = lambda name, n: " ".join(random.choices(words[name], k=n))
+    known = {name: text(name, 2000 if name != "en" else 50) for name in scripts}
+    parser = li.CrossParser(tuple(sorted(known.items())))
+    texts = {name: text(name, 30) for name in scripts}
+    assert parser.predict(list(texts.values()))[0] == list(texts)
+    symbols = lambda t: "".join(map(chr, parser.symbols(t)))
+    counts = parser.phrases([parser.symbols(t)[: li.BLOCK] for t in texts.values()])
+    assert counts.tolist() == [[plain_phrases(symbols(known[n]), symbols(t)[: li.BLOCK]) for t in texts.values()] for n in parser.languages]

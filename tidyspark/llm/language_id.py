@@ -8,6 +8,7 @@ longest match letter by letter.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from functools import lru_cache
 from math import log2
@@ -22,8 +23,9 @@ KNOWN_CHARS = 1 << 17
 #: Known texts for a language, and characters taken from each, at most.
 KNOWN_TEXTS = 64
 CHARS_OF_A_TEXT = 4096
-LETTERS = 62
-SPACE, RARE = 0, 1
+#: The commonest letters have their transitions in a dense table, which is faster; those of all others are looked up in a sorted list.
+DENSE_LETTERS = 62
+SPACE, UNKNOWN = 0, 1
 BLOCK = 256
 BLOCKS_AT_ONCE = 8192
 UNDETERMINED = "und"
@@ -84,36 +86,50 @@ class CrossParser:
 
     def __init__(self, known: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in known]
-        common = Counter("".join(c for _, text in known for c in text.lower() if c.isalpha())).most_common(LETTERS)
-        self.code = np.full(1 << 16, SPACE, np.uint8)
-        self.code[[i for i in range(1 << 16) if chr(i).isalpha()]] = RARE
-        for i, (letter, _) in enumerate(common):
-            self.code[min(ord(letter), 0xFFFF)] = i + 2
-        self.width = len(common) + 2
-        tables, self.starts, self.scale, size = [np.zeros((1, self.width), np.int32)], [], [], 1
+        letters = [letter for letter, _ in Counter(c for _, text in known for c in text.lower() if c.isalpha()).most_common()]
+        self.n_codes = len(letters) + 2
+        self.code = np.full(sys.maxunicode + 1, SPACE, np.min_scalar_type(self.n_codes))
+        self.code[[i for i in range(sys.maxunicode + 1) if chr(i).isalpha()]] = UNKNOWN
+        self.code[[ord(letter) for letter in letters]] = np.arange(2, self.n_codes)
+        self.width = min(len(letters), DENSE_LETTERS) + 2
+        tables, self.starts, self.scale, size, others = [np.zeros((1, self.width), np.int32)], [], [], 1, []
         for _, text in known:
             symbols = self.symbols(text)
-            table = np.zeros((0, self.width), np.int32)
             moves = suffix_automaton(symbols.tolist())
             table = np.zeros((len(moves), self.width), np.int32)
             for state, after in enumerate(moves):
                 for symbol, target in after.items():
-                    if symbol != RARE:
+                    if symbol < self.width:
                         table[state, symbol] = target + size
+                    else:
+                        others.append(((state + size) * self.n_codes + symbol, target + size))
             tables.append(table)
             self.starts.append(size)
             self.scale.append(log2(len(symbols) + 2))
             size += len(moves)
+        others = np.array([*sorted(others), (np.iinfo(np.int64).max, 0)], np.int64)
+        self.keys, self.targets = others[:, 0].copy(), others[:, 1].astype(np.int32)
         self.table = np.concatenate(tables).ravel()
-        self.starts = np.array(self.starts, np.int32)[:, None]
-        first = self.table.reshape(-1, self.width)[self.starts[:, 0]] if known else np.zeros((0, self.width), np.int32)
+        self.starts = np.array(self.starts, np.int32).reshape(-1, 1)
+        first = self.after(np.repeat(self.starts, self.n_codes, axis=1), np.arange(self.n_codes)) if known else np.zeros((0, self.n_codes), np.int32)
         self.first = np.where(first == 0, self.starts, first)
 
+    def after(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The state that follows each of the ``states`` (languages x symbols), or 0 if the phrase ends."""
+        dense = symbols < self.width
+        if dense.all():
+            return self.table[states.astype(np.intp) * self.width + symbols]
+        after = self.table[states.astype(np.intp) * self.width + np.where(dense, symbols, UNKNOWN)]
+        others = np.flatnonzero(~dense)
+        keys = states[:, others].astype(np.int64) * self.n_codes + symbols[others]
+        at = np.searchsorted(self.keys, keys)
+        after[:, others] = np.where(self.keys[at] == keys, self.targets[at], 0)
+        return after
+
     def symbols(self, text: str) -> np.ndarray:
         """Codes of the lower-case letters, with one space for all that lies between words."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self.code[np.minimum(points, 0xFFFF)]
-        codes[points > 0xFFFF] = RARE
+        codes = self.code[points]
         return codes[np.append(True, (codes[1:] != SPACE) | (codes[:-1] != SPACE))] if len(codes) else codes
 
     def phrases(self, blocks: list[np.ndarray]) -> np.ndarray:
@@ -130,7 +146,7 @@ class CrossParser:
             if not n:
                 break
             symbol, now = symbols[step, :n], state[:, :n]
-            after = self.table[now.astype(np.intp) * self.width + symbol]
+            after = self.after(now, symbol)
             stuck = after == 0
             count[:, :n] += stuck | (now == self.starts)
             state[:, :n] = np.where(stuck, self.first[:, symbol], after)
