@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidyspark.llm import domain_scoring as ds
 
@@ -14,22 +13,38 @@ def test_target_texts_score_lower(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
     models = ds.train(df)
     fresh = spark.createDataFrame([(1, text(law)), (2, text(sport)), (3, None), (4, ""), (5, "\U0001f600" * 10)], "doc_id long, text string")
-    scores = {r.doc_id: r.s for r in fresh.select("doc_id", ds.score(F.col("text"), models).alias("s")).collect()}
+    scores = {r.doc_id: r for r in ds.scored(fresh, models).collect()}
     assert scores[1].score < -1 and scores[2].score > 1
-    assert scores[3] is None and scores[4] is None and scores[5].score is not None
+    assert scores[3].score is None and scores[4].score is None and scores[5].score is not None
     assert abs(scores[1].target_loss - scores[1].background_loss - scores[1].score) < 1e-12
 
 
 def test_chances_add_up_and_long_texts_are_read_whole(spark, monkeypatch):
     models = ds.train(spark.createDataFrame([("abcab " * 50, True)], "text string, is_target boolean"))
-    for losses in (models.target, models.background):
-        assert np.allclose((2.0 ** -losses.astype(float)).reshape(-1, ds.SYMBOLS).sum(axis=1), 1, atol=1e-4)
-    text = "abc abca bc" * 30
-    whole = models.losses(text)
+    for context in ("abc", "xab", "xyz"):
+        first = int(ds._grams(context + "\0", 3)[0])
+        losses = models.losses(spark.range(first, first + (1 << ds.SYMBOL_BITS)).withColumnRenamed("id", "gram")).toPandas()
+        for side in ("target_loss", "background_loss"):
+            assert len(losses) == 1 << ds.SYMBOL_BITS and np.isclose((2.0 ** -losses[side]).sum(), 1, atol=1e-4)
+    text = spark.createDataFrame([(1, "abc abca bc" * 3)], "doc_id long, text string")
+    whole = ds.scored(text, models).first()
     monkeypatch.setattr(ds, "CHARS_AT_ONCE", 7)
-    assert np.allclose(models.losses(text), whole)
+    assert np.allclose(ds.scored(text, models).first(), whole)
+
+
+def test_rare_scripts_have_domains_too(spark):
+    random.seed(2)
+    text = lambda words: " ".join(random.choices(words.split(), k=20))
+    law, sport = "δίκη νόμος έφεση", "γκολ ομάδα αγώνας"
+    latin = "".join(map(chr, [*range(97, 123), *range(0xE0, 0xF7)])) * 200
+    rows = [(latin, True), (latin, False)] + [(text(law), True) for _ in range(20)] + [(text(sport), False) for _ in range(20)]
+    models = ds.train(spark.createDataFrame(rows, "text string, is_target boolean"))
+    found = ds.scored(spark.createDataFrame([(1, text(law)), (2, text(sport))], "doc_id long, text string"), models)
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert scores[1] < -1 and scores[2] > 1
 
 
 def test_empty_corpus_is_neutral(spark):
     models = ds.train(spark.createDataFrame([], "text string, is_target boolean"))
-    assert models.losses("anything")[0] == models.losses("anything")[1]
+    found = ds.scored(spark.createDataFrame([(1, "anything")], "doc_id long, text string"), models).first()
+    assert found.target_loss == found.background_loss

@@ -3,100 +3,101 @@
 Both models are n-gram models over characters. They share one vocabulary, order and smoothing and
 differ only in their corpora, so the difference of their losses per character shows the domain and
 not the length or rarity of a text. All documents of both corpora are counted.
+
+The symbols are UTF-16 code units: four of them fit into a 64-bit number, and all characters of all
+scripts stay apart. The counts are Spark tables that grow with the corpora. Documents are scored in
+blocks; each block is joined with the losses of the n-grams that occur in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.storage import stored
+
 ORDER = 4
-#: Size of the shared vocabulary: the most common characters, and one symbol for all others and for a text's start.
-SYMBOLS = 40
+SYMBOL_BITS = 16
 PRIOR = 5.0
+#: Longer texts are cut into pieces of so many characters. About as many are counted or scored at once.
 CHARS_AT_ONCE = 1 << 20
+SIDES = ("target", "background")
 
 
-def _points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32), 0xFFFF)
+def _pieces(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``text`` cut into pieces, each with ``before`` characters of context in front; NULL counts as empty."""
+    text = F.coalesce("text", F.lit(""))
+    numbers = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.length(text) - 1) / CHARS_AT_ONCE).cast("int")))
+    cut = texts.withColumn("text", text).withColumn("start", F.explode(F.transform(numbers, lambda n: n * CHARS_AT_ONCE))).withColumn("before", F.least("start", F.lit(ORDER - 1)))
+    return cut.withColumn("text", F.substring("text", F.col("start") - F.col("before") + 1, F.col("before") + CHARS_AT_ONCE))
 
 
-def _grams(text: str, codes: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each character."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int64), codes[_points(text)]])
-    grams = symbols[: len(symbols) - ORDER + 1].copy()
+def _grams(text: str, before: int) -> np.ndarray:
+    """The number of the n-gram that ends at each symbol after the first ``before`` characters."""
+    units = lambda part: np.frombuffer(part.lower().encode("utf-16-le", "replace"), "<u2")
+    symbols = np.concatenate([np.zeros(ORDER - 1, np.uint64), units(text).astype(np.uint64)])
+    size = len(symbols) - ORDER + 1
+    grams = symbols[:size].copy()
     for i in range(1, ORDER):
-        grams = grams * SYMBOLS + symbols[i : len(symbols) - ORDER + 1 + i]
-    return grams
-
-
-def _summed(texts: Iterator[tuple[bool, str]], number, size: int) -> np.ndarray:
-    """Counts (background, target) of the numbers that ``number`` gives for each text, in bounded memory."""
-    counts, waiting, chars = np.zeros((2, size), np.int64), ([], []), 0
-    for is_target, text in texts:
-        for at in range(0, len(text), CHARS_AT_ONCE):
-            # The characters before a cut are read again as context and not counted twice.
-            before = min(at, ORDER - 1)
-            waiting[is_target].append(number(text[at - before : at + CHARS_AT_ONCE])[before:])
-            chars += CHARS_AT_ONCE if len(text) > CHARS_AT_ONCE else len(text)
+        grams = (grams << np.uint64(SYMBOL_BITS)) | symbols[i : i + size]
+    return grams[len(units(text[:before])) :].view(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of n-grams for a bounded number of characters at a time."""
+    waiting, chars = ([], []), 0
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for side, parts in enumerate(waiting):
+            if parts:
+                grams, n = np.unique(np.concatenate(parts), return_counts=True)
+                none = np.zeros(len(n), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (grams, *((none, n) if side else (n, none)))], ["gram", *SIDES])
+                parts.clear()
+
+    for batch in batches:
+        for is_target, text, before in zip(*(batch[name].to_pylist() for name in ("is_target", "text", "before"))):
+            waiting[0 if is_target else 1].append(_grams(text, before))
+            chars += len(text)
             if chars >= CHARS_AT_ONCE:
-                for side in (0, 1):
-                    if waiting[side]:
-                        counts[side] += np.bincount(np.concatenate(waiting[side]), minlength=size)
-                        waiting[side].clear()
+                yield from counts()
                 chars = 0
-    for side in (0, 1):
-        if waiting[side]:
-            counts[side] += np.bincount(np.concatenate(waiting[side]), minlength=size)
-    return counts
-
+    yield from counts()
 
-def _count(corpus: DataFrame, number, size: int) -> np.ndarray:
-    """Counts over the whole ``corpus`` (``is_target``, ``text``); tasks send only numbers that occur."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = ((bool(t), x) for b in batches for t, x in zip(b["is_target"].to_pylist(), b["text"].to_pylist()) if x)
-        counts = _summed(texts, number, size)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["number", "background", "target"])
+def _summed(counts: DataFrame, gram: Column, label: str) -> DataFrame:
+    return stored(counts.groupBy(gram.alias("gram")).agg(*[F.sum(side).alias(side) for side in SIDES]), label)
 
-    parts = corpus.select("is_target", "text").mapInArrow(count, "number long, background long, target long")
-    table = parts.groupBy("number").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
-    counts = np.zeros((2, size), np.int64)
-    counts[:, table["number"].to_numpy()] = table["background"].to_numpy(), table["target"].to_numpy()
-    return counts
 
+class DomainModels(NamedTuple):
+    """For each order from 1 on, the counts of its n-grams and of their contexts (``gram``, ``target``, ``background``)."""
 
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each n-gram's last character after the others; shorter contexts smooth longer ones."""
-    chances = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
-        lower = np.broadcast_to(chances.reshape(-1, SYMBOLS), (SYMBOLS ** max(0, order - 2), SYMBOLS)) if order < 3 else chances.reshape(-1, SYMBOLS)
-        lower = np.tile(lower, (len(seen) // len(lower), 1))
-        chances = (seen + PRIOR * lower) / (seen.sum(axis=1, keepdims=True) + PRIOR)
-    return -np.log2(chances.ravel()).astype(np.float32)
+    grams: list[DataFrame]
+    contexts: list[DataFrame]
 
+    def losses(self, wanted: DataFrame) -> DataFrame:
+        """``target_loss`` and ``background_loss`` in bits of the last symbol of each distinct ``gram``; shorter contexts smooth longer ones."""
+        found = wanted.select("gram", *[F.lit(2.0**-SYMBOL_BITS).alias(side) for side in SIDES])
+        for order, (grams, contexts) in enumerate(zip(self.grams, self.contexts), 1):
+            named = lambda table, name: table.select(F.col("gram").alias(name), *[F.col(side).alias(f"{name}_{side}") for side in SIDES])
+            seen, total = named(grams, "seen"), named(contexts, "total")
+            # At most 65,536 rows, while very many n-grams share a last symbol.
+            seen, total = F.broadcast(seen) if order == 1 else seen, F.broadcast(total) if order <= 2 else total
+            suffix = _suffix(F.col("gram"), order)
+            found = found.join(seen, suffix == F.col("seen"), "left").join(total, F.shiftrightunsigned(suffix, SYMBOL_BITS) == F.col("total"), "left")
+            count = lambda name: F.coalesce(F.col(name), F.lit(0))
+            found = found.select("gram", *[((count(f"seen_{s}") + PRIOR * F.col(s)) / (count(f"total_{s}") + PRIOR)).alias(s) for s in SIDES])
+        return found.select("gram", *[(-F.log2(side)).alias(f"{side}_loss") for side in SIDES])
 
-class DomainModels:
-    """Vocabulary codes and the losses under both models, in tables of fixed size."""
 
-    def __init__(self, codes: np.ndarray, background: np.ndarray, target: np.ndarray):
-        self.codes, self.background, self.target = codes, background, target
-
-    def losses(self, text: str) -> tuple[float, float]:
-        """Mean loss per character under the target and the background model."""
-        target = background = 0.0
-        for at in range(0, len(text), CHARS_AT_ONCE):
-            before = min(at, ORDER - 1)
-            grams = _grams(text[at - before : at + CHARS_AT_ONCE], self.codes)[before:]
-            target += float(self.target[grams].sum(dtype=np.float64))
-            background += float(self.background[grams].sum(dtype=np.float64))
-        return target / len(text), background / len(text)
+def _suffix(gram: Column, order: int) -> Column:
+    return gram if order == ORDER else gram.bitwiseAND(F.lit((1 << SYMBOL_BITS * order) - 1).cast("long"))
 
 
 def train(corpus: DataFrame) -> DomainModels:
@@ -104,24 +105,40 @@ def train(corpus: DataFrame) -> DomainModels:
 
     NULL and empty texts add nothing. An empty corpus gives a uniform model.
     """
-    characters = _count(corpus, _points, 1 << 16).sum(axis=0)
-    common = [c for c in np.argsort(-characters, kind="stable")[: SYMBOLS - 1] if characters[c]]
-    codes = np.zeros(1 << 16, np.int64)
-    codes[common] = np.arange(1, len(common) + 1)
-    background, target = _count(corpus, lambda text: _grams(text, codes), SYMBOLS**ORDER)
-    return DomainModels(codes, _losses(background), _losses(target))
+    parts = _pieces(corpus.select("is_target", "text")).mapInArrow(_counted, "gram long, target long, background long")
+    grams = [_summed(parts, F.col("gram"), "grams")]
+    for order in range(ORDER - 1, 0, -1):
+        grams.insert(0, _summed(grams[0], _suffix(F.col("gram"), order), "grams"))
+    return DomainModels(grams, [_summed(table, F.shiftrightunsigned("gram", SYMBOL_BITS), "contexts") for table in grams])
 
 
-def score(text: Column, models: DomainModels) -> Column:
-    """Struct of ``target_loss``, ``background_loss`` and ``score``, their difference, per character in bits.
+def scored(documents: DataFrame, models: DomainModels, doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``target_loss``, ``background_loss`` and ``score``, their difference, per character in bits, for every row.
 
     The lower the score, the more a text belongs to the target domain. NULL for NULL and empty texts.
     """
-    names = ["target_loss", "background_loss", "score"]
-
-    @F.arrow_udf("struct<target_loss: double, background_loss: double, score: double>")
-    def scores(texts: pa.Array) -> pa.Array:
-        rows = [(*(pair := models.losses(t)), pair[0] - pair[1]) if t else (None,) * 3 for t in texts.to_pylist()]
-        return pa.array([dict(zip(names, row)) if row[0] is not None else None for row in rows], pa.struct([(n, pa.float64()) for n in names]))
-
-    return scores(text)
+    rows = _pieces(documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), "text"))
+    pieces = stored(rows, "pieces")
+    blocks = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_AT_ONCE + 1
+    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("row", "start"), F.lit(blocks)))
+
+    def occurring(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": block["block"].iloc[0], "gram": np.unique(np.concatenate([_grams(*x) for x in zip(block["text"], block["before"])]))})
+
+    def add_up(block: pd.DataFrame, losses: pd.DataFrame) -> pd.DataFrame:
+        losses = losses.sort_values("gram")
+        known, tables = losses["gram"].to_numpy(), [losses[f"{side}_loss"].to_numpy() for side in SIDES]
+        sums = np.zeros((2, len(block)))
+        for i, piece in enumerate(zip(block["text"], block["before"])):
+            at = np.searchsorted(known, _grams(*piece))
+            sums[:, i] = [table[at].sum() for table in tables]
+        return pd.DataFrame({"row": block["row"], "target": sums[0], "background": sums[1], "chars": block["text"].str.len() - block["before"]})
+
+    needed = stored(pieces.groupBy("block").applyInPandas(occurring, "block long, gram long"), "block-grams")
+    losses = stored(models.losses(needed.select("gram").distinct()), "losses")
+    by_block = needed.join(losses, "gram").groupBy("block")
+    sums = pieces.groupBy("block").cogroup(by_block).applyInPandas(add_up, "row long, target double, background double, chars long")
+    mean = lambda side: F.try_divide(F.sum(side), F.sum("chars")).alias(f"{side}_loss")
+    means = stored(sums.groupBy("row").agg(*map(mean, SIDES)), "document-losses")
+    ids = pieces.where("start = 0").select("row", "doc_id")
+    return ids.join(means, "row").select("doc_id", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

@@ -73,7 +73,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
     models = domain_scoring.train(documents.join(good, "doc_id", "left"))
-    return documents.select("doc_id", domain_scoring.score(F.col("text"), models).alias("scores")).select("doc_id", "scores.*")
+    return domain_scoring.scored(documents, models)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
