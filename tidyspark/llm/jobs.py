@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import bpe, decontamination, domain_scoring, language_id, neighbours, sharding, simhash, token_lengths, warc
+from tidyspark.llm import bpe, collocations, decontamination, domain_scoring, language_id, neighbours, repeats, sharding, simhash, token_lengths, warc
 from tidyspark.llm.storage import stored
 from tidyspark.tables import read_table
 
@@ -105,3 +105,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_records(warc.archive_pages(read_table(spark, folder, "pages")), with_payload=False)
     number = lambda name: F.substring_index(name, ":", -1).cast("long")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every byte that a 200-byte string covers which also starts elsewhere, and return digests of what is left."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"), keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language, counted over all documents."""
+    return collocations.collocations(read_table(spark, folder, "documents")).withColumnRenamed("language", "lang")
