@@ -55,3 +55,7 @@ def test_scripts_with_many_letters():
     symbols = lambda t: "".join(map(chr, parser.symbols(t)))
     counts = parser.phrases([parser.symbols(t)[: li.BLOCK] for t in texts.values()])
     assert counts.tolist() == [[plain_phrases(symbols(known[n]), symbols(t)[: li.BLOCK]) for t in texts.values()] for n in parser.languages]
+
+
+def test_signs_are_no_letters():
+    assert not any(map(li.has_letter, ["½ ²", "12 _ !", "", "①"])) and li.has_letter("½ ª")

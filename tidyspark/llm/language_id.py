@@ -7,10 +7,8 @@ longest match letter by letter.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections import Counter, defaultdict
-from functools import lru_cache
 from math import log2
 
 import numpy as np
@@ -18,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyspark.llm.models import loaded
+
 #: Characters of known text in all automata together; each language gets an equal share.
 KNOWN_CHARS = 1 << 17
 #: Known texts for a language, and characters taken from each, at most.
@@ -30,7 +30,8 @@ BLOCK = 256
 BLOCKS_AT_ONCE = 8192
 UNDETERMINED = "und"
 
-has_letter = re.compile(r"[^\W\d_]").search
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def known_texts(labelled: DataFrame, text: str = "text", language: str = "lang") -> dict[str, str]:
@@ -187,11 +188,6 @@ class CrossParser:
         return names, scores
 
 
-@lru_cache(maxsize=2)
-def _parser(known: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(known)
-
-
 def predict(text: Column, known: dict[str, str]) -> Column:
     """Struct ``language``, ``score`` for whole texts; ``und`` and 0 for NULL and for texts without a letter.
 
@@ -202,7 +198,7 @@ def predict(text: Column, known: dict[str, str]) -> Column:
 
     @F.arrow_udf("struct<language: string, score: double>")
     def languages(texts: pa.Array) -> pa.Array:
-        names, scores = _parser(known).predict(texts.to_pylist())
+        names, scores = loaded(CrossParser, known).predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 
     return languages(text)
