@@ -60,3 +60,12 @@ def test_empty_table(spark):
     df = spark.createDataFrame([], "group_key long, size long")
     assert sharding.shard_starts(df, 4) == []
     assert sharding.with_slots(df.withColumn("shard", F.lit(0)), "shard", "group_key", 0).count() == 0
+
+
+def test_groups_around_a_large_one_are_shared_out_evenly(spark):
+    for place in (0, 300, 999):
+        sizes = [1000 if i == place else 2 for i in range(1000)]
+        groups = spark.createDataFrame([((i - 500) << 50, n) for i, n in enumerate(sizes)], "group_key long, size long")
+        starts = sharding.shard_starts(groups, 16)
+        totals = sorted(r["sum(size)"] for r in groups.withColumn("shard", sharding.shard_of(groups["group_key"], starts)).groupBy("shard").sum("size").collect())
+        assert len(totals) == 16 and totals[-1] == 1000 and totals[0] >= 100 and totals[-2] <= 170

@@ -87,7 +87,8 @@ def shard_starts(groups: DataFrame, shards: int, key: str = "group_key", size: s
     """Keys at which shards 1, 2, ... begin; fewer than ``shards - 1`` if fewer shards suffice.
 
     ``groups`` has a non-null long ``key`` and a positive long ``size``; rows of equal key form one
-    group. Returns [] for an empty table. The largest shard is as small as the groups allow.
+    group. Returns [] for an empty table. The largest shard is as small as the groups allow; where one
+    group sets its size, so are those before and behind it.
     """
     bits = FIRST_BITS
     ranges = sorted(_totals(groups, key, size, bits))
@@ -98,8 +99,20 @@ def shard_starts(groups: DataFrame, shards: int, key: str = "group_key", size: s
         bits = min(KEY_BITS, bits + MORE_BITS)
         ranges = sorted([r for i, r in enumerate(ranges) if i not in undecided] + _totals(inside, key, size, bits))
     walk = Walk(ranges, shards)
+    capacity = walk.smallest_capacity(True)
+    ends = walk.ends_of_shards(capacity, True)
+    for r, end in zip(ranges, walk.ends):
+        if shards > 1 and r.first == r.last and r.size == capacity:
+            # This group alone sets the capacity and fills a shard. The others are shared out evenly before and behind it.
+            before, behind = end - r.size, walk.total - end
+            needed = ends.index(before) + 1 if before else 0
+            most = shards - 1 - (ends.index(walk.total) - needed if behind else 0)
+            fullest = lambda n: max(before / n if before else 0, behind / (shards - 1 - n) if behind else 0)
+            left = min(range(needed, most + 1), key=fullest)
+            starts = [*shard_starts(groups.where(F.col(key) < r.first), left, key, size), r.first] if before else []
+            return starts + ([r.first + 1, *shard_starts(groups.where(F.col(key) > r.first), shards - 1 - left, key, size)] if behind else [])
     starts = {end - r.size: r.first for r, end in zip(ranges, walk.ends)}
-    return [starts[at] for at in dict.fromkeys(walk.ends_of_shards(walk.smallest_capacity(True), True)) if at in starts]
+    return [starts[at] for at in dict.fromkeys(ends) if at in starts]
 
 
 def shard_of(key: Column, starts: list[int]) -> Column:
