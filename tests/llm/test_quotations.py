@@ -29,3 +29,10 @@ def test_long_chain_and_empty_table(spark):
     df = spark.createDataFrame(chain, "message_id long, text string")
     assert sorted((r.conversation_id, r.turn, r.message_id) for r in quotations.conversations(df).collect()) == [(0, i, i) for i in range(40)]
     assert quotations.conversations(df.limit(0)).count() == 0
+
+
+def test_lines_of_a_paragraph_are_linked_too(spark):
+    """Messages invented for this test: answers between the lines of a paragraph, and to one line of it."""
+    messages = [(1, "First we sail.\nThen we eat.\nThen we sleep."), (2, "> then we  eat.\n\nWhat?"), (3, "> First we sail.\n> Then we eat. Or not"), (4, "> What?\n> nobody wrote this\n\nSoup.")]
+    rows = quotations.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.reply_to, r.turn) for r in rows) == [(1, None, 0), (2, 1, 1), (3, 1, 1), (4, 2, 2)]
