@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..plans import report
 from ..session import ensure_checkpoint_dir
-from ..sources import csv_files, loader, records, uploads
+from ..sources import csv_files, datasets, loader, records, uploads
 from ..streaming import ingest
 from ..tables import read_table
 
@@ -97,6 +97,18 @@ def reparse(spark: SparkSession, base: str) -> DataFrame:
     return loader.overflow_reparse(_lines(spark, base))
 
 
+def repaired_overflow(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell of the uploads whose values had spilled into extra columns, after their repair."""
+    return loader.overflow_repair(_lines(spark, base)).cells
+
+
+def merged_datasets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write one typed table for each layout of uploads; returns its columns with their types and counts."""
+    found = datasets.merge_uploads(_lines(spark, base))
+    datasets.write_datasets(found, out_dir or os.path.join(ensure_checkpoint_dir(spark), f"datasets-{uuid.uuid4().hex}"))
+    return found.columns
+
+
 ORDER_SHEET_COLUMNS = ["row_id", "order_ref", "priority", "is_open", "customer", "amount", "order_date", "ship_date",
                        "founded", "notes", "column_10", "column_11"]
 

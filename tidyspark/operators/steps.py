@@ -170,7 +170,8 @@ def replace_text(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
 def check_pattern(df: DataFrame, pattern: str, group: int = 0) -> None:
     """Refuse a pattern that Spark cannot compile, or a group it lacks, before any data is read."""
     try:
-        df.sparkSession.range(1).select(F.regexp_extract(F.lit("x"), pattern + "|", group)).collect()
+        # a group is only looked up where something matches, hence the empty alternative
+        df.sparkSession.range(1).select(F.regexp_extract(F.lit("x"), pattern, 0), F.regexp_extract(F.lit("x"), f"{pattern}|", group)).collect()
     except Exception as e:
         raise StepError(f"invalid pattern {pattern!r} or group {group}") from e
 
@@ -263,9 +264,19 @@ _KNOWN_PATTERNS = {
 }
 
 
+def check_date_format(df: DataFrame, *patterns: str) -> None:
+    """Refuse date patterns that Spark cannot use, before any data is read."""
+    try:
+        now = F.current_timestamp()
+        df.sparkSession.range(1).select(*[c for p in patterns for c in (F.date_format(now, p), F.try_to_timestamp(F.lit("x"), F.lit(p)))]).collect()
+    except Exception as e:
+        raise StepError(f"invalid date format among {patterns}") from e
+
+
 def format_dates(df: DataFrame, column: str, parse_format: str, out_format: str = "yyyy-MM-dd") -> DataFrame:
     """Parse with an explicit pattern and write with another; values that do not parse become NULL."""
     require(df, column)
+    check_date_format(df, parse_format, out_format)
     known = _KNOWN_PATTERNS.get(parse_format)
     if known:
         parsed = dates.parse_format(column, known).cast("timestamp_ntz")

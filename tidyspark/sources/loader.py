@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, text
+from ..session import written
 from . import records, uploads
 
 
@@ -25,6 +25,7 @@ from . import records, uploads
 class LoadedUploads:
     records: DataFrame  # file_id, dialect, record_no, values (data records, empty rows removed)
     headers: DataFrame  # file_id, position, raw_name, name
+    columns: DataFrame  # file_id, names: all columns of the table, surplus ones included
     report: DataFrame   # one row per file: dialect, separator, charset, columns, counts
 
 
@@ -36,23 +37,17 @@ def repaired_lines(file_lines: DataFrame) -> DataFrame:
     return uploads.encoding_repair(file_lines).select("file_id", "line_no", "line", "charset")
 
 
-def chosen_records(lines: DataFrame, max_broadcast: int = records.BROADCAST_FILES) -> tuple[DataFrame, DataFrame]:
+def chosen_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records of each file under its winning dialect, the per-file choice)."""
-    # every dialect's parse is read twice (to score, then to keep the winner's records)
-    recs = records.scan_records(lines, records.DIALECT_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-    fields = recs.select("file_id", "dialect", "record_no", F.posexplode("values").alias("p", "value")).select(
-        "file_id", "dialect", "record_no", (F.col("p") + 1).alias("field_no"), "value")
-    choice = uploads.dialect_select(lines, fields)
-    kept = records.attach_per_file(recs, choice.select("file_id", F.col("dialect").alias("chosen")),
-                                   max_broadcast=max_broadcast)
-    return kept.filter(F.col("dialect") == F.col("chosen")).drop("chosen"), choice
+    choice = written(uploads.dialect_select(lines), "dialects")
+    return written(records.scan_records(lines, choice.select("file_id", "dialect")), "records"), choice
 
 
 def load_uploads(file_lines: DataFrame, uploads_table: DataFrame | None = None) -> LoadedUploads:
     """Load every upload: charset repair, dialect search, snake-case headers, empty-row removal,
     sparse-column check and line reconciliation, with a per-file schema report."""
     # the repaired lines feed the parse, the separator and the charset report
-    lines = repaired_lines(file_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = written(repaired_lines(file_lines), "repaired-lines")
     charsets = lines.select("file_id", "charset").distinct()
     recs, choice = chosen_records(lines.select("file_id", "line_no", "line"))
     header_fields = recs.filter(F.col("record_no") == 0).select(
@@ -72,21 +67,20 @@ def load_uploads(file_lines: DataFrame, uploads_table: DataFrame | None = None)
     loaded_rows = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     dense = positions.join(loaded_rows, "file_id").filter(5 * F.col("non_null") > F.col("rows")).groupBy(
         "file_id").agg((F.max("p") + 1).alias("last_dense"))
-    names = headers.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("position", "name"))).alias("h"))
+    names = uploads.table_columns(recs).select("file_id", "names")
     lines_per_file = file_lines.select("file_id", "line_no").distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("source_lines"))
     heads = records.file_heads(lines.select("file_id", "line_no", "line")).select("file_id", "separator")
     report = (choice.select("file_id", "dialect").join(heads, "file_id").join(charsets, "file_id", "left")
               .join(names, "file_id", "left").join(shape, "file_id", "left").join(loaded_rows, "file_id", "left")
               .join(dense, "file_id", "left").join(lines_per_file, "file_id", "left"))
-    width = F.greatest(F.coalesce(F.size("h"), F.lit(0)), F.coalesce("widest", F.lit(0)))
-    columns = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), lambda i: F.coalesce(
-        F.try_element_at(F.col("h"), i)["name"], F.concat(F.lit("column_"), (i - 1).cast("string"))))
+    columns = F.coalesce("names", F.array().cast("array<string>"))
+    width = F.size(columns)
     sparse_from = F.coalesce(F.col("last_dense"), F.lit(0)) + 1
     records_n = F.coalesce(F.col("records"), F.lit(0))
     report = report.select(
         "file_id", "dialect", "separator", "charset",
-        F.when(width > 0, columns).otherwise(F.array().cast("array<string>")).alias("columns"),
+        columns.alias("columns"),
         F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
         F.coalesce("empty_rows_removed", F.lit(0)).alias("empty_rows_removed"),
         F.when(F.coalesce(F.col("rows"), F.lit(0)) > 0,
@@ -96,18 +90,19 @@ def load_uploads(file_lines: DataFrame, uploads_table: DataFrame | None = None)
         ((F.col("source_lines") - 1 - records_n) > 0).alias("warn"))
     if uploads_table is not None:
         report = uploads_table.select("file_id", "file_name").join(report, "file_id", "right")
-    return LoadedUploads(kept, headers, report)
+    return LoadedUploads(kept, headers, names, report)
 
 
-def cells(loaded: LoadedUploads) -> DataFrame:
-    """(file_id, record_no, position, column_name, value): every loaded field with its header name."""
-    exploded = loaded.records.select("file_id", "record_no", F.posexplode("values").alias("p", "value")).select(
-        "file_id", "record_no", (F.col("p") + 1).cast("int").alias("position"), "value")
-    names = loaded.headers.select("file_id", "position", F.col("name").alias("column_name"))
-    out = exploded.join(names, ["file_id", "position"], "left")
-    return out.select("file_id", "record_no", "position",
-                      F.coalesce("column_name", F.concat(F.lit("column_"), (F.col("position") - 1).cast("string")))
-                      .alias("column_name"), "value")
+def cells(recs: DataFrame, columns: DataFrame, padded: bool = False) -> DataFrame:
+    """(file_id, record_no, position, column_name, value): every field of ``recs`` with its name in ``columns``.
+
+    ``columns`` has file_id and names. With ``padded``, short records give NULL values up to the last column.
+    """
+    named = records.attach_per_file(recs, columns.select("file_id", "names"))
+    taken = F.col("names") if padded else F.slice("names", 1, F.size("values"))
+    return named.select("file_id", "record_no", "values", F.posexplode(taken).alias("p", "column_name")).select(
+        "file_id", "record_no", (F.col("p") + 1).cast("int").alias("position"), "column_name",
+        F.try_element_at("values", F.col("p") + 1).alias("value"))
 
 
 # Canonical employee fields in the order staff exports list them, with the header
@@ -233,16 +228,11 @@ def scan_typed(file_lines: DataFrame) -> DataFrame:
     Columns: file_id, record_no, position, column_name, data_type, value, number,
     day, flag (the typed value sits in the column that matches data_type).
     """
-    lines = repaired_lines(file_lines).select("file_id", "line_no", "line")
-    recs, _ = chosen_records(lines)
+    recs, _ = chosen_records(written(repaired_lines(file_lines).select("file_id", "line_no", "line"), "repaired-lines"))
     header = recs.filter(F.col("record_no") == 0).select("file_id", F.size("values").alias("width"))
     data = records.attach_per_file(recs.filter(F.col("record_no") >= 1), header)
     well_formed = data.filter(F.size("values") == F.col("width")).drop("width")
-    headers = uploads.header_names(recs.filter(F.col("record_no") == 0).select(
-        "file_id", F.lit(0).cast("bigint").alias("record_no"), F.posexplode("values").alias("p", "value")).select(
-        "file_id", "record_no", (F.col("p") + 1).cast("int").alias("field_no"), "value"), "snake")
-    loaded = LoadedUploads(well_formed, headers, None)
-    cell_table = cells(loaded)
+    cell_table = cells(well_formed, uploads.table_columns(recs))
     types = infer_types(cell_table)
     out = cell_table.join(types, ["file_id", "position", "column_name"])
     v = F.col("value")
@@ -254,30 +244,57 @@ def scan_typed(file_lines: DataFrame) -> DataFrame:
         F.when(t == "boolean", text.boolean_value(v)).alias("flag"))
 
 
+def _overflow_choice(file_lines: DataFrame) -> DataFrame:
+    """(file_id, current_score, current_width, dialect, score, width, adopted) of files whose standard parse overflows.
+
+    The standard parse (double quotes) is the bar; another dialect is adopted only when its
+    parse leaves strictly fewer sparse trailing columns.
+    """
+    scores = written(uploads.dialect_scores(file_lines), "dialect-scores")
+    current = scores.filter((F.col("dialect") == "dq") & (F.col("score") > 0)).select(
+        "file_id", F.col("score").alias("current_score"), F.col("width").alias("current_width"))
+    return current.join(uploads.best_dialect(scores), "file_id").withColumn("adopted", F.col("score") < F.col("current_score"))
+
+
 def overflow_reparse(file_lines: DataFrame) -> DataFrame:
     """Per upload whose standard parse leaves sparse trailing columns: the dialect to adopt.
 
-    The standard parse (double quotes) is the bar; a dialect is adopted only when
-    its parse leaves strictly fewer sparse trailing columns. The adopted parse's
-    header is renamed with the strict rule.
+    The adopted parse's header is renamed with the strict rule.
+    """
+    choice = written(_overflow_choice(file_lines), "overflow-choice")
+    recs = records.scan_records(file_lines, choice.select("file_id", "dialect")).filter(F.col("record_no") == 0)
+    names = uploads.table_columns(recs, "strict").select("file_id", F.col("names").alias("columns"))
+    return choice.select("file_id", "current_score", "dialect", "score", "adopted").join(names, "file_id", "left")
+
+
+@dataclass
+class RepairedOverflow:
+    cells: DataFrame   # file_id, record_no, column_name, value, dialect, is_shifted
+    report: DataFrame  # one row per file: columns and sparse columns before and after, flagged records
+
+
+def overflow_repair(file_lines: DataFrame) -> RepairedOverflow:
+    """The repaired records of every upload whose values spilled into extra columns.
+
+    Where another dialect leaves fewer sparse last columns, its table is taken. Elsewhere the
+    standard table stays, loses its sparse last columns, and the records that had text there are
+    flagged as shifted. No record is removed; short ones are padded with NULL.
     """
-    recs = records.scan_records(file_lines, records.DIALECT_ORDER)
-    fields = recs.select("file_id", "dialect", "record_no", F.posexplode("values").alias("p", "value")).select(
-        "file_id", "dialect", "record_no", (F.col("p") + 1).alias("field_no"), "value")
-    # scored and then read again for the adopted header
-    fields = fields.persist(StorageLevel.MEMORY_AND_DISK)
-    scores = uploads.dialect_scores(fields)
-    current = scores.filter(F.col("dialect") == "dq").select("file_id", F.col("score").alias("current_score"))
-    ranked = scores.join(F.broadcast(fields.sparkSession.createDataFrame(
-        [(d, i) for i, d in enumerate(records.DIALECT_ORDER)], "dialect string, rank int")), "dialect")
-    best = ranked.groupBy("file_id").agg(F.min(F.struct("score", "rank", "dialect", "width")).alias("b"))
-    out = current.filter(F.col("current_score") > 0).join(best, "file_id")
-    adopted = F.col("b.score") < F.col("current_score")
-    decided = out.select("file_id", "current_score", F.when(adopted, F.col("b.dialect")).otherwise(F.lit("dq"))
-                         .alias("dialect"), F.when(adopted, F.col("b.score")).otherwise(F.col("current_score"))
-                         .alias("score"), adopted.alias("adopted"))
-    header = fields.filter(F.col("record_no") == 0)
-    chosen_header = header.join(decided.select("file_id", "dialect"), ["file_id", "dialect"], "left_semi")
-    names = uploads.header_names(chosen_header, "strict").groupBy("file_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "name"))), lambda x: x["name"]).alias("columns"))
-    return decided.join(names, "file_id", "left")
+    choice = written(_overflow_choice(file_lines), "overflow-choice")
+    recs = written(records.scan_records(file_lines, choice.select("file_id", "dialect")), "records")
+    left = F.when(F.col("adopted"), F.col("width")).otherwise(F.col("width") - F.col("score"))
+    columns = uploads.table_columns(recs, "strict", with_header=False).join(choice, "file_id").withColumn("left", left)
+    data = records.attach_per_file(recs.filter(F.col("record_no") >= 1).drop("dialect"), columns)
+    spilled = F.exists(F.slice("values", F.col("left") + 1, F.greatest(F.size("values"), F.lit(1))),
+                       lambda v: F.coalesce(text.strip(v) != "", F.lit(False)))
+    data = data.withColumn("is_shifted", ~F.col("adopted") & spilled)
+    flagged = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"), F.count_if("is_shifted").alias("shifted_records"))
+    report = choice.join(flagged, "file_id").select(
+        "file_id", "dialect", F.col("current_width").alias("columns_before"), F.col("current_score").alias("sparse_before"),
+        left.alias("columns_after"), F.when(F.col("adopted"), F.col("score")).otherwise(F.lit(0)).alias("sparse_after"),
+        "records", "shifted_records")
+    exploded = data.select("file_id", "record_no", "values", "dialect", "is_shifted",
+                           F.posexplode(F.slice("names", 1, F.col("left"))).alias("p", "column_name"))
+    return RepairedOverflow(exploded.select(
+        "file_id", "record_no", "column_name", F.try_element_at("values", F.col("p") + 1).alias("value"),
+        "dialect", "is_shifted"), report)

@@ -34,6 +34,7 @@ from ..session import ensure_checkpoint_dir
 # Candidate separators, in tie-break order.
 SEPARATORS = [",", ";", "\t", "|"]
 DIALECT_ORDER = ["dq", "bs", "sq", "none"]
+Dialects = list[str] | tuple[str, ...] | DataFrame | None
 CHUNK_LINES = 65536
 BROADCAST_FILES = 1_000_000
 
@@ -128,21 +129,35 @@ def separator_of(first_line: Column) -> Column:
     return expr
 
 
+def _possible_dialects(line: Column) -> Column:
+    """An aggregate: the dialects whose parses of a file can differ, each standing for the later ones equal to it.
+
+    A quote mark counts only where it opens a field, and a backslash only between quotes. So a file
+    without such marks has one parse, whatever the dialect.
+    """
+    opens = {q: F.bool_or(line.rlike(f"(?:^\ufeff?|[,;\t|]){q}")) for q in ('"', "'")}
+    escapes = F.bool_or(line.contains("\\"))
+    return F.array_compact(F.array(
+        F.lit("dq"), F.when(opens['"'] & escapes, F.lit("bs")), F.when(opens['"'] | opens["'"], F.lit("sq")),
+        F.when(opens['"'] & opens["'"], F.lit("none"))))
+
+
 def file_heads(file_lines: DataFrame, drop_cr: bool = True) -> DataFrame:
-    """(file_id, first_line_no, separator, span, lines) per file, from its lowest-numbered line.
+    """(file_id, first_line_no, separator, span, lines, dialects) per file, the first two from its lowest-numbered line.
 
-    span is the distance from the lowest to the highest line number and lines the
-    number of delivered lines. A grouped aggregate that combines map-side: one row per
-    file leaves each task.
+    span is the distance from the lowest to the highest line number, lines the number of
+    delivered lines and dialects those whose parses can differ. A grouped aggregate that
+    combines map-side: one row per file leaves each task.
     """
     heads = file_lines.groupBy("file_id").agg(
         F.min("line_no").alias("first_line_no"), F.min_by("line", "line_no").alias("__first"),
-        (F.max("line_no") - F.min("line_no") + 1).alias("span"), F.count(F.lit(1)).alias("lines"))
+        (F.max("line_no") - F.min("line_no") + 1).alias("span"), F.count(F.lit(1)).alias("lines"),
+        _possible_dialects(F.col("line")).alias("dialects"))
     first = clean_line(F.col("__first"), F.lit(True), drop_cr)
-    return heads.select("file_id", "first_line_no", separator_of(first).alias("separator"), "span", "lines")
+    return heads.select("file_id", "first_line_no", separator_of(first).alias("separator"), "span", "lines", "dialects")
 
 
-def attach_per_file(big: DataFrame, per_file: DataFrame, key: str = "file_id",
+def attach_per_file(big: DataFrame, per_file: DataFrame, key: str | list[str] = "file_id",
                     max_broadcast: int = BROADCAST_FILES) -> DataFrame:
     """Join one-row-per-file facts to a large per-line table.
 
@@ -180,7 +195,7 @@ def _scan(df: DataFrame, part: list[str], order: str, e0: str, e1: str, prefix:
     }).drop(f"{prefix}swaps", f"{prefix}last", f"{prefix}swaps_at")
 
 
-def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
+def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
                 chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
                 drop_cr: bool = True) -> DataFrame:
     """Per distinct line and dialect: cleaned text, separator, start state and record number.
@@ -188,8 +203,15 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     Columns: file_id, dialect, line_no, text, separator, quoted_line (text holds the
     quote character), start (1 when the line begins inside a quoted value),
     record_no (0 for the header record), first_line_no.
+
+    ``dialects`` names those for all files, or is a table (file_id, dialect) that gives each file
+    its own; files it lacks are left out. None takes all whose parses can differ.
     """
     heads = file_heads(file_lines, drop_cr)
+    if isinstance(dialects, DataFrame):
+        heads = heads.drop("dialects").join(dialects.groupBy("file_id").agg(F.collect_set("dialect").alias("dialects")), "file_id")
+    elif dialects is not None:
+        heads = heads.withColumn("dialects", F.array(*[F.lit(d) for d in dialects]))
     lines = file_lines.select("file_id", "line_no", "line")
     lines = attach_per_file(lines, heads, max_broadcast=max_broadcast)
     # chunks are ranges of line numbers about chunk_lines lines long: for numbering with
@@ -198,7 +220,7 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     width = F.greatest(F.lit(float(chunk_lines)),
                        F.lit(float(chunk_lines)) * F.col("span").cast("double") / F.col("lines").cast("double"))
     chunk = F.floor((F.col("line_no") - F.col("first_line_no")).cast("double") / width).cast("bigint")
-    lines = lines.withColumns({"chunk": chunk, "dialect": F.explode(F.array(*[F.lit(d) for d in dialects]))})
+    lines = lines.withColumns({"chunk": chunk, "dialect": F.explode("dialects")}).drop("dialects")
     # the one shuffle of the lines: every later step keys on (file, dialect, chunk)
     lines = lines.repartition("file_id", "dialect", "chunk")
     lines = lines.dropDuplicates(["file_id", "dialect", "chunk", "line_no"])
@@ -207,9 +229,10 @@ def line_states(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = (
     quote = F.when(F.col("dialect") == "sq", F.lit("'")).when(F.col("dialect") == "none", F.lit(None)).otherwise(F.lit('"'))
     quoted_line = F.coalesce(F.col("text").contains(quote), F.lit(False))
     d, s, t = F.col("dialect"), F.col("separator"), F.col("text")
+    named = list(dialects) if isinstance(dialects, (list, tuple)) else DIALECT_ORDER
     lines = lines.withColumns({
-        "quote": quote, "open_re": _pattern_for(open_pattern, d, s, list(dialects)),
-        "field_re": _pattern_for(field_pattern, d, s, list(dialects))})
+        "quote": quote, "open_re": _pattern_for(open_pattern, d, s, named),
+        "field_re": _pattern_for(field_pattern, d, s, named)})
     e0 = F.regexp_like(t, F.col("open_re"))
     e1 = F.regexp_like(F.concat(F.col("quote"), t), F.col("open_re"))
     lines = lines.withColumns({
@@ -293,7 +316,7 @@ def _value(quoted: Column, content: Column, after: Column, dialect: Column) -> C
             .otherwise(F.when(content != "", content)))
 
 
-def scan_records(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
+def scan_records(file_lines: DataFrame, dialects: Dialects = ("dq",),
                  chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
                  drop_cr: bool = True) -> DataFrame:
     """Every record as an array of field values: (file_id, dialect, record_no, values).
@@ -344,7 +367,29 @@ def scan_records(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] =
     return single.unionByName(multi_out)
 
 
-def scan_fields(file_lines: DataFrame, dialects: list[str] | tuple[str, ...] = ("dq",),
+def filled_fields(file_lines: DataFrame, dialects: Dialects = None) -> DataFrame:
+    """(file_id, dialect, field_no, present, non_null): in how many data records a field exists and holds a value.
+
+    Only marks of empty and filled fields are gathered, no text. So a stray quote mark that swallows
+    the rest of a file under one dialect costs no more than any other value.
+    """
+    lines = _with_tokens(line_states(file_lines, dialects)).filter(F.col("record_no") >= 1)
+    last = F.element_at(F.col("tokens"), -1)
+    begun = F.slice("tokens", F.col("start") + 1, F.size("tokens"))
+    lines = lines.select(
+        "file_id", "dialect", "record_no", "line_no",
+        F.transform(begun, lambda t: (t["open"] != "") | (t["plain"] != "")).alias("filled"),
+        ((F.col("start") == 1) | ((last["open"] != "") & (last["close"] == ""))).alias("multi")).filter(F.size("filled") > 0)
+    earlier = Window.partitionBy("file_id", "dialect", "record_no").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1)
+    several = lines.filter("multi").withColumn("before", F.coalesce(F.sum(F.size("filled")).over(earlier), F.lit(0)))
+    fields = lines.filter("not multi").withColumn("before", F.lit(0).cast("long")).unionByName(several).select(
+        "file_id", "dialect", "before", F.posexplode("filled").alias("pos0", "is_filled"))
+    return fields.groupBy("file_id", "dialect", (F.col("before") + F.col("pos0") + 1).cast("int").alias("field_no")).agg(
+        F.count(F.lit(1)).alias("present"), F.count_if("is_filled").alias("non_null"))
+
+
+def scan_fields(file_lines: DataFrame, dialects: Dialects = ("dq",),
                 chunk_lines: int = CHUNK_LINES, max_broadcast: int = BROADCAST_FILES,
                 drop_cr: bool = True) -> DataFrame:
     """Every field of every record: (file_id, dialect, record_no, field_no, value)."""

@@ -40,16 +40,13 @@ def raw_line_profile(file_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
-def dialect_scores(fields: DataFrame) -> DataFrame:
-    """(file_id, dialect, score, width, records) from the fields of every dialect's parse.
+def dialect_scores(file_lines: DataFrame) -> DataFrame:
+    """(file_id, dialect, score, width, records) for every dialect whose parse of a file can differ.
 
     score: the longest run of last columns each NULL in at least 80% of the data
-    records, the table padded to its widest record. One grouped pass over the
-    fields; the rest works on one row per (file, dialect, position).
+    records, the table padded to its widest record. Files without data records have no rows.
     """
-    data = fields.filter(F.col("record_no") >= 1)
-    per_pos = data.groupBy("file_id", "dialect", "field_no").agg(
-        F.count(F.lit(1)).alias("present"), F.count("value").alias("non_null"))
+    per_pos = records.filled_fields(file_lines)
     w = Window.partitionBy("file_id", "dialect")
     # every record has a first field, so the records are the rows at position 1
     per_pos = per_pos.withColumns({
@@ -63,25 +60,23 @@ def dialect_scores(fields: DataFrame) -> DataFrame:
                          (F.col("width") - F.coalesce("last_dense", F.lit(0))).cast("int").alias("score"))
 
 
-def dialect_select(file_lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def best_dialect(scores: DataFrame) -> DataFrame:
+    """(file_id, dialect, score, width) of the lowest score per file; ties go to the earlier dialect."""
+    order = F.array_position(F.array(*[F.lit(d) for d in records.DIALECT_ORDER]), F.col("dialect"))
+    best = scores.groupBy("file_id").agg(F.min(F.struct("score", order.alias("rank"), "dialect", "width")).alias("b"))
+    return best.select("file_id", "b.dialect", "b.score", "b.width")
+
+
+def dialect_select(file_lines: DataFrame) -> DataFrame:
     """(file_id, dialect, score, width): the dialect whose parse leaves the fewest trailing sparse columns.
 
     Ties go to the earlier dialect in dq, bs, sq, none order. A file with no data
     records scores 0 under every dialect.
     """
-    if fields is None:
-        fields = records.scan_fields(file_lines, records.DIALECT_ORDER)
-    files = records.distinct_lines(file_lines).select("file_id").distinct()
-    scored = dialect_scores(fields)
-    grid = files.select("file_id", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dialect"), F.lit(i).alias("rank")) for i, d in enumerate(records.DIALECT_ORDER)
-    ])).alias("d")).select("file_id", "d.dialect", "d.rank")
-    full = grid.join(scored, ["file_id", "dialect"], "left").select(
-        "file_id", "dialect", "rank", F.coalesce("score", F.lit(0)).alias("score"),
+    files = file_lines.select("file_id").distinct()
+    return files.join(best_dialect(dialect_scores(file_lines)), "file_id", "left").select(
+        "file_id", F.coalesce("dialect", F.lit("dq")).alias("dialect"), F.coalesce("score", F.lit(0)).alias("score"),
         F.coalesce("width", F.lit(0)).alias("width"))
-    best = full.groupBy("file_id").agg(F.min(F.struct("score", "rank", "dialect", "width")).alias("b"))
-    return best.select("file_id", F.col("b.dialect").alias("dialect"), F.col("b.score").cast("int").alias("score"),
-                       F.col("b.width").cast("int").alias("width"))
 
 
 def load_reconcile(file_lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
@@ -224,6 +219,22 @@ def header_names(fields: DataFrame, rule: str = "snake") -> DataFrame:
                       F.col("z.h.raw_name").alias("raw_name"), F.col("z.name").alias("name"))
 
 
+def table_columns(recs: DataFrame, rule: str = "snake", with_header: bool = True) -> DataFrame:
+    """(file_id, header_width, widest, names): the column names of each file's table of records.
+
+    The table is as wide as its widest data record and, with ``with_header``, its header. Columns
+    beyond the header are named like columns without a name; all names of a file differ.
+    """
+    header = recs.filter(F.col("record_no") == 0).select("file_id", F.col("values").alias("header"))
+    widest = recs.filter(F.col("record_no") >= 1).groupBy("file_id").agg(F.max(F.size("values")).alias("widest"))
+    files = header.join(widest, "file_id", "left").withColumn("widest", F.coalesce("widest", F.lit(0)))
+    width = F.greatest(F.size("header"), F.col("widest")) if with_header else F.col("widest")
+    make = snake_case_name if rule == "snake" else strict_name
+    names = F.transform(F.sequence(F.lit(1), width), lambda i: make(F.try_element_at(F.col("header"), i), i))
+    names = F.when(width > 0, dedupe_names(names)).otherwise(F.array().cast("array<string>"))
+    return files.select("file_id", F.size("header").alias("header_width"), "widest", names.alias("names"))
+
+
 def header_catalog(names: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per column name across uploads: files using it, first upload time, raw spellings."""
     first = uploads.select("file_id", "uploaded_at").groupBy("file_id").agg(F.min("uploaded_at").alias("uploaded_at"))
@@ -248,10 +259,10 @@ def record_keys(file_lines: DataFrame) -> DataFrame:
 
 def upload_health(uploads: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One triage row per upload: separator, dialect, charset, line and record counts, damage."""
-    # the parsed fields feed three reports: keep them rather than parse three times
-    fields = records.scan_fields(file_lines, records.DIALECT_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    # the parsed fields feed two reports: keep them rather than parse twice
+    fields = records.scan_fields(file_lines, ("dq",)).persist(StorageLevel.MEMORY_AND_DISK)
     heads = records.file_heads(file_lines).select("file_id", "separator")
-    dialects = dialect_select(file_lines, fields).select("file_id", "dialect")
+    dialects = dialect_select(file_lines).select("file_id", "dialect")
     charsets = charset_choice(file_lines)
     recon = load_reconcile(file_lines, fields).select("file_id", "source_lines", "records", "empty_records",
                                                        "extra_lines")
