@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from math import log2
 
 import numpy as np
 
@@ -48,3 +50,35 @@ def test_empty_corpus_is_neutral(spark):
     models = ds.train(spark.createDataFrame([], "text string, is_target boolean"))
     found = ds.scored(spark.createDataFrame([(1, "anything")], "doc_id long, text string"), models).first()
     assert found.target_loss == found.background_loss
+
+
+def plain_loss(text, corpus):
+    """Mean loss in bits a symbol, from plain dictionaries of all n-grams and contexts."""
+    padded = lambda t: "\0" * (ds.ORDER - 1) + t.lower()
+    grams = [Counter(padded(t)[i - n + 1 : i + 1] for t in corpus for i in range(ds.ORDER - 1, len(padded(t)))) for n in range(1, ds.ORDER + 1)]
+    contexts = [Counter() for _ in grams]
+    for counts, found in zip(grams, contexts):
+        for gram, n in counts.items():
+            found[gram[:-1]] += n
+    losses = []
+    for i in range(ds.ORDER - 1, len(padded(text))):
+        chance = 2.0**-ds.SYMBOL_BITS
+        for n, (counts, found) in enumerate(zip(grams, contexts), 1):
+            gram = padded(text)[i - n + 1 : i + 1]
+            chance = (counts[gram] + ds.PRIOR * chance) / (found[gram[:-1]] + ds.PRIOR)
+        losses.append(-log2(chance))
+    return sum(losses) / len(losses)
+
+
+def test_equals_plain_counting(spark, monkeypatch):
+    """Also over several blocks that are counted piece by piece."""
+    monkeypatch.setattr(ds, "CHARS_AT_ONCE", 50)
+    monkeypatch.setattr(ds, "BLOCK_CHARS", 120)
+    random.seed(3)
+    texts = ["".join(random.choices("abcd é", k=random.randint(1, 90))) for _ in range(20)]
+    corpus = spark.createDataFrame([(t, i % 3 == 0) for i, t in enumerate(texts)], "text string, is_target boolean")
+    rows = ds.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ds.train(corpus)).collect()
+    sides = [[t for i, t in enumerate(texts) if (i % 3 == 0) == target] for target in (True, False)]
+    for row in rows:
+        assert np.allclose([row.target_loss, row.background_loss], [plain_loss(texts[row.doc_id], side) for side in sides], atol=1e-4)
+    assert len(rows) == len(texts)

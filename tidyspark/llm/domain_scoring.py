@@ -27,6 +27,8 @@ SYMBOL_BITS = 16
 PRIOR = 5.0
 #: Longer texts are cut into pieces of so many characters. About as many are counted or scored at once.
 CHARS_AT_ONCE = 1 << 20
+#: Characters of a block of documents that is scored together; the larger, the fewer n-grams are joined with several blocks.
+BLOCK_CHARS = 1 << 23
 SIDES = ("target", "background")
 
 
@@ -93,7 +95,7 @@ class DomainModels(NamedTuple):
             found = found.join(seen, suffix == F.col("seen"), "left").join(total, F.shiftrightunsigned(suffix, SYMBOL_BITS) == F.col("total"), "left")
             count = lambda name: F.coalesce(F.col(name), F.lit(0))
             found = found.select("gram", *[((count(f"seen_{s}") + PRIOR * F.col(s)) / (count(f"total_{s}") + PRIOR)).alias(s) for s in SIDES])
-        return found.select("gram", *[(-F.log2(side)).alias(f"{side}_loss") for side in SIDES])
+        return found.select("gram", *[(-F.log2(side)).cast("float").alias(f"{side}_loss") for side in SIDES])
 
 
 def _suffix(gram: Column, order: int) -> Column:
@@ -113,32 +115,38 @@ def train(corpus: DataFrame) -> DomainModels:
 
 
 def scored(documents: DataFrame, models: DomainModels, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``target_loss``, ``background_loss`` and ``score``, their difference, per character in bits, for every row.
+    """``doc_id``, ``target_loss``, ``background_loss`` and ``score``, their difference, per symbol in bits, for every row.
 
     The lower the score, the more a text belongs to the target domain. NULL for NULL and empty texts.
     """
     rows = _pieces(documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), "text"))
     pieces = stored(rows, "pieces")
-    blocks = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_AT_ONCE + 1
+    blocks = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     pieces = pieces.withColumn("block", F.pmod(F.xxhash64("row", "start"), F.lit(blocks)))
 
     def occurring(block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": block["block"].iloc[0], "gram": np.unique(np.concatenate([_grams(*x) for x in zip(block["text"], block["before"])]))})
+        found, fresh, held = np.zeros(0, np.int64), [], 0
+        for piece in zip(block["text"], block["before"]):
+            fresh.append(_grams(*piece))
+            held += len(fresh[-1])
+            if held >= CHARS_AT_ONCE:
+                found, fresh, held = np.unique(np.concatenate([found, *fresh])), [], 0
+        return pd.DataFrame({"block": block["block"].iloc[0], "gram": np.unique(np.concatenate([found, *fresh]))})
 
     def add_up(block: pd.DataFrame, losses: pd.DataFrame) -> pd.DataFrame:
         losses = losses.sort_values("gram")
         known, tables = losses["gram"].to_numpy(), [losses[f"{side}_loss"].to_numpy() for side in SIDES]
-        sums = np.zeros((2, len(block)))
+        sums = np.zeros((3, len(block)))
         for i, piece in enumerate(zip(block["text"], block["before"])):
             at = np.searchsorted(known, _grams(*piece))
-            sums[:, i] = [table[at].sum() for table in tables]
-        return pd.DataFrame({"row": block["row"], "target": sums[0], "background": sums[1], "chars": block["text"].str.len() - block["before"]})
+            sums[:, i] = [*(table[at].sum(dtype=np.float64) for table in tables), len(at)]
+        return pd.DataFrame({"row": block["row"], "target": sums[0], "background": sums[1], "symbols": sums[2].astype(np.int64)})
 
     needed = stored(pieces.groupBy("block").applyInPandas(occurring, "block long, gram long"), "block-grams")
     losses = stored(models.losses(needed.select("gram").distinct()), "losses")
     by_block = needed.join(losses, "gram").groupBy("block")
-    sums = pieces.groupBy("block").cogroup(by_block).applyInPandas(add_up, "row long, target double, background double, chars long")
-    mean = lambda side: F.try_divide(F.sum(side), F.sum("chars")).alias(f"{side}_loss")
+    sums = pieces.groupBy("block").cogroup(by_block).applyInPandas(add_up, "row long, target double, background double, symbols long")
+    mean = lambda side: F.try_divide(F.sum(side), F.sum("symbols")).alias(f"{side}_loss")
     means = stored(sums.groupBy("row").agg(*map(mean, SIDES)), "document-losses")
     ids = pieces.where("start = 0").select("row", "doc_id")
     return ids.join(means, "row").select("doc_id", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
