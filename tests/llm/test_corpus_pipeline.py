@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -15,3 +17,24 @@ def test_rows_with_repeated_or_missing_ids(spark, scratch):
     assert {tuple(r) for r in clean.collect()} == {(None, alone), (7, copied), (8, late)} and clean.count() == 3
     every = corpus_pipeline.without_benchmark_text(spark, documents, scratch)
     assert every.count() == 7
+
+
+def test_columns_with_clashing_names_stay(spark, scratch):
+    """All stages, on documents whose own columns are called like helper columns."""
+    schema = "doc_id long, text string, lang string, row_key string, found int"
+    english, german = "the old house stands by the river and nobody lives there", "das alte Haus steht am Fluss und niemand wohnt dort"
+    rows = [(i, f"{text} {i}", lang, f"key {i}", i) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 6)] + [(90, "1 ½ ²", None, "x", 1), (91, None, "en", "y", 2)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([(1, "not in any of them")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    result = corpus_pipeline.run(spark, scratch)
+    assert result.columns == ["doc_id", "text", "lang", "row_key", "found", "token_ids", "round_trip"]
+    kept = result.collect()
+    assert kept and all(r.row_key == f"key {r.doc_id}" and r.found == r.doc_id and r.round_trip for r in kept)
+    with pytest.raises(ValueError):
+        corpus_pipeline.as_tokens(spark, result, scratch)
+
+
+def test_empty_table(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, scratch).count() == 0

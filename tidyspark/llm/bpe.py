@@ -16,7 +16,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import repeat
 
@@ -28,11 +28,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidyspark.llm.models import loaded
+
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 40
-CHUNK_CHARS = 2_000_000
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 1_000_000
+CHUNK_CHARS = 1_000_000
+KEPT_WORDS = 200_000
+KEPT_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -200,17 +202,29 @@ def newly_assigned() -> re.Pattern:
     return re.compile("[" + "".join(map(re.escape, found)) + "]" if found else "(?!)")
 
 
-@lru_cache(maxsize=2)
-def _bpe(description: str) -> ByteBpe:
-    return ByteBpe(description)
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """The content of a vocabulary file, by default the byte-level one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
+def _token_arrays(bpe: ByteBpe, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """Token ids of the texts, for about ``CHUNK_CHARS`` characters at a time; NULL counts as empty."""
+    chunk, chars = [], 0
+    for value in texts:
+        chunk.append(value.as_py() or "")
+        chars += len(chunk[-1])
+        if chars >= CHUNK_CHARS:
+            yield bpe.encode(chunk)
+            chunk, chars = [], 0
+    yield bpe.encode(chunk)
+
+
+def _list_array(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of whole texts as array<int>; NULL and empty texts give an empty array.
 
@@ -219,16 +233,7 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        bpe, found, chunk, chars = _bpe(vocabulary), [], [], 0
-        for value in texts:
-            chunk.append(value.as_py() or "")
-            chars += len(chunk[-1])
-            if chars >= CHUNK_CHARS:
-                found += bpe.encode(chunk)
-                chunk, chars = [], 0
-        found += bpe.encode(chunk)
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        return pa.concat_arrays([_list_array(ids) for ids in _token_arrays(loaded(ByteBpe, vocabulary), texts)])
 
     return ids(text)
 
@@ -238,7 +243,21 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        bpe = _bpe(vocabulary)
+        bpe = loaded(ByteBpe, vocabulary)
         return pa.array([None if not a.is_valid else bpe.decode(a.values.to_numpy(zero_copy_only=False).tolist()) for a in arrays], pa.string())
 
     return texts(ids)
+
+
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """Struct of the token ids of a text (``ids``) and the text ``decoded`` from them, made in one go."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe, found = loaded(ByteBpe, vocabulary), []
+        for ids in _token_arrays(bpe, texts):
+            decoded = pa.array([bpe.decode(i.tolist()) for i in ids], pa.string())
+            found.append(pa.StructArray.from_arrays([_list_array(ids), decoded], ["ids", "decoded"]))
+        return pa.concat_arrays(found)
+
+    return both(text)

@@ -37,19 +37,14 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to BPE tokens, decode them again, and return count and digests of both."""
-    return encoded(read_table(spark, folder, "documents")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    coded = bpe.round_trip(F.col("text"), bpe.read_vocabulary())
+    return read_table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
-def encoded(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``token_ids`` and the text ``decoded`` from them."""
-    vocabulary = bpe.read_vocabulary()
-    return documents.withColumn("token_ids", bpe.encode(F.col("text"), vocabulary)).withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary))
-
-
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints are linked by steps of at most 2 bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -81,16 +76,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
-def with_language(documents: DataFrame) -> DataFrame:
-    """``documents`` with the struct ``found`` (``language``, ``score``), learned from their labelled texts."""
-    known = language_id.known_texts(documents.where(~held_out()))
-    return documents.withColumn("found", language_id.predict(F.col("text"), known))
+def language(documents: DataFrame) -> Column:
+    """The struct ``language``, ``score`` of each of the ``documents``, learned from their labelled texts."""
+    return language_id.predict(F.col("text"), language_id.known_texts(documents.where(~held_out())))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a held-out third shows how well it works."""
-    found = with_language(read_table(spark, folder, "documents"))
-    return found.select("doc_id", held_out().alias("held_out"), F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+    documents = read_table(spark, folder, "documents")
+    return documents.select("doc_id", language(documents).alias("found")).select("doc_id", held_out().alias("held_out"), F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
