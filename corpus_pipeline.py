@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontamination, jobs, language_id, simhash
+from tidyspark.llm import bpe, decontamination, jobs, language_id, simhash
 from tidyspark.llm.storage import stored
 from tidyspark.tables import read_table
 
@@ -18,35 +18,47 @@ ROW_KEY = "row_key"
 
 def with_known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be determined: NULL texts and texts without a letter."""
-    return jobs.with_language(documents).where(F.col("found.language") != language_id.UNDETERMINED).drop("found")
+    return documents.where(jobs.language(documents)["language"] != language_id.UNDETERMINED)
 
 
-def with_row_key(documents: DataFrame) -> DataFrame:
-    """``documents`` with a number for each row, as ids may repeat or be NULL; stored, so that all readers see the same numbers."""
-    return stored(documents.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-documents")
+def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
+    """``documents`` with a number for each row, as ids may repeat or be NULL, and the new column's name.
+
+    The name is one that the documents do not use. The rows are stored, so that all readers see the same numbers.
+    """
+    key = "row_key"
+    while key in documents.columns:
+        key += "_"
+    return stored(documents.withColumn(key, F.monotonically_increasing_id()), "numbered-documents"), key
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id; NULL comes last."""
-    rows = with_row_key(documents)
-    groups = simhash.near_duplicate_groups(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    kept = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order)[ROW_KEY].alias(ROW_KEY))
-    return rows.join(stored(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").select(documents.columns)
+    rows, key = numbered(documents)
+    groups = simhash.near_duplicate_groups(rows, key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order)[key].alias(key))
+    return rows.join(stored(kept.select(key), "kept"), key, "left_semi").select(documents.columns)
 
 
 def without_benchmark_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item, or a whole shorter item."""
-    rows = with_row_key(documents)
-    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), doc_id=ROW_KEY)
-    contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY)), "contaminated")
-    return rows.join(contaminated, ROW_KEY, "left_anti").select(documents.columns)
+    rows, key = numbered(documents)
+    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), doc_id=key)
+    contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(key)), "contaminated")
+    return rows.join(contaminated, key, "left_anti").select(documents.columns)
 
 
 def as_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts, and mark those whose tokens decode to the same text again (all should)."""
-    encoded = jobs.encoded(documents)
-    return encoded.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    """Add ``token_ids``, and ``round_trip``: whether they decode to the same text again (all should).
+
+    Raises ValueError if the documents have a column of one of these names.
+    """
+    if taken := {"token_ids", "round_trip"} & set(documents.columns):
+        raise ValueError(f"the documents already have the columns {sorted(taken)}")
+    coded = documents.select(F.struct(*documents.columns).alias("document"), bpe.round_trip(F.col("text"), bpe.read_vocabulary()).alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("document.text", F.lit(""))
+    return coded.select("document.*", F.col("coded.ids").alias("token_ids"), same.alias("round_trip"))
 
 
 STAGES = [
