@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import report
+from ..plans import report, upload_cleaning
 from ..session import ensure_checkpoint_dir
-from ..sources import csv_files, datasets, loader, records, uploads
+from ..sources import comparison, csv_files, datasets, loader, records, uploads
 from ..streaming import ingest
 from ..tables import read_table
 
@@ -109,6 +109,22 @@ def merged_datasets(spark: SparkSession, base: str, out_dir: str | None = None)
     return found.columns
 
 
+def drift(spark: SparkSession, base: str) -> DataFrame:
+    return comparison.upload_drift(_lines(spark, base), read_table(spark, base, "upload_files"))
+
+
+def matching_columns(spark: SparkSession, base: str) -> DataFrame:
+    return comparison.column_match(_lines(spark, base))
+
+
+def cleaned_uploads(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Clean every upload, write one CSV for each with a report, and return every cleaned cell."""
+    cleaned = upload_cleaning.clean_uploads(_lines(spark, base))
+    out_dir = out_dir or os.path.join(ensure_checkpoint_dir(spark), f"cleaned-uploads-{uuid.uuid4().hex}")
+    upload_cleaning.write_uploads(cleaned, read_table(spark, base, "upload_files"), out_dir)
+    return upload_cleaning.cleaned_cells(cleaned)
+
+
 ORDER_SHEET_COLUMNS = ["row_id", "order_ref", "priority", "is_open", "customer", "amount", "order_date", "ship_date",
                        "founded", "notes", "column_10", "column_11"]
 

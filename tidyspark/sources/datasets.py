@@ -57,17 +57,35 @@ class Datasets:
     columns: DataFrame    # one row per dataset and column: type and counts
 
 
-def merge_uploads(file_lines: DataFrame) -> Datasets:
-    """Merge all uploads of the same layout and infer the types of their columns from every value.
+@dataclass
+class UploadRecords:
+    lines: DataFrame    # file_id, line_no, line
+    choice: DataFrame   # file_id, dialect
+    uploads: DataFrame  # file_id, names, layout
+    data: DataFrame     # file_id, record_no, values, names, layout, fits: false for malformed records
 
-    A data record whose number of fields differs from the header's is malformed and set aside.
+
+def upload_records(file_lines: DataFrame) -> UploadRecords:
+    """The data records of all uploads with the layout of their upload.
+
+    A record whose number of fields differs from the header's is malformed.
     """
     lines = written(loader.repaired_lines(file_lines).select("file_id", "line_no", "line"), "repaired-lines")
     recs, choice = loader.chosen_records(lines)
     columns = uploads.table_columns(recs.filter(F.col("record_no") == 0)).select(
         "file_id", "names", F.array_join("names", ",").alias("layout"))
     data = records.attach_per_file(recs.filter(F.col("record_no") >= 1), columns)
-    fits = F.size("values") == F.size("names")
+    return UploadRecords(lines, choice, columns, data.withColumn("fits", F.size("values") == F.size("names")))
+
+
+def merge_uploads(file_lines: DataFrame) -> Datasets:
+    """Merge all uploads of the same layout and infer the types of their columns from every value.
+
+    Malformed records are set aside.
+    """
+    parsed = upload_records(file_lines)
+    lines, choice, columns, data = parsed.lines, parsed.choice, parsed.uploads, parsed.data
+    fits = F.col("fits")
     good = data.filter(fits).select("file_id", "record_no", "values", "layout")
 
     bad = data.filter(~fits).select("file_id", "record_no", "layout")
