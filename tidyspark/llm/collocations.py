@@ -3,8 +3,9 @@
 A phrase can only be frequent if both phrases that lack its first or last word are. A sample of the
 documents proposes phrases. One pass over all documents then counts the proposed phrases and their
 negative border: phrases that were not proposed though both of their parts were. If a border phrase
-turns out frequent, longer phrases may have been missed; further passes count what it makes possible,
-until no new one is found. So the result is exact, whatever the sample held.
+turns out frequent, longer phrases may have been missed. One more pass then counts all that can be
+built on such phrases, up to the greatest length, which closes the search. So the result is exact,
+whatever the sample held.
 
 Tasks look proposals up in a bitmap of their hashes, whose size is bounded. Where two hashes meet,
 some more phrases are counted and nothing is missed. The last pass counts frequent phrases by text.
@@ -12,7 +13,9 @@ some more phrases are counted and nothing is missed. The last pass counts freque
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +52,24 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = _mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
+_ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
+
+
+@lru_cache(maxsize=2)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word, wherever it stands.
+
+    Byte codes are weighted by powers of an odd number and summed up once. What a word adds to the
+    sum, divided by the power at its start, depends on its bytes only.
+    """
+    size = 1 << int(len(data)).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_ODD, size)[: len(data)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * _powers(_ODD_INVERSE, size)[starts])
 
 
 class Words(NamedTuple):
@@ -75,12 +96,7 @@ def split_words(texts: list[bytes], languages: np.ndarray) -> Words:
     word = _IS_WORD[data]
     edges = np.flatnonzero(np.diff(word, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    sizes = ends - starts
-    inside = np.flatnonzero(word)
-    offsets = np.arange(len(inside)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    powers = np.cumprod(np.full(sizes.max(initial=0) + 1, _ODD, np.uint64))
-    codes = _BYTE_CODES[data[inside]] * powers[offsets]
-    hashes = _mixed(np.add.reduceat(codes, np.cumsum(sizes) - sizes)) if len(starts) else np.zeros(0, np.uint64)
+    hashes = _word_hashes(data, starts, ends)
     piece = np.cumsum(_IS_BREAK[data], dtype=np.int32)[starts]
     owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
     phrases, complete = [_mixed(hashes + languages[owner])], [np.ones(len(hashes), bool)]
@@ -136,19 +152,35 @@ class Bitmap:
         return joined
 
 
-def _possible(words: Words, k: int, proposed: Bitmap) -> np.ndarray:
-    """Where phrases of ``k`` words start whose two parts of one word less are both proposed."""
-    if k == 1:
-        return words.complete[0]
-    part = proposed.has(words.phrases[k - 2])
+def _whole(words: Words, k: int, part: np.ndarray) -> np.ndarray:
+    """Where phrases of ``k`` words start whose two parts of one word less both start at a ``part``."""
     return words.complete[k - 1] & part & np.append(part[1:], False)
 
 
-def _counted(wanted: Callable[[Words, int], np.ndarray], max_words: int):
+def _possible(words: Words, proposed: Bitmap) -> list[np.ndarray]:
+    """Where phrases of 1, 2, ... words start whose two parts of one word less are both proposed."""
+    return [words.complete[0], *(_whole(words, k, proposed.has(words.phrases[k - 2])) for k in range(2, MAX_WORDS + 1))]
+
+
+def _missed(words: Words, proposed: Bitmap, failed: Bitmap) -> list[np.ndarray]:
+    """Where phrases start that ``_possible`` leaves out and that may be frequent because of the ``failed`` ones.
+
+    A part may be proposed, failed, or missed itself. So no frequent phrase stays uncounted, however
+    many words it has more than the failed phrase in it.
+    """
+    missed = [np.zeros(len(words.starts), bool)]
+    for k in range(2, MAX_WORDS + 1):
+        known = proposed.has(words.phrases[k - 2])
+        part = known | missed[-1] | failed.has(words.phrases[k - 2])
+        missed.append(_whole(words, k, part) & ~_whole(words, k, known))
+    return missed
+
+
+def _counted(wanted: Callable[[Words], list[np.ndarray]]):
     """Counts of the phrases that start where ``wanted`` says, summed up over a bounded number of phrases."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [[] for _ in range(max_words)], 0
+        waiting, held = [[] for _ in range(MAX_WORDS)], 0
 
         def counts() -> Iterator[pa.RecordBatch]:
             for k, hashes in enumerate(waiting, 1):
@@ -157,8 +189,8 @@ def _counted(wanted: Callable[[Words, int], np.ndarray], max_words: int):
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(n), k, np.int32)), pa.array(n)], ["phrase", "words", "n"])
 
         for _, words in _parts(batches):
-            for k, hashes in enumerate(waiting, 1):
-                hashes.append(words.phrases[k - 1][wanted(words, k)])
+            for hashes, phrases, places in zip(waiting, words.phrases, wanted(words)):
+                hashes.append(phrases[places])
                 held += len(hashes[-1])
             if held >= PHRASES_AT_ONCE:
                 yield from counts()
@@ -168,9 +200,44 @@ def _counted(wanted: Callable[[Words, int], np.ndarray], max_words: int):
     return count
 
 
-def _count_table(texts: DataFrame, wanted: Callable[[Words, int], np.ndarray], max_words: int, least: int) -> DataFrame:
+class Tally:
+    """Counts of phrases over several parts of a task; the text of each is put together only once."""
+
+    def __init__(self):
+        self.totals: Counter[str] = Counter()
+        self.hashes = np.zeros(0, np.uint64)
+        self.counts = np.zeros(0, np.int64)
+        #: Language, number of words and text of each phrase; ``places`` tells where that of each hash is.
+        self.rows: list[tuple[str, int, str]] = []
+        self.places = np.zeros(0, np.int64)
+
+    def add(self, names: list[str], words: Words, wanted: Bitmap) -> None:
+        for owner, n in enumerate(np.bincount(words.owner, minlength=len(names)).tolist()):
+            self.totals[names[owner]] += n
+        at = [np.flatnonzero(complete & wanted.has(phrases)) for complete, phrases in zip(words.complete, words.phrases)]
+        sizes = np.repeat(np.arange(1, MAX_WORDS + 1), [len(a) for a in at])
+        hashes, first, n = np.unique(np.concatenate([p[a] for p, a in zip(words.phrases, at)]), return_index=True, return_counts=True)
+        near = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[near] == hashes
+        known &= near < len(self.hashes)
+        self.counts[self.places[near[known]]] += n[known]
+        new, starts = ~known, np.concatenate(at)
+        places = len(self.rows) + np.arange(np.count_nonzero(new))
+        for i, k in zip(starts[first[new]].tolist(), sizes[first[new]].tolist()):
+            self.rows.append((names[words.owner[i]], k, words.text(i, k)))
+        self.counts = np.append(self.counts, n[new])
+        self.hashes, self.places = np.insert(self.hashes, near[new], hashes[new]), np.insert(self.places, near[new], places)
+
+    def batch(self) -> pa.RecordBatch:
+        """All counts, and the number of words of each language as a row of 0 words."""
+        languages, sizes, phrases = zip(*self.rows, *((name, 0, "") for name in self.totals)) if self.totals else ((), (), ())
+        counts = np.append(self.counts, np.array(list(self.totals.values()), np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.string()), pa.array(counts)], ["language", "words", "phrase", "n"])
+
+
+def _count_table(texts: DataFrame, wanted: Callable[[Words], list[np.ndarray]], least: int) -> DataFrame:
     """Hashes ``phrase`` of the wanted phrases that occur at least ``least`` times, and their ``words``."""
-    counts = texts.mapInArrow(_counted(wanted, max_words), "phrase long, words int, n long")
+    counts = texts.mapInArrow(_counted(wanted), "phrase long, words int, n long")
     return stored(counts.groupBy("phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase", "words"), "phrases")
 
 
@@ -183,40 +250,29 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, text: str
     """
     texts = documents.select(F.coalesce(language, F.lit("und")).alias("language"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text") > 0)
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
-    proposals = _count_table(sample, lambda words, k: words.complete[k - 1], MAX_WORDS - 1, min(MIN_IN_SAMPLE, min_count))
+    proposals = _count_table(sample, lambda words: words.complete[: MAX_WORDS - 1], min(MIN_IN_SAMPLE, min_count))
     bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_FOR_EACH * proposals.count()).bit_length()))
     context = documents.sparkSession.sparkContext
     proposed = Bitmap(bits).with_all(proposals)
-    before, now = None, context.broadcast(proposed)
-    frequent = []
-    while True:
-        old, new = before, now
-
-        def uncounted(words: Words, k: int) -> np.ndarray:
-            possible = _possible(words, k, new.value)
-            return possible & ~_possible(words, k, old.value) if old else possible
-
-        frequent.append(_count_table(texts, uncounted, MAX_WORDS, min_count))
-        failed = stored(frequent[-1].where(F.col("words") < MAX_WORDS).join(proposals.select("phrase"), "phrase", "left_anti"), "border-failures")
-        if failed.isEmpty():
-            break
-        proposals = proposals.union(failed)
-        proposed = proposed.with_all(failed)
-        before, now = now, context.broadcast(proposed)
+    known = context.broadcast(proposed)
+    frequent = [_count_table(texts, lambda words: _possible(words, known.value), min_count)]
+    failed = stored(frequent[0].where(F.col("words") < MAX_WORDS).join(proposals.select("phrase"), "phrase", "left_anti"), "border-failures")
+    if not failed.isEmpty():
+        added = context.broadcast(Bitmap(bits).with_all(failed))
+        frequent.append(_count_table(texts, lambda words: _missed(words, known.value, added.value), min_count))
     found = Bitmap(bits)
     for table in frequent:
         found = found.with_all(table)
     wanted = context.broadcast(found)
 
     def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
         for names, words in _parts(batches):
-            languages, totals = np.unique(np.array(names, object)[words.owner].astype(str), return_counts=True)
-            rows = [(name, 0, "", n) for name, n in zip(languages.tolist(), totals.tolist())]
-            for k in range(1, MAX_WORDS + 1):
-                at = np.flatnonzero(words.complete[k - 1] & wanted.value.has(words.phrases[k - 1]))
-                _, first, n = np.unique(words.phrases[k - 1][at], return_index=True, return_counts=True)
-                rows += [(names[words.owner[i]], k, words.text(i, k), count) for i, count in zip(at[first].tolist(), n.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["language", "words", "phrase", "n"])
+            tally.add(names, words, wanted.value)
+            if len(tally.rows) >= PHRASES_AT_ONCE // 8:
+                yield tally.batch()
+                tally = Tally()
+        yield tally.batch()
 
     counts = texts.mapInArrow(with_text, "language string, words int, phrase string, n long")
     return counts.groupBy("language", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
