@@ -95,11 +95,17 @@ def fill_summary(df: DataFrame, id_column: str = "row_id", sparse_share: float =
     row = df.agg(*aggs).first()
     rows = row["__rows"]
     non_null = [row[f"__c{i}"] for i in range(len(cols))]
+    return summarised(rows, cols, non_null, row["__min"], row["__max"], sparse_share)
+
+
+def summarised(rows: int, columns: list[str], non_null: list[int], min_filled: int | None, max_filled: int | None,
+               sparse_share: float = 0.8) -> FillSummary:
+    """The summary of counts already taken, with its sparse columns marked."""
     # sparse: NULL count at least sparse_share of the rows (at least, not more than),
     # compared in exact fractions so 80% of 15 rows is 12, not 12.000000000000002
     share = Fraction(str(sparse_share))
     sparse = [rows > 0 and (rows - n) * share.denominator >= share.numerator * rows for n in non_null]
-    return FillSummary(rows, cols, non_null, row["__min"], row["__max"], sparse)
+    return FillSummary(rows, columns, non_null, min_filled, max_filled, sparse)
 
 
 TRAILING_SCHEMA = T.StructType([
@@ -159,7 +165,11 @@ class OverflowFinding:
 
 def detect_overflow(name: str, df: DataFrame, id_column: str = "row_id") -> OverflowFinding:
     """Three indicators that fields spilled into extra columns, a verdict, the columns and the anchor."""
-    s = fill_summary(df, id_column)
+    return overflow_of(name, fill_summary(df, id_column))
+
+
+def overflow_of(name: str, s: FillSummary) -> OverflowFinding:
+    """The same decision from a summary that is at hand."""
     if s.rows == 0:
         return OverflowFinding(name, False, False, False, False, [], None)
     tail = s.trailing_sparse()

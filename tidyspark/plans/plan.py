@@ -194,12 +194,29 @@ def impact(df: DataFrame, plan: Sequence[Step], id_column: str = "row_id",
     return counts, log
 
 
+PRESERVATION_SCHEMA = "input_rows long, output_rows long, lost_ids long, added_ids long, repeated_ids long, preserved boolean"
+
+
+def id_fingerprint(df: DataFrame, id_column: str = "row_id") -> DataFrame:
+    """One row that stands for all ids of a table, in any order: their number and two sums of 64-bit hashes."""
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), col_of(id_column)).cast("decimal(28,0)")).alias(seed)
+    return df.agg(F.count(F.lit(1)).alias("rows"), total("one"), total("two"))
+
+
 def rows_preserved(before: DataFrame, after: DataFrame, id_column: str = "row_id") -> DataFrame:
     """One row: input and output rows, ids lost, ids added, ids repeated, and whether the rows are intact.
 
-    Exact: the ids of both sides are counted per id (map-side combined) and
-    matched with a full outer join on the id.
+    Equal fingerprints settle the usual case in one aggregate, without a shuffle of ids; an id that the
+    input repeats may then stay repeated. Only tables whose fingerprints differ are compared id by id.
     """
+    first, second = id_fingerprint(before, id_column).union(id_fingerprint(after, id_column)).collect()
+    if first == second:
+        return before.sparkSession.createDataFrame([(first["rows"], second["rows"], 0, 0, 0, True)], PRESERVATION_SCHEMA)
+    return differing_rows(before, after, id_column)
+
+
+def differing_rows(before: DataFrame, after: DataFrame, id_column: str = "row_id") -> DataFrame:
+    """What ``rows_preserved`` returns, counted exactly: ids are counted on both sides and matched by a full join."""
     b = before.groupBy(col_of(id_column).alias("__id")).agg(F.count(F.lit(1)).alias("nb"))
     a = after.groupBy(col_of(id_column).alias("__id")).agg(F.count(F.lit(1)).alias("na"))
     m = b.join(a, "__id", "full")
