@@ -35,8 +35,8 @@ MIN_IN_SAMPLE = 2
 #: Bits of the bitmap of proposals: 16 for each, and at most 2**29 (64 MB).
 BITS_FOR_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 29
 #: Bytes of text split into words at once, and phrases counted at once.
-TEXT_AT_ONCE = 1 << 21
-PHRASES_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 18
+PHRASES_AT_ONCE = 1 << 20
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
@@ -269,7 +269,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, text: str
         tally = Tally()
         for names, words in _parts(batches):
             tally.add(names, words, wanted.value)
-            if len(tally.rows) >= PHRASES_AT_ONCE // 8:
+            if len(tally.rows) >= PHRASES_AT_ONCE // 4:
                 yield tally.batch()
                 tally = Tally()
         yield tally.batch()
