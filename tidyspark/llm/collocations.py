@@ -208,7 +208,9 @@ class Tally:
         self.hashes = np.zeros(0, np.uint64)
         self.counts = np.zeros(0, np.int64)
         #: Language, number of words and text of each phrase; ``places`` tells where that of each hash is.
-        self.rows: list[tuple[str, int, str]] = []
+        self.languages: list[str] = []
+        self.sizes: list[int] = []
+        self.phrases: list[str] = []
         self.places = np.zeros(0, np.int64)
 
     def add(self, names: list[str], words: Words, wanted: Bitmap) -> None:
@@ -222,15 +224,18 @@ class Tally:
         known &= near < len(self.hashes)
         self.counts[self.places[near[known]]] += n[known]
         new, starts = ~known, np.concatenate(at)
-        places = len(self.rows) + np.arange(np.count_nonzero(new))
+        places = len(self.phrases) + np.arange(np.count_nonzero(new))
         for i, k in zip(starts[first[new]].tolist(), sizes[first[new]].tolist()):
-            self.rows.append((names[words.owner[i]], k, words.text(i, k)))
+            self.languages.append(names[words.owner[i]])
+            self.sizes.append(k)
+            self.phrases.append(words.text(i, k))
         self.counts = np.append(self.counts, n[new])
         self.hashes, self.places = np.insert(self.hashes, near[new], hashes[new]), np.insert(self.places, near[new], places)
 
     def batch(self) -> pa.RecordBatch:
         """All counts, and the number of words of each language as a row of 0 words."""
-        languages, sizes, phrases = zip(*self.rows, *((name, 0, "") for name in self.totals)) if self.totals else ((), (), ())
+        none = [0] * len(self.totals)
+        languages, sizes, phrases = self.languages + list(self.totals), self.sizes + none, self.phrases + [""] * len(none)
         counts = np.append(self.counts, np.array(list(self.totals.values()), np.int64))
         return pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.string()), pa.array(counts)], ["language", "words", "phrase", "n"])
 
@@ -269,7 +274,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, text: str
         tally = Tally()
         for names, words in _parts(batches):
             tally.add(names, words, wanted.value)
-            if len(tally.rows) >= PHRASES_AT_ONCE // 4:
+            if len(tally.phrases) >= PHRASES_AT_ONCE:
                 yield tally.batch()
                 tally = Tally()
         yield tally.batch()
