@@ -61,3 +61,15 @@ def test_sparse_line_numbers_keep_chunks_small_and_records_right(spark):
     got = {tuple(r) for r in records.csv_scan_text(fl, chunk_lines=2).collect()}
     expected = _expected([(9, n, line) for _, n, line, _, _ in rows], "dq")
     assert got == expected
+
+
+def test_lines_without_quote_marks_are_split_apart_from_the_rest(spark):
+    lines = ["a|b", "1|", '"x|y"|2', '"open', "still", 'end"|3']
+    fl = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)], "file_id long, line_no long, line string")
+    whole, rest = records._plain_lines(records.line_states(fl, ("dq",)))
+    assert [r.fields for r in whole.orderBy("line_no").collect()] == [["a", "b"], ["1", ""]]
+    assert sorted(r.line_no for r in rest.collect()) == [3, 4, 5, 6]
+    found = {r.record_no: r["values"] for r in records.scan_records(fl, ("dq",)).collect()}
+    assert found == {0: ["a", "b"], 1: ["1", None], 2: ["x|y", "2"], 3: ["open\nstill\nend", "3"]}
+    filled = {(r.field_no, r.present, r.non_null) for r in records.filled_fields(fl, ("dq",)).collect()}
+    assert filled == {(1, 3, 3), (2, 3, 2)}

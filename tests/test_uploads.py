@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidyspark.functions.names import snake_case_columns, strict_columns
 from tidyspark.sources import records, uploads
 from csv_brute_force import parse_file
@@ -131,3 +133,12 @@ def test_header_only_file_and_upload_without_lines(spark):
     assert (health[3].separator, health[3].records) == (";", 1)
     choice = {r.file_id: (r.dialect, r.score, r.width) for r in uploads.dialect_select(lines).collect()}
     assert choice[1] == ("dq", 0, 0)
+
+
+def test_damage_is_judged_from_bytes_as_from_decoded_text(spark):
+    lines = spark.createDataFrame([(bytearray([65, b]),) for b in range(256)], "raw binary").withColumn("utf8", F.decode("raw", "ISO-8859-1"))
+    for charset in uploads.CHARSETS[1:]:
+        decoded = uploads._decoded(F.col("raw"), F.col("utf8"), charset)
+        bad, control = uploads._damage(F.col("raw"), F.col("utf8"), charset)
+        differing = lines.filter((bad != decoded.contains("\ufffd")) | (control != decoded.rlike("[\\x{80}-\\x{9F}]")))
+        assert differing.count() == 0, charset

@@ -41,7 +41,8 @@ class CleanedUploads:
 
 def tidied(value: Column) -> Column:
     """The value without outer and doubled spaces; NULL if it stands for a missing one."""
-    plain = F.regexp_replace(text.strip(value), " {2,}", " ")
+    plain = text.strip(value)
+    plain = F.when(plain.contains("  "), F.regexp_replace(plain, " {2,}", " ")).otherwise(plain)
     return F.when(~F.lower(plain).isin(text.CLEAN_PLACEHOLDERS), plain)
 
 
@@ -143,9 +144,9 @@ def _require_all_records(before: DataFrame, after: DataFrame) -> None:
 
 def _report(recs: DataFrame, columns: DataFrame) -> DataFrame:
     """Per upload and column: records, changed and missing values, the type that all values fit, and the treatments."""
-    value = F.try_element_at("values", F.col("p") + 1)
-    found = recs.select("file_id", "values", "changed", F.posexplode("names").alias("p", "column_name")).groupBy("file_id", "p").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.try_element_at("changed", F.col("p") + 1)).alias("changed_values"),
+    value = F.col("cell.values")
+    found = recs.select("file_id", F.posexplode(F.arrays_zip("values", "changed")).alias("p", "cell")).groupBy("file_id", "p").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("cell.changed").alias("changed_values"),
         F.count_if(value.isNull()).alias("missing_values"),
         F.bit_and(F.when(value.isNotNull(), datasets.possible_types(value))).alias("bits"))
     treatments = F.array_compact(F.array(*[F.when(F.array_contains(t, F.col("p") + 1), F.lit(t)) for t in TREATMENTS]))

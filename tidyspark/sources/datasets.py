@@ -39,7 +39,9 @@ def typed_value(value: Column, data_type: str) -> Column:
 
 def possible_types(value: Column) -> Column:
     """One bit for each of ``TYPES`` that the value could be."""
-    return sum((F.when(typed_value(value, t).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(TYPES)), F.lit(0))
+    bits = sum((F.when(typed_value(value, t).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(TYPES)), F.lit(0))
+    # numbers, dates, true and false begin with one of these; most text needs no further test
+    return F.when(F.substring(text.strip(value), 1, 1).isin(*"0123456789+-.tTfF"), bits).otherwise(F.lit(0))
 
 
 def merged_type(bits: Column) -> Column:

@@ -104,18 +104,27 @@ def _pattern_for(builder, dialect: Column, sep: Column, names: list[str]) -> Col
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def _quote_of(dialect: Column) -> Column:
+    return F.when(dialect == "sq", F.lit("'")).when(dialect == "none", F.lit(None)).otherwise(F.lit('"'))
+
+
 def distinct_lines(file_lines: DataFrame, with_raw: bool = False) -> DataFrame:
     """One row per (file_id, line_no): repeated deliveries of a line count once."""
     cols = ["file_id", "line_no", "line"] + (["raw"] if with_raw else [])
     return file_lines.select(*cols).dropDuplicates(["file_id", "line_no"])
 
 
+def without_cr(line: Column) -> Column:
+    """Drop one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.regexp_replace(line, "\r\\z", "")).otherwise(line)
+
+
 def clean_line(line: Column, first: Column, drop_cr: bool = True) -> Column:
     """Drop one trailing carriage return, and a leading byte-order mark on the file's first line.
 
     ``drop_cr=False`` keeps carriage returns, for files known to end lines with ``\\n`` only.
     """
-    no_cr = F.regexp_replace(line, "\r\\z", "") if drop_cr else line
+    no_cr = without_cr(line) if drop_cr else line
     return F.when(first, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -135,7 +144,7 @@ def _possible_dialects(line: Column) -> Column:
     A quote mark counts only where it opens a field, and a backslash only between quotes. So a file
     without such marks has one parse, whatever the dialect.
     """
-    opens = {q: F.bool_or(line.rlike(f"(?:^\ufeff?|[,;\t|]){q}")) for q in ('"', "'")}
+    opens = {q: F.bool_or(line.contains(q) & line.rlike(f"(?:^\ufeff?|[,;\t|]){q}")) for q in ('"', "'")}
     escapes = F.bool_or(line.contains("\\"))
     return F.array_compact(F.array(
         F.lit("dq"), F.when(opens['"'] & escapes, F.lit("bs")), F.when(opens['"'] | opens["'"], F.lit("sq")),
@@ -226,20 +235,18 @@ def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
     lines = lines.dropDuplicates(["file_id", "dialect", "chunk", "line_no"])
     lines = lines.withColumn("text", clean_line(F.col("line"), F.col("line_no") == F.col("first_line_no"), drop_cr))
 
-    quote = F.when(F.col("dialect") == "sq", F.lit("'")).when(F.col("dialect") == "none", F.lit(None)).otherwise(F.lit('"'))
+    quote = _quote_of(F.col("dialect"))
     quoted_line = F.coalesce(F.col("text").contains(quote), F.lit(False))
     d, s, t = F.col("dialect"), F.col("separator"), F.col("text")
     named = list(dialects) if isinstance(dialects, (list, tuple)) else DIALECT_ORDER
-    lines = lines.withColumns({
-        "quote": quote, "open_re": _pattern_for(open_pattern, d, s, named),
-        "field_re": _pattern_for(field_pattern, d, s, named)})
-    e0 = F.regexp_like(t, F.col("open_re"))
-    e1 = F.regexp_like(F.concat(F.col("quote"), t), F.col("open_re"))
+    open_re = _pattern_for(open_pattern, d, s, named)
+    e0 = F.regexp_like(t, open_re)
+    e1 = F.regexp_like(F.concat(quote, t), open_re)
     lines = lines.withColumns({
         "quoted_line": quoted_line,
         "e0": F.when(quoted_line, e0.cast("int")).otherwise(F.lit(0)),
         "e1": F.when(quoted_line, e1.cast("int")).otherwise(F.lit(1)),
-    })
+    }).select("file_id", "dialect", "chunk", "line_no", "text", "separator", "quoted_line", "first_line_no", "e0", "e1")
 
     # level 1: compose within each chunk, for both possible chunk entry states
     part = ["file_id", "dialect", "chunk"]
@@ -275,14 +282,27 @@ def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
     start = F.when(F.col("entry") == 0, F.col("s0")).otherwise(F.col("s1"))
     starts = F.when(F.col("entry") == 0, F.col("c0")).otherwise(F.col("c1"))
     return out.select(
-        "file_id", "dialect", "line_no", "text", "separator", "quoted_line", "first_line_no", "quote", "field_re",
+        "file_id", "dialect", "line_no", "text", "separator", "quoted_line", "first_line_no",
         start.alias("start"), (F.col("offset") + starts - 1).cast("bigint").alias("record_no"))
 
 
+def _plain_lines(states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines that are a whole record without quote marks, with their ``fields``; all other lines).
+
+    Most lines are plain: splitting them at the separator is all that they need.
+    """
+    plain = ~F.col("quoted_line") & (F.col("start") == 0)
+    # a pattern of one character, or one escaped sign, splits without a regular expression
+    sep_re = F.when(F.col("separator") == "|", F.lit("\\|")).otherwise(F.col("separator"))
+    whole = states.filter(plain & F.col("text").isNotNull()).withColumn("fields", F.split("text", sep_re, -1))
+    return whole, states.filter(~plain)
+
+
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``: the line's field fragments as (open, content, close, after, plain) structs."""
+    """Add ``tokens``: the field fragments, as (open, content, close, after, plain) structs, of lines that are not plain."""
     s, t = F.col("separator"), F.col("text")
-    scanned = F.when(F.col("start") == 1, F.concat(F.col("quote"), t)).otherwise(t)
+    lines = lines.withColumn("field_re", _pattern_for(field_pattern, F.col("dialect"), s, DIALECT_ORDER))
+    scanned = F.when(F.col("start") == 1, F.concat(_quote_of(F.col("dialect")), t)).otherwise(t)
     lines = lines.withColumn("scanned", F.when(F.col("quoted_line"), scanned))
     groups = {f"g{i}": F.regexp_extract_all(F.col("scanned"), F.col("field_re"), i) for i in range(1, 7)}
     lines = lines.withColumns(groups)
@@ -292,17 +312,11 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     regex_tokens = F.arrays_zip(
         F.slice("g1", 1, n).alias("open"), F.slice("g2", 1, n).alias("content"), F.slice("g3", 1, n).alias("close"),
         F.slice("g4", 1, n).alias("after"), F.slice("g5", 1, n).alias("plain"))
-    sep_re = F.when(s == "|", F.lit("\\|")).when(s == "\t", F.lit("\\t")).otherwise(s)
-    plain_tokens = F.transform(F.split(t, sep_re, -1), lambda x: F.struct(
-        F.lit("").alias("open"), F.lit("").alias("content"), F.lit("").alias("close"), F.lit("").alias("after"),
-        x.alias("plain")))
     # a line without quote characters that starts inside a quoted value continues it whole
     inside_tokens = F.array(F.struct(F.lit("\u0001").alias("open"), t.alias("content"), F.lit("").alias("close"),
                                      F.lit("").alias("after"), F.lit("").alias("plain")))
-    tokens = (F.when(F.col("quoted_line"), regex_tokens)
-              .when(F.col("start") == 1, inside_tokens)
-              .otherwise(plain_tokens))
-    return lines.withColumn("tokens", tokens).drop("scanned", "g1", "g2", "g3", "g4", "g5", "g6", "n_tok")
+    tokens = F.when(F.col("quoted_line"), regex_tokens).otherwise(inside_tokens)
+    return lines.withColumn("tokens", tokens).drop("field_re", "scanned", "g1", "g2", "g3", "g4", "g5", "g6", "n_tok")
 
 
 def _unescape(content: Column, dialect: Column) -> Column:
@@ -326,7 +340,9 @@ def scan_records(file_lines: DataFrame, dialects: Dialects = ("dq",),
     shuffle; only the lines of records that span lines are grouped by record.
     """
     states = line_states(file_lines, dialects, chunk_lines, max_broadcast, drop_cr)
-    lines = _with_tokens(states)
+    whole, rest = _plain_lines(states)
+    plain = whole.select("file_id", "dialect", "record_no", F.transform("fields", lambda v: F.when(v != "", v)).alias("values"))
+    lines = _with_tokens(rest)
     last = F.element_at(F.col("tokens"), -1)
     ends_open = (last["open"] != "") & (last["close"] == "")
     lines = lines.withColumn("multi", (F.col("start") == 1) | ends_open)
@@ -364,7 +380,7 @@ def scan_records(file_lines: DataFrame, dialects: Dialects = ("dq",),
     multi_out = fields.groupBy("file_id", "dialect", "record_no").agg(
         F.sort_array(F.collect_list(F.struct("field_no", "value"))).alias("f")).select(
         "file_id", "dialect", "record_no", F.transform("f", lambda x: x["value"]).alias("values"))
-    return single.unionByName(multi_out)
+    return plain.unionByName(single).unionByName(multi_out)
 
 
 def filled_fields(file_lines: DataFrame, dialects: Dialects = None) -> DataFrame:
@@ -373,7 +389,9 @@ def filled_fields(file_lines: DataFrame, dialects: Dialects = None) -> DataFrame
     Only marks of empty and filled fields are gathered, no text. So a stray quote mark that swallows
     the rest of a file under one dialect costs no more than any other value.
     """
-    lines = _with_tokens(line_states(file_lines, dialects)).filter(F.col("record_no") >= 1)
+    whole, rest = _plain_lines(line_states(file_lines, dialects).filter(F.col("record_no") >= 1))
+    plain = whole.select("file_id", "dialect", F.lit(0).cast("long").alias("before"), F.transform("fields", lambda v: v != "").alias("filled"))
+    lines = _with_tokens(rest)
     last = F.element_at(F.col("tokens"), -1)
     begun = F.slice("tokens", F.col("start") + 1, F.size("tokens"))
     lines = lines.select(
@@ -383,10 +401,12 @@ def filled_fields(file_lines: DataFrame, dialects: Dialects = None) -> DataFrame
     earlier = Window.partitionBy("file_id", "dialect", "record_no").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1)
     several = lines.filter("multi").withColumn("before", F.coalesce(F.sum(F.size("filled")).over(earlier), F.lit(0)))
-    fields = lines.filter("not multi").withColumn("before", F.lit(0).cast("long")).unionByName(several).select(
-        "file_id", "dialect", "before", F.posexplode("filled").alias("pos0", "is_filled"))
+    marks = lines.filter("not multi").withColumn("before", F.lit(0).cast("long")).unionByName(several).select(*plain.columns)
+    # few records differ in which fields they fill, so equal ones are counted before their fields are told apart
+    alike = plain.unionByName(marks).groupBy(*plain.columns).agg(F.count(F.lit(1)).alias("n"))
+    fields = alike.select("file_id", "dialect", "before", "n", F.posexplode("filled").alias("pos0", "is_filled"))
     return fields.groupBy("file_id", "dialect", (F.col("before") + F.col("pos0") + 1).cast("int").alias("field_no")).agg(
-        F.count(F.lit(1)).alias("present"), F.count_if("is_filled").alias("non_null"))
+        F.sum("n").alias("present"), F.sum(F.when(F.col("is_filled"), F.col("n")).otherwise(0)).alias("non_null"))
 
 
 def scan_fields(file_lines: DataFrame, dialects: Dialects = ("dq",),

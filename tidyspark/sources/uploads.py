@@ -120,8 +120,19 @@ def _decoded(raw_no_bom: Column, utf8_text: Column, charset: str) -> Column:
     return F.translate(latin1, _HIGH_HALF, _high_half(charset))
 
 
-def _damage(t: Column) -> tuple[Column, Column]:
-    return t.contains("\ufffd"), t.rlike("[\\x{80}-\\x{9F}]")
+def _damage(raw_no_bom: Column, utf8_text: Column, charset: str) -> tuple[Column, Column]:
+    """Whether the line, decoded with ``charset``, holds U+FFFD, and whether it holds a C1 control character."""
+    if charset == "UTF-8":
+        return utf8_text.contains("\ufffd"), utf8_text.rlike("[\\x{80}-\\x{9F}]")
+    # a single-byte charset decodes each byte by itself, so the bytes that give such characters tell
+    latin1 = F.decode(raw_no_bom, "ISO-8859-1")
+    decoded = _HIGH_HALF if charset == "ISO-8859-1" else _high_half(charset)
+
+    def has(is_bad) -> Column:
+        found = "".join(f"\\x{{{ord(b):X}}}" for b, c in zip(_HIGH_HALF, decoded) if is_bad(c))
+        return latin1.rlike(f"[{found}]") if found else F.lit(False)
+
+    return has(lambda c: c == "\ufffd"), has(lambda c: "\x80" <= c <= "\x9f")
 
 
 def _without_bom(lines: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def _damage_mask(lines: DataFrame) -> DataFrame:
     when it holds a C1 control character (0 for ASCII lines)."""
     mask = F.lit(0)
     for i, cs in enumerate(CHARSETS):
-        bad, c1 = _damage(_decoded(F.col("raw_nb"), F.col("utf8"), cs))
+        bad, c1 = _damage(F.col("raw_nb"), F.col("utf8"), cs)
         mask = mask + F.when(bad, F.lit(1 << (2 * i))).otherwise(F.lit(0)) \
             + F.when(c1, F.lit(1 << (2 * i + 1))).otherwise(F.lit(0))
     return lines.withColumn("mask", F.when(F.col("high"), mask).otherwise(F.lit(0)))
@@ -194,7 +205,8 @@ def encoding_repair(file_lines: DataFrame, max_broadcast: int = records.BROADCAS
         d = _decoded(F.col("raw_nb"), F.col("utf8"), cs)
         decoded = F.when(F.col("charset") == cs, d) if decoded is None else decoded.when(F.col("charset") == cs, d)
     decoded = F.when(F.col("high"), decoded).otherwise(F.col("utf8"))
-    return lines.select("file_id", "line_no", "charset", F.regexp_replace(decoded, "\r\\z", "").alias("line"))
+    return lines.select("file_id", "line_no", "charset", decoded.alias("decoded")).select(
+        "file_id", "line_no", "charset", records.without_cr(F.col("decoded")).alias("line"))
 
 
 def header_fields(fields: DataFrame) -> DataFrame:
