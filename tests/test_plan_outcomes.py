@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidyspark.operators.audit import validate_table
 from tidyspark.plans import plan as planning
 from tidyspark.plans.outcome import plan_outcomes
 from tidyspark.plans.plan import Step
 from tidyspark.plans.report import quality_report
-from tidyspark.plans.shared import changed_rows, share_columns
+from tidyspark.plans.shared import changed_rows, share_columns, valid_plans
 
 PLANS = {
     1: [Step("trim_whitespace", "city", "collapse"), Step("null_placeholders", "city"), Step("rename_column", "city", "town"), Step("change_case", "town", "upper")],
@@ -77,3 +78,14 @@ def test_ids_repeated_by_the_input_are_no_loss(spark):
     assert planning.rows_preserved(twice, twice.orderBy("row_id")).first().preserved
     swapped = spark.createDataFrame([(1,), (2,), (2,)], "row_id long")
     assert not planning.rows_preserved(twice, swapped).first().preserved
+
+
+def test_plans_are_validated_together_as_each_on_its_own(sheet):
+    targets = [("city", "string", None, None), ("price", "double", 0.0, 100.0)]
+    for wanted in (targets[1:2], targets[:2], [("note", "string", None, None)], []):
+        shared = share_columns(sheet.filter("price <> 'free' and note is not null"), PLANS)
+        alone = {}
+        for plan_id, plan in PLANS.items():
+            table = planning.apply_plan(sheet.filter("price <> 'free' and note is not null"), plan).table
+            alone[plan_id] = all(r.passed for r in validate_table("t", table, wanted).collect()) if wanted else None
+        assert valid_plans(shared, wanted) == alone
