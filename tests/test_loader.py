@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from tidyspark.sources import loader
+import pytest
+
+from tidyspark.sources import datasets, loader, records, uploads
 
 
 def _lines(spark, files):
@@ -60,3 +62,17 @@ def test_staff_recognition_names_what_is_left_out(spark):
         (2, ["id", "salary"], ["grade", "id_2"], False),
     ]
     assert {r.file_id for r in loader.staff_layout(headers).collect()} == {1}
+
+
+@pytest.mark.parametrize("load", [
+    lambda lines, files: loader.chosen_records(lines.select("file_id", "line_no", "line")),
+    lambda lines, files: datasets.merge_uploads(lines),
+    lambda lines, files: uploads.upload_health(files, lines)], ids=["records", "datasets", "health"])
+def test_lines_are_scanned_once_for_the_dialect_choice_and_the_parse(spark, monkeypatch, load):
+    texts = ["a,b", '1,"x', 'y"', "'2,z'", "3,4,5"]
+    lines = spark.createDataFrame([(1, i, t, t.encode()) for i, t in enumerate(texts)], "file_id long, line_no long, line string, raw binary")
+    files = spark.createDataFrame([(1, "a.csv", None)], "file_id long, file_name string, uploaded_at timestamp_ntz")
+    scans, scan = [], records.line_states
+    monkeypatch.setattr(records, "line_states", lambda *args, **named: scans.append(args) or scan(*args, **named))
+    load(lines, files)
+    assert len(scans) == 1

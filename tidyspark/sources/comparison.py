@@ -58,8 +58,8 @@ def upload_drift(file_lines: DataFrame, uploads_table: DataFrame) -> DataFrame:
 
     values = written(kept.select("file_id", F.posexplode("values").alias("p", "value")).filter("value is not null")
                      .groupBy("file_id", "p", "value").agg(F.count(F.lit(1)).alias("n")), "upload-values")
-    own = values.groupBy("file_id", "p").agg(F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"),
-                                             F.bit_and(datasets.possible_types(F.col("value"))).alias("bits"))
+    own = datasets.with_possible_types(values).groupBy("file_id", "p").agg(F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"),
+                                             F.bit_and("bits").alias("bits"))
     # a value is new in the first upload that has it
     dated = records.attach_per_file(values, uploads.select("file_id", "layout", "uploaded_at"))
     new = dated.groupBy("layout", "p", "value").agg(F.min(F.struct("uploaded_at", "file_id")).alias("first")).groupBy(

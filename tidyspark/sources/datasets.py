@@ -23,7 +23,11 @@ TYPES = ["boolean", "bigint", "double", "date", "timestamp"]
 
 def typed_value(value: Column, data_type: str) -> Column:
     """The value as ``data_type``, without spaces around it, or NULL if it is none. Text stays as it is."""
-    plain = text.strip(value)
+    return _typed(text.strip(value), value, data_type)
+
+
+def _typed(plain: Column, value: Column, data_type: str) -> Column:
+    """``typed_value`` of a value whose text without outer spaces is ``plain``."""
     if data_type == "boolean":
         return F.when(F.lower(plain).isin("true", "false"), F.lower(plain) == "true")
     if data_type == "bigint":
@@ -37,11 +41,20 @@ def typed_value(value: Column, data_type: str) -> Column:
     return value
 
 
-def possible_types(value: Column) -> Column:
-    """One bit for each of ``TYPES`` that the value could be."""
-    bits = sum((F.when(typed_value(value, t).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(TYPES)), F.lit(0))
+def possible_types(value: Column, plain: Column | None = None) -> Column:
+    """One bit for each of ``TYPES`` that the value could be. ``plain`` is the value without spaces around it, if known."""
+    plain = text.strip(value) if plain is None else plain
+    fits = {t: _typed(plain, plain, t).isNotNull() for t in TYPES}
+    for t, length in {"date": 10, "timestamp": 19}.items():
+        fits[t] = (F.length(plain) == length) & fits[t]
+    bits = sum((F.when(fits[t], F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(TYPES)), F.lit(0))
     # numbers, dates, true and false begin with one of these; most text needs no further test
-    return F.when(F.substring(text.strip(value), 1, 1).isin(*"0123456789+-.tTfF"), bits).otherwise(F.lit(0))
+    return F.when(F.substring(plain, 1, 1).isin(*"0123456789+-.tTfF"), bits).otherwise(F.lit(0))
+
+
+def with_possible_types(values: DataFrame) -> DataFrame:
+    """Add ``bits``, the ``possible_types`` of each row's ``value``; spaces around it are taken off once."""
+    return values.withColumn("plain", text.strip("value")).withColumn("bits", possible_types(F.col("value"), F.col("plain"))).drop("plain")
 
 
 def merged_type(bits: Column) -> Column:
@@ -61,8 +74,7 @@ class Datasets:
 
 @dataclass
 class UploadRecords:
-    lines: DataFrame    # file_id, line_no, line
-    choice: DataFrame   # file_id, dialect
+    states: DataFrame   # file_id, record_no, line_no, text: every line with its record
     uploads: DataFrame  # file_id, names, layout
     data: DataFrame     # file_id, record_no, values, names, layout, fits: false for malformed records
 
@@ -73,11 +85,12 @@ def upload_records(file_lines: DataFrame) -> UploadRecords:
     A record whose number of fields differs from the header's is malformed.
     """
     lines = written(loader.repaired_lines(file_lines).select("file_id", "line_no", "line"), "repaired-lines")
-    recs, choice = loader.chosen_records(lines)
+    states, _ = loader.chosen_states(lines)
+    recs = written(records.joined_records(states), "records")
     columns = uploads.table_columns(recs.filter(F.col("record_no") == 0)).select(
         "file_id", "names", F.array_join("names", ",").alias("layout"))
     data = records.attach_per_file(recs.filter(F.col("record_no") >= 1), columns)
-    return UploadRecords(lines, choice, columns, data.withColumn("fits", F.size("values") == F.size("names")))
+    return UploadRecords(states.select("file_id", "record_no", "line_no", "text"), columns, data.withColumn("fits", F.size("values") == F.size("names")))
 
 
 def merge_uploads(file_lines: DataFrame) -> Datasets:
@@ -86,19 +99,18 @@ def merge_uploads(file_lines: DataFrame) -> Datasets:
     Malformed records are set aside.
     """
     parsed = upload_records(file_lines)
-    lines, choice, columns, data = parsed.lines, parsed.choice, parsed.uploads, parsed.data
+    columns, data = parsed.uploads, parsed.data
     fits = F.col("fits")
     good = data.filter(fits).select("file_id", "record_no", "values", "layout")
 
     bad = data.filter(~fits).select("file_id", "record_no", "layout")
-    states = records.line_states(lines, choice.select("file_id", "dialect")).select("file_id", "record_no", "line_no", "text")
-    malformed = states.join(bad, ["file_id", "record_no"]).groupBy("file_id", "record_no", "layout").agg(
+    malformed = parsed.states.join(bad, ["file_id", "record_no"]).groupBy("file_id", "record_no", "layout").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n").alias("text"))
 
     # tests run once for each distinct value of a column
     values = written(good.select("layout", F.posexplode("values").alias("p", "value")).groupBy("layout", "p", "value").agg(
         F.count(F.lit(1)).alias("n")), "distinct-values")
-    kinds = values.filter("value is not null").groupBy("layout", "p").agg(F.bit_and(possible_types(F.col("value"))).alias("bits"))
+    kinds = with_possible_types(values.filter("value is not null")).groupBy("layout", "p").agg(F.bit_and("bits").alias("bits"))
     kinds = written(kinds.select("layout", "p", merged_type(F.col("bits")).alias("column_type")), "column-types")
     typed = F.col("value")
     for t in TYPES:

@@ -37,10 +37,20 @@ def repaired_lines(file_lines: DataFrame) -> DataFrame:
     return uploads.encoding_repair(file_lines).select("file_id", "line_no", "line", "charset")
 
 
+def chosen_states(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(line states of each file under its winning dialect, the per-file choice).
+
+    The states under all dialects serve the choice first and then the parse, so lines are scanned once.
+    """
+    states = records.line_states(lines, None)
+    choice = written(uploads.dialect_select(lines, states), "dialects")
+    return records.attach_per_file(states, choice.select("file_id", "dialect"), ["file_id", "dialect"]), choice
+
+
 def chosen_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records of each file under its winning dialect, the per-file choice)."""
-    choice = written(uploads.dialect_select(lines), "dialects")
-    return written(records.scan_records(lines, choice.select("file_id", "dialect")), "records"), choice
+    states, choice = chosen_states(lines)
+    return written(records.joined_records(states), "records"), choice
 
 
 def load_uploads(file_lines: DataFrame, uploads_table: DataFrame | None = None) -> LoadedUploads:

@@ -66,14 +66,19 @@ def _content_re(d: Dialect) -> str:
 
 
 def field_pattern(d: Dialect, sep: str) -> str:
-    """One field and the separator after it, anchored where the previous match ended.
+    """A separator and the field after it (group 1, as written), anchored where the previous match ended.
 
-    Groups: 1 opening quote, 2 quoted content, 3 closing quote, 4 text after the
-    closing quote, 5 unquoted text, 6 the separator ('' at the end of the line).
+    A line needs a separator before it, so that every field has one.
     """
     s = _sep_re(sep)
     q = d.quote
-    return f"\\G(?:({q})({_content_re(d)})({q})?([^{s}]*)|([^{s}]*))({s}|\\z)"
+    return f"\\G{s}({q}{_content_re(d)}{q}?[^{s}]*|[^{s}]*)"
+
+
+def quoted_pattern(d: Dialect) -> str:
+    """A quoted field as written. Groups: 1 content, 2 text after the closing quote."""
+    q = d.quote
+    return f"(?s)^{q}({_content_re(d)}){q}?(.*)\\z"
 
 
 def open_pattern(d: Dialect, sep: str) -> str:
@@ -183,25 +188,25 @@ def attach_per_file(big: DataFrame, per_file: DataFrame, key: str | list[str] =
     return big.join(small, key)
 
 
-def _scan(df: DataFrame, part: list[str], order: str, e0: str, e1: str, prefix: str) -> DataFrame:
+def _scan(df: DataFrame, part: list[str], order: str, e0: str, e1: str) -> DataFrame:
     """Compose per-row state maps (e0, e1) = state after the row when entering in state 0 / 1.
 
-    Adds ``{prefix}a0`` and ``{prefix}a1``: the state after each row (inclusive)
-    when the partition is entered in state 0 or 1.
+    Adds ``s0`` and ``s1``, the state before each row when the partition is entered in state 0 or 1,
+    and ``a0`` and ``a1``, the state after it.
     """
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*part).orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_const = F.col(e0) == F.col(e1)
-    is_swap = (F.col(e0) == 1) & (F.col(e1) == 0)
-    df = df.withColumn(f"{prefix}swaps", F.sum(is_swap.cast("int")).over(w))
+    is_swap = ((F.col(e0) == 1) & (F.col(e1) == 0)).cast("int")
+    df = df.withColumn("swaps", F.sum(is_swap).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     df = df.withColumns({
-        f"{prefix}last": F.last(F.when(is_const, F.col(e0)), ignorenulls=True).over(w),
-        f"{prefix}swaps_at": F.last(F.when(is_const, F.col(f"{prefix}swaps")), ignorenulls=True).over(w),
+        "last_const": F.last(F.when(is_const, F.col(e0)), ignorenulls=True).over(before),
+        "swaps_at": F.last(F.when(is_const, F.col("swaps")), ignorenulls=True).over(before),
     })
-    parity = (F.col(f"{prefix}swaps") - F.coalesce(F.col(f"{prefix}swaps_at"), F.lit(0))) % 2
-    return df.withColumns({
-        f"{prefix}a0": (F.coalesce(F.col(f"{prefix}last"), F.lit(0)) + parity) % 2,
-        f"{prefix}a1": (F.coalesce(F.col(f"{prefix}last"), F.lit(1)) + parity) % 2,
-    }).drop(f"{prefix}swaps", f"{prefix}last", f"{prefix}swaps_at")
+    parity = (F.col("swaps") - is_swap - F.coalesce(F.col("swaps_at"), F.lit(0))) % 2
+    df = df.withColumns({f"s{i}": ((F.coalesce(F.col("last_const"), F.lit(i)) + parity) % 2).cast("int") for i in (0, 1)})
+    return df.withColumns({f"a{i}": F.when(F.col(f"s{i}") == 0, F.col(e0)).otherwise(F.col(e1)) for i in (0, 1)}).drop(
+        "swaps", "last_const", "swaps_at")
 
 
 def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
@@ -210,8 +215,8 @@ def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
     """Per distinct line and dialect: cleaned text, separator, start state and record number.
 
     Columns: file_id, dialect, line_no, text, separator, quoted_line (text holds the
-    quote character), start (1 when the line begins inside a quoted value),
-    record_no (0 for the header record), first_line_no.
+    quote character), start (1 when the line begins inside a quoted value), end (1 when it
+    ends inside one), record_no (0 for the header record), first_line_no.
 
     ``dialects`` names those for all files, or is a table (file_id, dialect) that gives each file
     its own; files it lacks are left out. None takes all whose parses can differ.
@@ -250,17 +255,9 @@ def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
 
     # level 1: compose within each chunk, for both possible chunk entry states
     part = ["file_id", "dialect", "chunk"]
-    lines = _scan(lines, part, "line_no", "e0", "e1", "l_")
-    w = Window.partitionBy(*part).orderBy("line_no")
-    wcum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumns({
-        "s0": F.lag("l_a0", 1, 0).over(w),
-        "s1": F.lag("l_a1", 1, 1).over(w),
-    })
-    lines = lines.withColumns({
-        "c0": F.sum((F.col("s0") == 0).cast("int")).over(wcum),
-        "c1": F.sum((F.col("s1") == 0).cast("int")).over(wcum),
-    })
+    lines = _scan(lines, part, "line_no", "e0", "e1").drop("e0", "e1")
+    wcum = Window.partitionBy(*part).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumns({f"c{i}": F.sum((F.col(f"s{i}") == 0).cast("int")).over(wcum) for i in (0, 1)})
 
     # the per-line result feeds both the chunk summary and the join back: keep it, so
     # the lines are scanned and shuffled once (lost blocks are recomputed from lineage)
@@ -268,22 +265,20 @@ def line_states(file_lines: DataFrame, dialects: Dialects = ("dq",),
 
     # level 2: one row per chunk, scanned per file
     chunks = lines.groupBy(*part).agg(
-        F.max_by("l_a0", "line_no").alias("ce0"), F.max_by("l_a1", "line_no").alias("ce1"),
+        F.max_by("a0", "line_no").alias("ce0"), F.max_by("a1", "line_no").alias("ce1"),
         F.max_by("c0", "line_no").alias("n0"), F.max_by("c1", "line_no").alias("n1"))
-    chunks = _scan(chunks, ["file_id", "dialect"], "chunk", "ce0", "ce1", "k_")
+    chunks = _scan(chunks, ["file_id", "dialect"], "chunk", "ce0", "ce1").withColumnRenamed("s0", "entry")
     wc = Window.partitionBy("file_id", "dialect").orderBy("chunk")
-    chunks = chunks.withColumn("entry", F.lag("k_a0", 1, 0).over(wc))
     taken = F.when(F.col("entry") == 0, F.col("n0")).otherwise(F.col("n1"))
     chunks = chunks.withColumn("offset", F.coalesce(
         F.sum(taken).over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     chunks = chunks.select(*part, "entry", "offset")
 
     out = lines.join(chunks, part)
-    start = F.when(F.col("entry") == 0, F.col("s0")).otherwise(F.col("s1"))
-    starts = F.when(F.col("entry") == 0, F.col("c0")).otherwise(F.col("c1"))
+    start, end, starts = (F.when(F.col("entry") == 0, F.col(f"{c}0")).otherwise(F.col(f"{c}1")) for c in "sac")
     return out.select(
         "file_id", "dialect", "line_no", "text", "separator", "quoted_line", "first_line_no",
-        start.alias("start"), (F.col("offset") + starts - 1).cast("bigint").alias("record_no"))
+        start.alias("start"), end.alias("end"), (F.col("offset") + starts - 1).cast("bigint").alias("record_no"))
 
 
 def _plain_lines(states: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -299,24 +294,32 @@ def _plain_lines(states: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``: the field fragments, as (open, content, close, after, plain) structs, of lines that are not plain."""
+    """Add ``tokens``, the fields as written, and ``multi``, of lines that are not plain.
+
+    A line that starts inside a quoted value gets a quote mark before it, so its first token continues
+    that value. ``multi`` tells lines of records that span lines. It depends on the states alone, so lines
+    are chosen by it before they are split.
+    """
     s, t = F.col("separator"), F.col("text")
-    lines = lines.withColumn("field_re", _pattern_for(field_pattern, F.col("dialect"), s, DIALECT_ORDER))
+    field_re = _pattern_for(field_pattern, F.col("dialect"), s, DIALECT_ORDER)
     scanned = F.when(F.col("start") == 1, F.concat(_quote_of(F.col("dialect")), t)).otherwise(t)
-    lines = lines.withColumn("scanned", F.when(F.col("quoted_line"), scanned))
-    groups = {f"g{i}": F.regexp_extract_all(F.col("scanned"), F.col("field_re"), i) for i in range(1, 7)}
-    lines = lines.withColumns(groups)
-    # every line ends with one empty match at its end; keep tokens up to the first end-of-line match
-    lines = lines.withColumn("n_tok", F.array_position(F.col("g6"), ""))
-    n = F.col("n_tok")
-    regex_tokens = F.arrays_zip(
-        F.slice("g1", 1, n).alias("open"), F.slice("g2", 1, n).alias("content"), F.slice("g3", 1, n).alias("close"),
-        F.slice("g4", 1, n).alias("after"), F.slice("g5", 1, n).alias("plain"))
     # a line without quote characters that starts inside a quoted value continues it whole
-    inside_tokens = F.array(F.struct(F.lit("\u0001").alias("open"), t.alias("content"), F.lit("").alias("close"),
-                                     F.lit("").alias("after"), F.lit("").alias("plain")))
-    tokens = F.when(F.col("quoted_line"), regex_tokens).otherwise(inside_tokens)
-    return lines.withColumn("tokens", tokens).drop("field_re", "scanned", "g1", "g2", "g3", "g4", "g5", "g6", "n_tok")
+    tokens = F.when(F.col("quoted_line"), F.regexp_extract_all(F.concat(s, scanned), field_re, 1)).otherwise(F.array(scanned))
+    return lines.withColumns({"multi": (F.col("start") == 1) | (F.col("end") == 1), "tokens": tokens})
+
+
+def _quoted_parts(token: Column, dialect: Column) -> tuple[Column, Column]:
+    """The content of a quoted token and the text after its closing quote."""
+    pattern = None
+    for name in DIALECT_ORDER[:3]:
+        value = F.lit(quoted_pattern(DIALECTS[name]))
+        pattern = F.when(dialect == name, value) if pattern is None else pattern.when(dialect == name, value)
+    # most have a quote mark at either end and none between
+    quote = _quote_of(dialect)
+    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    simple = (F.length(token) > 1) & token.endswith(quote) & ~inner.contains(quote) & ~inner.contains("\\")
+    return (F.when(simple, inner).otherwise(F.call_function("regexp_extract", token, pattern, F.lit(1))),
+            F.when(simple, F.lit("")).otherwise(F.call_function("regexp_extract", token, pattern, F.lit(2))))
 
 
 def _unescape(content: Column, dialect: Column) -> Column:
@@ -339,17 +342,19 @@ def scan_records(file_lines: DataFrame, dialects: Dialects = ("dq",),
     Records on a single line (the usual case) are built in place with no further
     shuffle; only the lines of records that span lines are grouped by record.
     """
-    states = line_states(file_lines, dialects, chunk_lines, max_broadcast, drop_cr)
+    return joined_records(line_states(file_lines, dialects, chunk_lines, max_broadcast, drop_cr))
+
+
+def joined_records(states: DataFrame) -> DataFrame:
+    """The records of ``scan_records`` from lines whose ``line_states`` are known."""
     whole, rest = _plain_lines(states)
     plain = whole.select("file_id", "dialect", "record_no", F.transform("fields", lambda v: F.when(v != "", v)).alias("values"))
     lines = _with_tokens(rest)
-    last = F.element_at(F.col("tokens"), -1)
-    ends_open = (last["open"] != "") & (last["close"] == "")
-    lines = lines.withColumn("multi", (F.col("start") == 1) | ends_open)
+    opened = lambda token: token.startswith(_quote_of(F.col("dialect")))
 
     def token_value(t: Column) -> Column:
-        quoted = t["open"] != ""
-        return _value(quoted, F.when(quoted, t["content"]).otherwise(t["plain"]), t["after"], F.col("dialect"))
+        content, after = _quoted_parts(t, F.col("dialect"))
+        return F.when(opened(t), _value(F.lit(True), content, after, F.col("dialect"))).otherwise(F.when(t != "", t))
 
     single = lines.filter(~F.col("multi")).select(
         "file_id", "dialect", "record_no", F.transform("tokens", token_value).alias("values"))
@@ -364,11 +369,12 @@ def scan_records(file_lines: DataFrame, dialects: Dialects = ("dq",),
     frags = multi.select("file_id", "dialect", "record_no", "line_no", "start", "base",
                          F.posexplode("tokens").alias("pos0", "tok"))
     tok = F.col("tok")
-    quoted = tok["open"] != ""
+    quoted = F.coalesce(opened(tok), F.lit(True))
+    content, after = _quoted_parts(tok, F.col("dialect"))
     frags = frags.select(
         "file_id", "dialect", "record_no", "line_no",
         (F.col("base") + F.col("pos0") + 1 - F.col("start")).alias("field_no"),
-        F.when(quoted, tok["content"]).otherwise(tok["plain"]).alias("content"), tok["after"].alias("after"),
+        F.when(quoted, content).otherwise(tok).alias("content"), F.when(quoted, after).otherwise("").alias("after"),
         quoted.alias("quoted"))
     parts = frags.groupBy("file_id", "dialect", "record_no", "field_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "content", "after", "quoted"))).alias("parts"))
@@ -389,15 +395,17 @@ def filled_fields(file_lines: DataFrame, dialects: Dialects = None) -> DataFrame
     Only marks of empty and filled fields are gathered, no text. So a stray quote mark that swallows
     the rest of a file under one dialect costs no more than any other value.
     """
-    whole, rest = _plain_lines(line_states(file_lines, dialects).filter(F.col("record_no") >= 1))
+    return filled_by_state(line_states(file_lines, dialects))
+
+
+def filled_by_state(states: DataFrame) -> DataFrame:
+    """The counts of ``filled_fields`` from lines whose ``line_states`` are known."""
+    whole, rest = _plain_lines(states.filter(F.col("record_no") >= 1))
     plain = whole.select("file_id", "dialect", F.lit(0).cast("long").alias("before"), F.transform("fields", lambda v: v != "").alias("filled"))
-    lines = _with_tokens(rest)
-    last = F.element_at(F.col("tokens"), -1)
+    # lines amid a quoted value begin no field
+    lines = _with_tokens(rest.filter(F.col("quoted_line") | (F.col("start") == 0)))
     begun = F.slice("tokens", F.col("start") + 1, F.size("tokens"))
-    lines = lines.select(
-        "file_id", "dialect", "record_no", "line_no",
-        F.transform(begun, lambda t: (t["open"] != "") | (t["plain"] != "")).alias("filled"),
-        ((F.col("start") == 1) | ((last["open"] != "") & (last["close"] == ""))).alias("multi")).filter(F.size("filled") > 0)
+    lines = lines.select("file_id", "dialect", "record_no", "line_no", F.transform(begun, lambda t: t != "").alias("filled"), "multi")
     earlier = Window.partitionBy("file_id", "dialect", "record_no").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1)
     several = lines.filter("multi").withColumn("before", F.coalesce(F.sum(F.size("filled")).over(earlier), F.lit(0)))

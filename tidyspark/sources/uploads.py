@@ -40,13 +40,14 @@ def raw_line_profile(file_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
-def dialect_scores(file_lines: DataFrame) -> DataFrame:
+def dialect_scores(file_lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """(file_id, dialect, score, width, records) for every dialect whose parse of a file can differ.
 
     score: the longest run of last columns each NULL in at least 80% of the data
     records, the table padded to its widest record. Files without data records have no rows.
+    ``states`` are the ``line_states`` under all these dialects, if known.
     """
-    per_pos = records.filled_fields(file_lines)
+    per_pos = records.filled_fields(file_lines) if states is None else records.filled_by_state(states)
     w = Window.partitionBy("file_id", "dialect")
     # every record has a first field, so the records are the rows at position 1
     per_pos = per_pos.withColumns({
@@ -67,28 +68,29 @@ def best_dialect(scores: DataFrame) -> DataFrame:
     return best.select("file_id", "b.dialect", "b.score", "b.width")
 
 
-def dialect_select(file_lines: DataFrame) -> DataFrame:
+def dialect_select(file_lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """(file_id, dialect, score, width): the dialect whose parse leaves the fewest trailing sparse columns.
 
     Ties go to the earlier dialect in dq, bs, sq, none order. A file with no data
     records scores 0 under every dialect.
     """
     files = file_lines.select("file_id").distinct()
-    return files.join(best_dialect(dialect_scores(file_lines)), "file_id", "left").select(
+    return files.join(best_dialect(dialect_scores(file_lines, states)), "file_id", "left").select(
         "file_id", F.coalesce("dialect", F.lit("dq")).alias("dialect"), F.coalesce("score", F.lit(0)).alias("score"),
         F.coalesce("width", F.lit(0)).alias("width"))
 
 
-def load_reconcile(file_lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
-    """Per file: source lines, data records, empty records, loaded rows and lines absorbed into quoted values."""
-    if fields is None:
-        fields = records.scan_fields(file_lines, ("dq",))
-    fields = fields.filter(F.col("dialect") == "dq")
+def load_reconcile(file_lines: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+    """Per file: source lines, data records, empty records, loaded rows and lines absorbed into quoted values.
+
+    ``recs`` are the records under the standard dialect, if known.
+    """
+    if recs is None:
+        recs = records.scan_records(file_lines, ("dq",))
     lines = records.distinct_lines(file_lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("source_lines"))
-    rec = fields.filter(F.col("record_no") >= 1).groupBy("file_id", "record_no").agg(
-        F.max(F.coalesce(F.col("value") != "", F.lit(False)).cast("int")).alias("filled"))
-    per_file = rec.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("filled") == 0).alias("empty_records"))
+    filled = F.coalesce(F.exists("values", lambda v: v != ""), F.lit(False))
+    per_file = recs.filter(F.col("record_no") >= 1).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~filled).alias("empty_records"))
     out = lines.join(per_file, "file_id", "left").select(
         "file_id", "source_lines", F.coalesce("records", F.lit(0)).alias("records"),
         F.coalesce("empty_records", F.lit(0)).alias("empty_records"))
@@ -98,14 +100,16 @@ def load_reconcile(file_lines: DataFrame, fields: DataFrame | None = None) -> Da
                       extra.alias("extra_lines"), (extra > 0).alias("warn"))
 
 
-def encoding_damage(file_lines: DataFrame, fields: DataFrame | None = None) -> DataFrame:
-    """Per file: lines, lines holding U+FFFD, and data fields that spell the placeholder 'unknown'."""
-    if fields is None:
-        fields = records.scan_fields(file_lines, ("dq",))
-    fields = fields.filter(F.col("dialect") == "dq")
+def encoding_damage(file_lines: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+    """Per file: lines, lines holding U+FFFD, and data fields that spell the placeholder 'unknown'.
+
+    ``recs`` are the records under the standard dialect, if known.
+    """
+    if recs is None:
+        recs = records.scan_records(file_lines, ("dq",))
     lines = records.distinct_lines(file_lines).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line").contains("\ufffd")).alias("damaged_lines"))
-    unknown = fields.filter(F.col("record_no") >= 1).groupBy("file_id").agg(
+    unknown = recs.filter(F.col("record_no") >= 1).select("file_id", F.explode("values").alias("value")).groupBy("file_id").agg(
         F.count_if(F.lower(text.strip("value")) == "unknown").alias("unknown_fields"))
     return lines.join(unknown, "file_id", "left").select(
         "file_id", "lines", "damaged_lines", F.coalesce("unknown_fields", F.lit(0)).alias("unknown_fields"))
@@ -271,14 +275,15 @@ def record_keys(file_lines: DataFrame) -> DataFrame:
 
 def upload_health(uploads: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One triage row per upload: separator, dialect, charset, line and record counts, damage."""
-    # the parsed fields feed two reports: keep them rather than parse twice
-    fields = records.scan_fields(file_lines, ("dq",)).persist(StorageLevel.MEMORY_AND_DISK)
+    # one scan of the lines under all dialects serves the choice and the standard parse, and one parse two reports
+    states = records.line_states(file_lines, None)
+    recs = records.joined_records(states.filter(F.col("dialect") == "dq")).persist(StorageLevel.MEMORY_AND_DISK)
     heads = records.file_heads(file_lines).select("file_id", "separator")
-    dialects = dialect_select(file_lines).select("file_id", "dialect")
+    dialects = dialect_select(file_lines, states).select("file_id", "dialect")
     charsets = charset_choice(file_lines)
-    recon = load_reconcile(file_lines, fields).select("file_id", "source_lines", "records", "empty_records",
+    recon = load_reconcile(file_lines, recs).select("file_id", "source_lines", "records", "empty_records",
                                                        "extra_lines")
-    damage = encoding_damage(file_lines, fields).select("file_id", "damaged_lines")
+    damage = encoding_damage(file_lines, recs).select("file_id", "damaged_lines")
     out = uploads.select("file_id", "file_name", "uploaded_at")
     for part in (heads, dialects, charsets, recon, damage):
         out = out.join(part, "file_id", "left")
