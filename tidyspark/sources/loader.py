@@ -215,19 +215,19 @@ def folder_load_staff(file_lines: DataFrame, uploads_table: DataFrame | None = N
 
 def infer_types(cell_table: DataFrame) -> DataFrame:
     """(file_id, column_name, data_type): the narrowest type every non-NULL value of a column converts to."""
-    v = F.col("value")
-    agg = cell_table.groupBy("file_id", "position", "column_name").agg(
-        F.count(v).alias("n"),
-        F.count_if(text.whole_bigint(v).isNotNull()).alias("bigint"),
-        F.count_if(text.num(v).isNotNull()).alias("double"),
-        F.count_if(dates.day(v, allow_time=False).isNotNull()).alias("date"),
-        F.count_if(text.boolean_value(v).isNotNull()).alias("boolean"))
-    kind = (F.when(F.col("n") == 0, F.lit("string"))
-            .when(F.col("bigint") == F.col("n"), F.lit("bigint"))
-            .when(F.col("double") == F.col("n"), F.lit("double"))
-            .when(F.col("date") == F.col("n"), F.lit("date"))
-            .when(F.col("boolean") == F.col("n"), F.lit("boolean"))
-            .otherwise(F.lit("string")))
+    # each value gets one bit for each type that it could be; the bits that all values share remain.
+    # What several tests need is a column of its own, so that it is worked out once
+    plain, number = F.col("plain"), F.col("number")
+    judged = cell_table.withColumn("plain", text.strip("value")).withColumn("number", text.num(F.col("plain")))
+    whole = text.is_whole(number) & (number >= F.lit(text.BIGINT_LOW)) & (number < F.lit(text.BIGINT_HIGH))
+    tests = [whole, number.isNotNull(), dates.day(plain, allow_time=False).isNotNull(),
+             F.lower(plain).isin(text.TRUE_WORDS + text.FALSE_WORDS)]
+    bits = sum((F.when(test, F.lit(1 << i)).otherwise(F.lit(0)) for i, test in enumerate(tests)), F.lit(0))
+    judged = judged.select("file_id", "position", "column_name", F.when(plain.isNotNull(), bits).alias("bits"))
+    agg = judged.groupBy("file_id", "position", "column_name").agg(F.bit_and("bits").alias("bits"))
+    kind = F.lit("string")
+    for i, name in reversed(list(enumerate(["bigint", "double", "date", "boolean"]))):
+        kind = F.when(F.col("bits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(name)).otherwise(kind)
     return agg.select("file_id", "position", "column_name", kind.alias("data_type"))
 
 
