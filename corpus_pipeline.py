@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.llm import bpe, decontamination, jobs, language_id, simhash
-from tidyspark.llm.storage import stored
+from tidyspark.llm.storage import small, stored
 from tidyspark.tables import read_table
 
 ROW_KEY = "row_key"
@@ -33,12 +33,16 @@ def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id; NULL comes last."""
+    """Keep one document of each group of near duplicates: the one with the smallest id; NULL comes last.
+
+    The texts are joined with the rows to drop, which are far fewer than those to keep, so they seldom need a shuffle.
+    """
     rows, key = numbered(documents)
-    groups = simhash.near_duplicate_groups(rows, key).select(F.col("doc_id").alias(key), "component_id")
+    groups = stored(simhash.near_duplicate_groups(rows, key).select(F.col("doc_id").alias(key), "component_id"), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
     kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order)[key].alias(key))
-    return rows.join(stored(kept.select(key), "kept"), key, "left_semi").select(documents.columns)
+    dropped = stored(groups.select(key).join(kept.select(key), key, "left_anti"), "dropped")
+    return rows.join(small(dropped, 40), key, "left_anti").select(documents.columns)
 
 
 def without_benchmark_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +50,7 @@ def without_benchmark_text(spark: SparkSession, documents: DataFrame, folder: st
     rows, key = numbered(documents)
     found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), doc_id=key)
     contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(key)), "contaminated")
-    return rows.join(contaminated, key, "left_anti").select(documents.columns)
+    return rows.join(small(contaminated, 40), key, "left_anti").select(documents.columns)
 
 
 def as_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

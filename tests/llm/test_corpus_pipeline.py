@@ -34,6 +34,23 @@ def test_columns_with_clashing_names_stay(spark, scratch):
         corpus_pipeline.as_tokens(spark, result, scratch)
 
 
+def test_short_lists_of_rows_leave_the_texts_in_place(spark, scratch):
+    """Even where Spark by itself would shuffle both sides of a join."""
+    rows = [(i, f"{word} " * 12) for i, word in enumerate(["river", "house", "river", "green"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, "green " * 10)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage, kept in ((corpus_pipeline.without_near_duplicates, {0, 1, 3}), (corpus_pipeline.without_benchmark_text, {0, 1, 2})):
+            found = stage(spark, documents, scratch)
+            assert {r.doc_id for r in found.collect()} == kept
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyspark.llm.storage import stored
+from tidyspark.llm.storage import small, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 64 << 20
 #: The empty string before the first word and after the last one is a term too: its last position tells a document's length.
 EDGE = ""
 
@@ -42,11 +41,6 @@ def numbered_terms(words: DataFrame) -> DataFrame:
     return words.select("term").union(edge).distinct().select("term", F.monotonically_increasing_id().alias("term_id"))
 
 
-def _small(df: DataFrame, bytes_a_row: int) -> DataFrame:
-    """Mark a stored table for broadcast if its counted rows surely fit; larger ones are joined by a shuffle."""
-    return F.broadcast(df) if df.count() * bytes_a_row <= BROADCAST_BYTES else df
-
-
 def positional_index(documents: DataFrame, doc_id: str, text: str, terms: DataFrame, *others: str) -> DataFrame:
     """Postings ``doc_id``, ``position``, ``term_id`` of the stored ``terms`` in whole documents, with ``others`` of their columns.
 
@@ -54,7 +48,7 @@ def positional_index(documents: DataFrame, doc_id: str, text: str, terms: DataFr
     """
     longest = terms.agg(F.max(F.octet_length("term"))).first()[0] or 0
     tokens = documents.select(F.col(doc_id).alias("doc_id"), *others, F.posexplode(terms_of(F.col(text))).alias("position", "term"))
-    return tokens.join(_small(terms, 40 + longest), "term").select("doc_id", "position", "term_id", *others)
+    return tokens.join(small(terms, 40 + longest), "term").select("doc_id", "position", "term_id", *others)
 
 
 def document_lengths(index: DataFrame, terms: DataFrame, *others: str) -> DataFrame:
@@ -76,8 +70,8 @@ def _starting_points(index: DataFrame, words: DataFrame, frequencies: DataFrame,
     second = F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0])
     pairs = windows.select("passage", F.col("rarest")[0]["at"].alias("at"), F.col("rarest")[0]["term_id"].alias("term_id"), second["at"].alias("next_at"), second["term_id"].alias("next_term")).distinct()
     pairs = stored(pairs, "rare-terms")
-    firsts = index.join(_small(pairs, 60), "term_id").select("passage", "doc_id", (F.col("position") - F.col("at")).alias("shift"), "next_at", "next_term")
-    nexts = index.join(_small(stored(pairs.select(F.col("next_term").alias("term_id")).distinct(), "next-terms"), 30), "term_id", "left_semi")
+    firsts = index.join(small(pairs, 60), "term_id").select("passage", "doc_id", (F.col("position") - F.col("at")).alias("shift"), "next_at", "next_term")
+    nexts = index.join(small(stored(pairs.select(F.col("next_term").alias("term_id")).distinct(), "next-terms"), 30), "term_id", "left_semi")
     there = nexts.select("doc_id", F.col("position").alias("next_position"), F.col("term_id").alias("next_term"))
     return firsts.withColumn("next_position", F.col("shift") + F.col("next_at")).join(there, ["doc_id", "next_position", "next_term"], "left_semi").select("passage", "doc_id", "shift").distinct()
 
@@ -90,7 +84,7 @@ def phrase_matches(index: DataFrame, words: DataFrame, frequencies: DataFrame, w
     """
     starts = stored(_starting_points(index, words, frequencies, window), "phrase-starts")
     documents = stored(starts.select("doc_id").distinct(), "phrase-documents")
-    lists = index.join(_small(documents, 40), "doc_id", "left_semi")
+    lists = index.join(small(documents, 40), "doc_id", "left_semi")
     expected = starts.join(words.select("passage", "at", "term_id", "n_terms"), "passage").withColumn("position", F.col("shift") + F.col("at"))
     found = expected.join(lists, ["doc_id", "position", "term_id"])
     place = Window.partitionBy("passage", "doc_id", "shift").orderBy("at")
