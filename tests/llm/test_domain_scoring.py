@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from math import log2
@@ -5,6 +6,7 @@ from math import log2
 import numpy as np
 
 from tidyspark.llm import domain_scoring as ds
+from tidyspark.llm import jobs
 
 
 def test_target_texts_score_lower(spark):
@@ -82,3 +84,24 @@ def test_equals_plain_counting(spark, monkeypatch):
     for row in rows:
         assert np.allclose([row.target_loss, row.background_loss], [plain_loss(texts[row.doc_id], side) for side in sides], atol=1e-4)
     assert len(rows) == len(texts)
+
+
+def test_a_short_list_of_good_documents_leaves_the_texts_in_place(spark, scratch, monkeypatch):
+    """Even where Spark by itself would shuffle both sides of a join."""
+    spark.createDataFrame([(1, "law and order"), (2, "goal and match")], "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    plans, train = [], ds.train
+
+    def planned(corpus):
+        plans.append(corpus._jdf.queryExecution().executedPlan().toString())
+        return train(corpus)
+
+    monkeypatch.setattr(ds, "train", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = {r.doc_id: r.score for r in jobs.domain_scores(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert scores[1] < 0 < scores[2]
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
