@@ -60,9 +60,8 @@ def as_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
     """
     if taken := {"token_ids", "round_trip"} & set(documents.columns):
         raise ValueError(f"the documents already have the columns {sorted(taken)}")
-    coded = documents.select(F.struct(*documents.columns).alias("document"), bpe.round_trip(F.col("text"), bpe.read_vocabulary()).alias("coded"))
-    same = F.col("coded.decoded") == F.coalesce("document.text", F.lit(""))
-    return coded.select("document.*", F.col("coded.ids").alias("token_ids"), same.alias("round_trip"))
+    coded = documents.select(F.struct(*documents.columns).alias("document"), bpe.encode_checked(F.col("text"), bpe.read_vocabulary()).alias("coded"))
+    return coded.select("document.*", F.col("coded.ids").alias("token_ids"), F.col("coded.same").alias("round_trip"))
 
 
 STAGES = [

@@ -37,6 +37,18 @@ def test_round_trip_in_a_table(spark, vocabulary):
     assert df.limit(0).select(bpe.encode(F.col("text"), vocabulary)).count() == 0
 
 
+def test_checked_encoding_returns_no_texts(spark, vocabulary, monkeypatch):
+    """Only ids and a flag come back from the workers, which keeps their memory small; chunks do not matter."""
+    monkeypatch.setattr(bpe, "CHUNK_CHARS", 40)
+    texts = [*ODD_TEXTS, None, "plain"]
+    coded = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select("text", bpe.encode_checked(F.col("text"), vocabulary).alias("coded"))
+    assert coded.schema["coded"].dataType.simpleString() == "struct<ids:array<int>,same:boolean>"
+    own = bpe.ByteBpe(vocabulary)
+    found = [(r.text, r.coded.ids, r.coded.same) for r in coded.collect()]
+    assert found == [(t, own.encode([t or ""])[0].tolist(), True) for t in texts]
+    assert coded.limit(0).count() == 0
+
+
 def test_cut_characters_and_unknown_ids(vocabulary):
     own = bpe.ByteBpe(vocabulary)
     ids = own.encode(["\U0001f600"])[0].tolist()

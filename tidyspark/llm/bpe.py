@@ -32,7 +32,7 @@ from tidyspark.llm.models import loaded
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 40
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 KEPT_WORDS = 200_000
 KEPT_PAIRS = 500_000
 
@@ -261,3 +261,24 @@ def round_trip(text: Column, vocabulary: str) -> Column:
         return pa.concat_arrays(found)
 
     return both(text)
+
+
+def encode_checked(text: Column, vocabulary: str) -> Column:
+    """Struct of the token ids of a text (``ids``) and whether they decode to the ``same`` text again.
+
+    The decoded texts are compared where they are made, so only one at a time is held in memory, and
+    the ids of all texts grow in one buffer.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        bpe, ids, ends, same = loaded(ByteBpe, vocabulary), bytearray(), [0], []
+        for found in _token_arrays(bpe, texts):
+            for tokens, text in zip(found, texts[len(same) : len(same) + len(found)]):
+                same.append(bpe.decode(tokens.tolist()) == (text.as_py() or ""))
+                ids += tokens.tobytes()
+                ends.append(len(ids) // 4)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "same"])
+
+    return checked(text)
