@@ -48,6 +48,18 @@ def test_equals_a_table_of_all_strings(spark, monkeypatch, keep_first, crowded):
     assert [found[i] for i in range(len(texts))] == plain_result(texts, keep_first)
 
 
+def test_stretches_without_a_partner_are_left_out_early(spark):
+    """Real hashes of stretches are needed here, as the bitmap relies on how they are spread."""
+    random.seed(7)
+    texts = [bytes(random.choices(range(256), k=3000)) for _ in range(60)]
+    texts = spark.createDataFrame([*enumerate(texts), (60, texts[0])], "row long, text binary")
+    found = texts.mapInArrow(repeats._stretches_of_documents(200), "group long, kind long, row long, start int, size int").cache()
+    kept = repeats._in_shared_groups(found).groupBy("row").count().collect()
+    kept, copied = {r["row"]: r["count"] for r in kept}, found.where("row = 60").count()
+    assert kept[0] == kept[60] == copied
+    assert sum(kept.values()) - 2 * copied < found.count() / 10
+
+
 def test_texts_longer_than_a_search_block(monkeypatch):
     monkeypatch.setattr(repeats, "PLACE_BITS", 10)
     random.seed(5)

@@ -22,6 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.bitmap import Bitmap, bits_for, may_be_in
 from tidyspark.llm.storage import stored
 
 LENGTH = 200
@@ -58,7 +59,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def stretches(data: bytes, ends: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Group hash, start and end of each stretch in joined texts that end at ``ends``.
 
-    A stretch holds ``length - 1`` bytes more than it has suffixes. Each suffix of at least
+    The smallest hashes begin with zeros; one more factor spreads them evenly again. A stretch holds ``length - 1`` bytes more than it has suffixes. Each suffix of at least
     ``length`` bytes lies in exactly one.
     """
     values = np.frombuffer(data, np.uint8)
@@ -76,7 +77,7 @@ def stretches(data: bytes, ends: np.ndarray, length: int = LENGTH) -> Iterator[t
         stops = np.append(starts[1:], len(chosen))
         real = chosen[starts] >= 0
         starts, stops = starts[real], stops[real]
-        yield hashes[chosen[starts]].view(np.int64), starts + first, stops + first + length - 1
+        yield (hashes[chosen[starts]] * _MULTIPLIER).view(np.int64), starts + first, stops + first + length - 1
 
 
 def _stretches_of_documents(length: int):
@@ -162,6 +163,21 @@ def _matches_in_crowd(crowd: DataFrame, length: int, keep_first: bool) -> DataFr
     return matched.select("at.row", "at.start", (F.col("at.start") + length).alias("end"))
 
 
+def _in_shared_groups(found: DataFrame) -> DataFrame:
+    """The stretches whose group has another one, and a few more.
+
+    Most groups have a single stretch and no match. Only their hashes are shuffled; a bitmap then leaves them out.
+    """
+    shared = stored(found.groupBy("group").count().where("count > 1").select("group"), "shared-groups")
+    known = found.sparkSession.sparkContext.broadcast(Bitmap(bits_for(shared.count())).with_all(shared))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known.value.has(batch["group"].to_numpy().view(np.uint64))))
+
+    return found.mapInArrow(keep, found.schema)
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """``row``, ``start`` and ``end`` of byte ranges covered by matches of ``length`` bytes; they may overlap.
 
@@ -172,6 +188,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, keep_first: bool = T
         raise ValueError(f"the length must be at least {HASHED_BYTES} bytes")
     long_texts = texts.where(F.octet_length("text") >= length)
     found = stored(long_texts.mapInArrow(_stretches_of_documents(length), "group long, kind long, row long, start int, size int"), "stretches")
+    found = stored(_in_shared_groups(found), "shared-stretches")
     at = F.struct("row", "start")
     kinds = stored(found.groupBy("group", "kind").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.first("size").alias("size")), "kinds")
     copies = found.join(kinds.where("first < last").select("group", "kind", "first"), ["group", "kind"])
@@ -182,7 +199,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, keep_first: bool = T
     sizes = stored(kinds.groupBy("group").agg(F.count("*").alias("kinds")).where("kinds > 1"), "groups")
     wanted = kinds.join(sizes, "group").select("group", "kinds", "first.row", "first.start", "size")
     wanted = stored(wanted.groupBy("row").agg(F.collect_list(F.struct("group", "kinds", "start", "size")).alias("wanted")), "wanted")
-    cut = long_texts.join(wanted, "row").select("row", "text", F.explode("wanted").alias("w"))
+    cut = long_texts.where(may_be_in(wanted, "row")).join(wanted, "row").select("row", "text", F.explode("wanted").alias("w"))
     cut = stored(cut.select("row", "w.group", "w.kinds", "w.start", F.expr("substring(text, w.start + 1, w.size)").alias("text")), "stretch-texts")
     buckets = cut.count() // STRETCHES_IN_BUCKET + 1
     few = cut.where(F.col("kinds") <= CROWDED).groupBy(F.pmod(F.xxhash64("group"), F.lit(buckets)))
@@ -224,5 +241,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     rows = stored(rows, "texts")
     ranges = repeated_ranges(rows.select("row", "text"), length, keep_first).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    found = rows.join(stored(ranges, "ranges"), "row", "left").withColumn("cut", _without(F.col("text"), F.col("ranges")))
+    ranges = stored(ranges, "ranges")
+    repeating = may_be_in(ranges, "row")
+    whole = rows.where(~repeating).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    found = rows.where(repeating).join(ranges, "row", "left").union(whole).withColumn("cut", _without(F.col("text"), F.col("ranges")))
     return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.n_removed", "cut.n_spans")
