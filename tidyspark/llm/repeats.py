@@ -243,6 +243,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     ranges = repeated_ranges(rows.select("row", "text"), length, keep_first).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     ranges = stored(ranges, "ranges")
     repeating = may_be_in(ranges, "row")
-    whole = rows.where(~repeating).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    found = rows.where(repeating).join(ranges, "row", "left").union(whole).withColumn("cut", _without(F.col("text"), F.col("ranges")))
-    return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.n_removed", "cut.n_spans")
+    cut = rows.where(repeating).join(ranges, "row", "left").select("doc_id", "text", _without(F.col("text"), F.col("ranges")).alias("cut"))
+    none = F.lit(0).cast("long")
+    whole = rows.where(~repeating).select("doc_id", "text", F.col("text").alias("kept"), none.alias("n_removed"), none.alias("n_spans"))
+    found = cut.select("doc_id", "text", "cut.*").union(whole)
+    return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "kept", "n_removed", "n_spans")
