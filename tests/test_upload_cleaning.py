@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 
@@ -69,6 +70,30 @@ def test_values_names_and_duplicates(spark, scratch):
         **{f"file_id=5/file_name=pay_cleaned/part={i}": "pay\n" + rows for i, rows in enumerate(["1\n1\n1\n"] * 3 + ["1\n2\n"])}}
 
 
+def test_repeated_records_are_found_once(spark):
+    cleaned = upload_cleaning.clean_uploads(_lines(spark, {1: "a,b\n1,x\n1,x\n2,y"}))
+    plan = cleaned.records._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*record_no", plan)) == 1
+    assert [r.is_duplicate for r in cleaned.records.orderBy("record_no").collect()] == [False, True, False]
+
+
+def test_case_is_judged_on_treated_values(spark):
+    # made-up values: columns of (file_id, position)
+    days = [f"2024-{m:02}-{d:02}" for m in (1, 2, 3) for d in range(13, 28)]
+    same_days = [f"{int(d[5:7])}/{d[8:]}/2024" for d in days] + [d.replace("-", "/") for d in days]
+    columns = {
+        1: days + same_days + ["tbd", "TBD"],           # over 100 distinct values, under 100 once dates are alike
+        2: [f"n{i}" for i in range(100)] + ["N1"],      # over 100
+        3: [f"n{i}" for i in range(98)] + ["N1", None, "-"],
+        4: ["One", "one"] + [str(i) for i in range(30)],  # number words are no spellings
+        5: ["Sales", "HR"],
+        6: ["44 BC", "44 bc", "x", "X"],
+        7: ["same"], 8: [None, ""]}
+    cells = spark.createDataFrame([(9, p, v) for p, vs in columns.items() for v in vs], "file_id long, position int, value string")
+    found = upload_cleaning.column_treatments(cells).collect()
+    assert [r.asDict() for r in found] == [{"file_id": 9, "numbers": [4], "dates": [1], "eras": [6], "titles": [1, 3, 6]}]
+
+
 def test_lost_records_are_refused(spark):
     before = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "file_id long, record_no long")
     upload_cleaning._require_all_records(before, before)

clean_all_uploads: read the stored values and records fewer times

Symptom: a run read 20.98 million rows for 0.73 million lines. It stored every distinct value and read them twice, worked out each upload's column names three times, and shuffled all records to find repeated ones.
Evidence: the profiler over the large input: 20,979,294 rows read, 716 MB shuffled, 0.81 GB of disk, 231 CPU seconds.
Fix: distinct values are judged as they are counted and no longer stored. Only columns whose case can still matter are read again. Column names and repeated records are stored once, and long uploads alone are searched for further CSV parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4163 -> 3707 s, shuffle 7.91 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 20.32 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 742 -> 742 MB; at 6 GB of input CPU 23263 -> 15752 s, shuffle 47.69 -> 32.02 GB, spill 6.86 -> 2.81 GB, read 130.20 -> 121.93 GB, longest task 132 -> 109 s, peak JVM execution memory of a task 1309 -> 738 MB; with hot keys, at 1 GB of input CPU 3686 -> 3413 s, shuffle 7.91 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 20.33 GB, longest task 60 -> 67 s, peak JVM execution memory of a task 742 -> 742 MB.

@@ -67,24 +67,29 @@ def column_treatments(cells: DataFrame) -> DataFrame:
     ``cells`` has file_id, position and value. Columns without values need nothing.
     """
     v, n = F.col("value"), F.col("n")
-    values = written(cells.select(*KEY, tidied(v).alias("value")).filter("value is not null")
-                     .groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("n")), "column-values")
+    values = cells.select(*KEY, tidied(v).alias("value")).filter("value is not null").groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("n"))
     formats = sum((F.max(dates.parse_format(v, f).isNotNull()).cast("int") for f in MIXED_FORMATS), F.lit(0))
     needs = written(values.groupBy(*KEY).agg(
         (F.sum(F.when(profile.number_rows(v), n).otherwise(0)) > F.lit(0.9) * F.sum(n)).alias("numbers"),
         (formats > 1).alias("dates"),
-        F.max(structure.era_parts(v)[0].isNotNull()).alias("eras")), "column-needs")
-
-    treated = records.attach_per_file(values, needs, KEY)
+        F.max(structure.era_parts(v)[0].isNotNull()).alias("eras"),
+        F.count(F.lit(1)).alias("distinct_values"), F.max(F.lower(v) != v).alias("has_capitals")), "column-needs")
+
+    # Treatments can make values equal, but neither add distinct values nor capitals. So the spellings of
+    # most columns, such as names or numbers, need not be gathered to know that they keep their case
+    fewest, most = CASING_DISTINCT
+    changes = F.col("numbers") | F.col("dates") | F.col("eras")
+    open_columns = needs.filter(F.col("has_capitals") & (F.col("distinct_values") >= fewest) & (changes | (F.col("distinct_values") <= most)))
+    treated = records.attach_per_file(cells.select(*KEY, "value"), open_columns, KEY).withColumn("value", tidied(v))
     for need, treat in (("numbers", as_number), ("dates", dates.standardize_text), ("eras", without_era)):
         treated = treated.withColumn("value", F.when(F.col(need), treat(v)).otherwise(v))
-    # first the distinct values, then how many share a lower-case form: no group is gathered
+    # first the distinct values, then how many share a lower-case form: no group is gathered. NULL counts as none
     spellings = treated.select(*KEY, "value").distinct().groupBy(*KEY, F.lower("value").alias("lowered")).agg(
-        F.count(F.lit(1)).alias("variants"))
+        F.count("value").alias("variants"))
     casing = spellings.groupBy(*KEY).agg(
         (F.sum("variants").between(*CASING_DISTINCT) & (F.max("variants") > 1)).alias("titles"))
     positions = [F.sort_array(F.collect_list(F.when(F.col(t), F.col("position")))).alias(t) for t in TREATMENTS]
-    return needs.join(casing, KEY).groupBy("file_id").agg(*positions)
+    return needs.join(casing, KEY, "left").groupBy("file_id").agg(*positions)
 
 
 def _with_era_names(columns: DataFrame) -> DataFrame:
@@ -103,9 +108,10 @@ def clean_uploads(file_lines: DataFrame) -> CleanedUploads:
     eras included. Case is left alone in the columns added for eras.
     """
     loaded = loader.load_uploads(file_lines)
-    needed = column_treatments(loader.cells(loaded.records, loaded.columns))
+    names = written(loaded.columns, "upload-columns")
+    needed = column_treatments(loader.cells(loaded.records, names))
     none = F.array().cast("array<int>")
-    columns = loaded.columns.join(needed, "file_id", "left").select(
+    columns = names.join(needed, "file_id", "left").select(
         "file_id", "names", *[F.coalesce(t, none).alias(t) for t in TREATMENTS])
     columns = written(_with_era_names(columns), "cleaned-columns")
 
@@ -125,8 +131,11 @@ def clean_uploads(file_lines: DataFrame) -> CleanedUploads:
     recs = written(recs.select("file_id", "record_no", "names", "values", "changed", digest.alias("digest")), "cleaned-records")
     _require_all_records(loaded.records, recs)
 
-    repeated = recs.groupBy("file_id", "digest").agg(F.min("record_no").alias("first_no"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    marked = recs.join(repeated.drop("n"), ["file_id", "digest"], "left").select(
+    # few records repeat, so they are found once and joined as a short table, without a shuffle of all values
+    repeated = written(recs.groupBy("file_id", "digest").agg(F.min("record_no").alias("first_no"), F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1").drop("n"), "repeated-records")
+    # known to be unique, they are joined only where is_duplicate is read
+    marked = recs.join(repeated.dropDuplicates(["file_id", "digest"]), ["file_id", "digest"], "left").select(
         "file_id", "record_no", "names", "values", "changed",
         F.coalesce(F.col("record_no") > F.col("first_no"), F.lit(False)).alias("is_duplicate"))
     return CleanedUploads(marked, columns, _report(recs, columns))
@@ -180,8 +189,9 @@ def write_uploads(cleaned: CleanedUploads, uploads_table: DataFrame, folder: str
     names = uploads_table.select("file_id", F.concat(pieces[0], F.lit("_cleaned"), pieces[1]).alias("file_name"))
     part = F.floor((F.col("record_no") - 1) / part_records).alias("part")
     rows = cleaned.records.select("file_id", part, "record_no", _csv_line(F.col("values")).alias("line"))
-    # an upload without records has a part with a header only
-    parts = rows.select("file_id", "part").union(cleaned.columns.select("file_id", F.lit(0).cast("bigint"))).distinct()
+    # every upload has a first part, if only for its header; just records beyond it are read to find more
+    later = cleaned.records.filter(F.col("record_no") > part_records).select("file_id", part)
+    parts = later.union(cleaned.columns.select("file_id", F.lit(0).cast("bigint"))).distinct()
     headers = parts.join(cleaned.columns, "file_id").select("file_id", "part", F.lit(0).cast("bigint").alias("record_no"), _csv_line(F.col("names")).alias("line"))
     lines = rows.union(headers).join(names, "file_id", "left").withColumn("file_name", F.coalesce("file_name", F.lit("upload_cleaned.csv")))
     folders = ["file_id", "file_name", "part"]
