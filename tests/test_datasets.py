@@ -36,6 +36,13 @@ def test_types_counts_and_tables(spark, scratch):
     assert [(r.file_id, r.record_no, r.text) for r in malformed] == [(1, 3, "1,2"), (1, 4, '"a\nb",1')]
 
 
+def test_text_is_not_converted_to_count_it(spark):
+    recs = spark.createDataFrame([("a,b,c", v) for v in (["1", "x", None], ["01", "x ", None], ["+1", "1", None])], "layout string, values array<string>")
+    kinds = datasets.column_types(recs)
+    assert sorted(map(tuple, kinds.collect())) == [("a,b,c", 0, "bigint", 3, 3), ("a,b,c", 1, "string", 3, 3)]
+    assert [tuple(r) for r in datasets.converted_counts(recs, kinds).collect()] == [("a,b,c", 0, 1)]
+
+
 def test_types_merge_in_any_order(spark):
     values = [["true", "1"], ["1", "2024-01-01"], ["+7", "7."], ["99999999999999999999"], ["2024-02-30"], [], ["FALSE", " true "]]
     df = spark.createDataFrame([(i, v) for i, vs in enumerate(values) for v in vs or [None]], "i int, v string")

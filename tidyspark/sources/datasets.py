@@ -87,12 +87,43 @@ def upload_records(file_lines: DataFrame) -> UploadRecords:
     lines = written(loader.repaired_lines(file_lines).select("file_id", "line_no", "line"), "repaired-lines")
     states, _ = loader.chosen_states(lines)
     recs = written(records.joined_records(states), "records")
-    columns = uploads.table_columns(recs.filter(F.col("record_no") == 0)).select(
-        "file_id", "names", F.array_join("names", ",").alias("layout"))
+    columns = written(uploads.table_columns(recs.filter(F.col("record_no") == 0)).select(
+        "file_id", "names", F.array_join("names", ",").alias("layout")), "upload-columns")
     data = records.attach_per_file(recs.filter(F.col("record_no") >= 1), columns)
     return UploadRecords(states.select("file_id", "record_no", "line_no", "text"), columns, data.withColumn("fits", F.size("values") == F.size("names")))
 
 
+def _column_values(recs: DataFrame) -> DataFrame:
+    """(layout, p, value): every non-NULL value of ``recs`` with its column's place, from 0."""
+    return recs.select("layout", F.posexplode("values").alias("p", "value")).filter("value is not null")
+
+
+def column_types(recs: DataFrame) -> DataFrame:
+    """(layout, p, column_type, non_null, distinct_texts) of every column that has values."""
+    # tests run once for each distinct value of a column
+    values = _column_values(recs).groupBy("layout", "p", "value").agg(F.count(F.lit(1)).alias("n"))
+    kinds = with_possible_types(values).groupBy("layout", "p").agg(
+        F.bit_and("bits").alias("bits"), F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_texts"))
+    return written(kinds.select("layout", "p", merged_type(F.col("bits")).alias("column_type"), "non_null", "distinct_texts"), "column-types")
+
+
+def converted_counts(recs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(layout, p, converted_values): how many values of a column differ once they have its type.
+
+    Text is left out: it is not converted, so its distinct texts are its distinct values.
+    """
+    converted = F.lit(None).cast("string")
+    for t in TYPES:
+        value = typed_value(F.col("value"), t)
+        # 0.0 turns a negative zero into zero
+        as_text = (value + F.lit(0.0) if t == "double" else value).cast("string")
+        converted = F.when(F.col("column_type") == t, as_text).otherwise(converted)
+    typed = kinds.filter(F.col("column_type") != "string").select("layout", "p", "column_type")
+    values = records.attach_per_file(_column_values(recs), typed, ["layout", "p"])
+    return values.select("layout", "p", converted.alias("converted")).distinct().groupBy("layout", "p").agg(
+        F.count(F.lit(1)).alias("converted_values"))
+
+
 def merge_uploads(file_lines: DataFrame) -> Datasets:
     """Merge all uploads of the same layout and infer the types of their columns from every value.
 
@@ -107,25 +138,15 @@ def merge_uploads(file_lines: DataFrame) -> Datasets:
     malformed = parsed.states.join(bad, ["file_id", "record_no"]).groupBy("file_id", "record_no", "layout").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n").alias("text"))
 
-    # tests run once for each distinct value of a column
-    values = written(good.select("layout", F.posexplode("values").alias("p", "value")).groupBy("layout", "p", "value").agg(
-        F.count(F.lit(1)).alias("n")), "distinct-values")
-    kinds = with_possible_types(values.filter("value is not null")).groupBy("layout", "p").agg(F.bit_and("bits").alias("bits"))
-    kinds = written(kinds.select("layout", "p", merged_type(F.col("bits")).alias("column_type")), "column-types")
-    typed = F.col("value")
-    for t in TYPES:
-        converted = typed_value(F.col("value"), t)
-        # 0.0 turns a negative zero into zero
-        as_text = (converted + F.lit(0.0) if t == "double" else converted).cast("string")
-        typed = F.when(F.col("column_type") == t, as_text).otherwise(typed)
-    distinct = records.attach_per_file(values.filter("value is not null"), kinds, ["layout", "p"]).groupBy("layout", "p", typed.alias("typed")).agg(F.sum("n").alias("n"))
-    counts = distinct.groupBy("layout", "p").agg(F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"))
+    kinds = column_types(good)
+    counts = converted_counts(good, kinds)
 
     sizes = data.groupBy("layout").agg(F.count_if(fits).alias("rows"), F.count_if(~fits).alias("malformed"))
     layouts = columns.groupBy("layout", "names").agg(F.count(F.lit(1)).alias("uploads"))
     table = layouts.select("layout", "uploads", F.posexplode("names").alias("p", "column_name"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-    table = table.join(kinds, ["layout", "p"], "left").join(counts, ["layout", "p"], "left").join(sizes, "layout", "left").select(
+    table = table.join(kinds, ["layout", "p"], "left").join(counts, ["layout", "p"], "left").join(sizes, "layout", "left")
+    table = table.withColumn("distinct_values", F.coalesce("converted_values", "distinct_texts")).select(
         "layout", (F.col("p") + 1).cast("int").alias("position"), "column_name", F.coalesce("column_type", F.lit("string")).alias("column_type"),
         "uploads", *map(zero, ("rows", "malformed", "non_null", "distinct_values")))
     return Datasets(good, malformed, written(table, "dataset-columns"))
