@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+from tidyspark.session import written
 from tidyspark.sources import comparison
 
 # made-up uploads for the test: (day of upload, text); 4 is older than 1, and 3 and 5 came at the same time
@@ -54,6 +55,18 @@ def test_drift(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_value_facts_share_one_pass(spark):
+    # a made-up upload that is listed at two times, and one whose second column is empty
+    rows = [(1, ["a", "1"]), (1, ["a", None]), (2, ["a", None]), (2, ["b", None])]
+    kept = written(spark.createDataFrame(rows, "file_id long, values array<string>"), "kept-records")
+    day = lambda d: datetime.datetime(2024, 1, d)
+    uploads = spark.createDataFrame([(1, "x,y", day(3)), (1, "x,y", day(1)), (2, "x,y", day(2))], "file_id long, layout string, uploaded_at timestamp_ntz")
+    facts = comparison._value_facts(kept, uploads)
+    assert sorted((r.file_id, r.p, r.distinct_values, r.new_values) for r in facts.collect()) == [(1, 0, 1, 1), (1, 1, 1, 1), (2, 0, 2, 1)]
+    plan = facts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_matching_columns(spark):
     columns = {}
     for _, names, rows in _tables():

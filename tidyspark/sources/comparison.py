@@ -41,6 +41,22 @@ def _both_bits(a: Column, b: Column) -> Column:
     return F.coalesce(a.bitwiseAND(b), a, b)
 
 
+def _value_facts(kept: DataFrame, uploads: DataFrame) -> DataFrame:
+    """(file_id, p, distinct_values, bits, new_values) of every upload's column that has values.
+
+    ``kept`` has file_id and values, ``uploads`` the layout and uploaded_at of each file_id. Both counts use
+    the same distinct values, in one plan, so the records are read and shuffled once for both.
+    """
+    values = kept.select("file_id", F.posexplode("values").alias("p", "value")).filter("file_id is not null and value is not null").distinct()
+    own = datasets.with_possible_types(values).groupBy("file_id", "p").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.bit_and("bits").alias("bits"))
+    # a value is new in the first upload that has it
+    dated = records.attach_per_file(values, uploads.select("file_id", "layout", "uploaded_at"))
+    new = dated.groupBy("layout", "p", "value").agg(F.min(F.struct("uploaded_at", "file_id")).alias("first")).groupBy(
+        F.col("first.file_id").alias("file_id"), "p").agg(F.count(F.lit(1)).alias("new_values"))
+    return own.join(new, ["file_id", "p"], "left")
+
+
 def upload_drift(file_lines: DataFrame, uploads_table: DataFrame) -> DataFrame:
     """Each upload's columns against all earlier uploads of the same layout: missing values, new values, types.
 
@@ -53,20 +69,12 @@ def upload_drift(file_lines: DataFrame, uploads_table: DataFrame) -> DataFrame:
     kept = parsed.data.filter("fits")
     time = F.coalesce("uploaded_at", F.lit(NO_TIME).cast("timestamp_ntz"))
     uploads = parsed.uploads.join(uploads_table.select("file_id", "uploaded_at"), "file_id", "left").withColumn("uploaded_at", time)
-    uploads = written(uploads.join(kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")), "file_id", "left")
-                      .withColumn("records", F.coalesce("records", F.lit(0))), "upload-times")
-
-    values = written(kept.select("file_id", F.posexplode("values").alias("p", "value")).filter("value is not null")
-                     .groupBy("file_id", "p", "value").agg(F.count(F.lit(1)).alias("n")), "upload-values")
-    own = datasets.with_possible_types(values).groupBy("file_id", "p").agg(F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"),
-                                             F.bit_and("bits").alias("bits"))
-    # a value is new in the first upload that has it
-    dated = records.attach_per_file(values, uploads.select("file_id", "layout", "uploaded_at"))
-    new = dated.groupBy("layout", "p", "value").agg(F.min(F.struct("uploaded_at", "file_id")).alias("first")).groupBy(
-        F.col("first.file_id").alias("file_id"), "p").agg(F.count(F.lit(1)).alias("new_values"))
-
-    columns = uploads.select("file_id", "layout", "uploaded_at", "records", F.posexplode("names").alias("p", "column_name"))
-    totals = columns.join(own, ["file_id", "p"], "left").join(new, ["file_id", "p"], "left").withColumns({
+    columns = uploads.select("file_id", "layout", "uploaded_at", F.posexplode("names").alias("p", "column_name"))
+    # every kept record has all columns of its upload
+    sizes = kept.select("file_id", F.posexplode("values").alias("p", "value")).groupBy("file_id", "p").agg(
+        F.count(F.lit(1)).alias("records"), F.count("value").alias("non_null"))
+    columns = written(columns.join(sizes, ["file_id", "p"], "left").withColumn("records", F.coalesce("records", F.lit(0))), "column-sizes")
+    totals = columns.join(_value_facts(kept, uploads), ["file_id", "p"], "left").withColumns({
         "nulls": F.col("records") - F.coalesce("non_null", F.lit(0)), "day": F.to_date("uploaded_at")})
     kind = lambda bits: F.when(bits.isNotNull(), datasets.merged_type(bits))
     share = lambda nulls, of: F.when(F.col(of) > 0, F.col(nulls) / F.col(of))
